@@ -31,7 +31,9 @@ def latest_changes(updates: DataFrame) -> DataFrame:
     )
 
 
-def _merge(store: DataFrame, changes: DataFrame, how: str, stamp) -> DataFrame:
+def merge_changes(store: DataFrame, changes: DataFrame, how: str, stamp) -> DataFrame:
+    """Apply one change row per athlete to the store; `stamp` (a Column over the
+    changes) becomes `updated_at` of changed rows."""
     c = changes.select(
         F.col("athlete_id").alias("_c_id"), *[F.col(k).alias(f"_c_{k}") for k in CREDENTIALS],
         F.lit(True).alias("_matched"), stamp.alias("_c_updated_at"),
@@ -48,13 +50,13 @@ def _merge(store: DataFrame, changes: DataFrame, how: str, stamp) -> DataFrame:
 
 def upsert_tokens(store: DataFrame, updates: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Insert new athletes and overwrite the credentials of known ones."""
-    return _merge(store, latest_changes(updates), "full_outer",
+    return merge_changes(store, latest_changes(updates), "full_outer",
                   F.lit(as_of).cast("timestamp"))
 
 
 def update_tokens(store: DataFrame, updates: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Overwrite credentials of athletes already in the store; ignore the others."""
-    return _merge(store, latest_changes(updates), "left", F.lit(as_of).cast("timestamp"))
+    return merge_changes(store, latest_changes(updates), "left", F.lit(as_of).cast("timestamp"))
 
 
 def lookup_tokens(keys: DataFrame, store: DataFrame) -> DataFrame:
