@@ -134,3 +134,22 @@ def late_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
 def enriched_table(spark: SparkSession, source_dir: str) -> DataFrame:
     """The full 91-column enriched activity table (not written)."""
     return silver_table(spark, source_dir)
+
+
+def group_activity_detection(spark: SparkSession, source_dir: str) -> DataFrame:
+    from activity_lake.operators import graph
+
+    return graph.group_activities(enriched_activities(spark, source_dir))
+
+
+def start_location_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    from activity_lake.operators import graph
+
+    return graph.start_location_clusters(enriched_activities(spark, source_dir))
+
+
+def sport_type_classifier(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sport types predicted for enriched activities that have none."""
+    from activity_lake.operators import models
+
+    return models.label_missing_sport_types(enriched_activities(spark, source_dir))
