@@ -5,16 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-# Options that make a CSV export read back equal to what was written: quoted
-# empty strings stay empty while empty fields are NULL, quotes are doubled
+# Options that make a CSV export read back equal to what was written: NULL is
+# written as \N and empty strings as "" (the reader would turn an empty field
+# into NULL if both used the empty text), quotes are doubled
 # (RFC 4180), white space is kept, records may span lines, and timestamps keep
 # microseconds.
 CSV_ROUND_TRIP = {
     "header": "true",
     "quote": '"',
     "escape": '"',
-    "nullValue": "",
-    "emptyValue": '""',
+    "nullValue": "\\N",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
