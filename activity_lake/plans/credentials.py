@@ -12,7 +12,7 @@ from activity_lake.operators import history, tokens
 from activity_lake.session import lake_dir, use_utc
 from activity_lake.sources.lake import read_raw
 
-# Reference time of token jobs when the caller gives none: just after the
+# Default time of token jobs when the caller gives none: just after the
 # newest landed data, so reruns over the same input agree.
 DEFAULT_AS_OF = dt.datetime(2026, 4, 1, tzinfo=dt.timezone.utc)
 

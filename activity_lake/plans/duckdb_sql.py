@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the jobs return.
+"""DuckDB SQL stating what the jobs return.
 
 Each constant reads the raw tables registered as views under their names and
 computes one job's result independently of the Spark code; the tests compare
