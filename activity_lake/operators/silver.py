@@ -88,21 +88,21 @@ def gear_dimension(landed_gear: DataFrame) -> DataFrame:
     )
 
 
-def left_join_dimension(fact: DataFrame, dim: DataFrame, key: str) -> DataFrame:
-    """Left equi-join that keeps NULL keys out of the shuffle.
-
-    A NULL key never matches, yet a plain outer join would send all such rows
-    to one reducer (NULL `gear_id` is a large share of activities). They take a
-    join-free branch with NULL attributes instead. Whether the matched branch
-    broadcasts or shuffles is left to the optimizer and AQE, which size the
-    dimension at run time.
+def left_join_dimension(fact: DataFrame, dim: DataFrame, key: str, spread_by: str = "activity_id") -> DataFrame:
+    """Left equi-join on a string key that keeps NULL keys from piling up in one task.
+
+    A NULL key never matches, yet a plain outer join hashes all such rows to
+    one reducer (NULL `gear_id` is a large share of activities). Here a NULL
+    key is replaced, for the join only, by a per-row value that no dimension
+    key can equal (it starts with a NUL character), so those rows spread over
+    all reducers and still find no match. One join, one pass over the facts.
+    Whether it broadcasts or shuffles is left to the optimizer and AQE, which
+    size the dimension at run time.
     """
-    attrs = [c for c in dim.columns if c != key]
-    matched = fact.where(F.col(key).isNotNull()).join(dim, key, "left")
-    unmatched = fact.where(F.col(key).isNull()).withColumns(
-        {c: F.lit(None).cast(dim.schema[c].dataType) for c in attrs}
-    )
-    return matched.unionByName(unmatched)
+    join_key = F.coalesce(F.col(key), F.concat(F.lit("\u0000"), F.col(spread_by).cast("string")))
+    keyed = fact.withColumn("_join_key", join_key)
+    d = dim.withColumnRenamed(key, "_join_key")
+    return keyed.join(d, "_join_key", "left").drop("_join_key")
 
 
 def build_silver(landed_activities: DataFrame, landed_athletes: DataFrame,

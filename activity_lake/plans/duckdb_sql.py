@@ -345,6 +345,210 @@ SELECT athlete_id, activity_id, start_date, pace_min_per_km, previous_best FROM
 WHERE previous_best IS NULL OR pace_min_per_km < previous_best
 """
 
+
+_BRONZE_SCALARS = """id, name, sport_type, type, workout_type, resource_state, gear_id,
+       {start} AS start_date, {local} AS start_date_local, timezone, utc_offset, distance, moving_time,
+       elapsed_time, average_speed, max_speed, total_elevation_gain, elev_high, elev_low, average_cadence,
+       average_heartrate, max_heartrate, has_heartrate, heartrate_opt_out, display_hide_heartrate_option,
+       achievement_count, athlete_count, comment_count, kudos_count, photo_count, total_photo_count, pr_count,
+       commute, flagged, from_accepted_tag, has_kudoed, manual, private, trainer, visibility, location_city,
+       location_state, location_country, device_name, external_id, upload_id, upload_id_str,
+       athlete.id AS athlete_id, athlete.resource_state AS athlete_resource_state, map.id AS map_id,
+       map.resource_state AS map_resource_state, map.summary_polyline AS summary_polyline,
+       start_latlng[1] AS start_lat, start_latlng[2] AS start_lng, end_latlng[1] AS end_lat,
+       end_latlng[2] AS end_lng""".replace("{start}", _parse("start_date")).replace(
+    "{local}", _parse("start_date_local"))
+
+BRONZE_ACTIVITY_ROWS = """
+WITH bronze_activities AS (
+  SELECT """ + _BRONZE_SCALARS + """
+  FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY landed_at DESC NULLS LAST,
+               source_file DESC NULLS LAST, distance DESC NULLS LAST) AS rn FROM activity_records) t
+  WHERE rn = 1)
+"""
+
+CONFORM_BRONZE_ACTIVITIES = BRONZE_ACTIVITY_ROWS + "SELECT * FROM bronze_activities"
+
+SCAN_ACTIVITY_CSV = BRONZE_ACTIVITY_ROWS + """
+SELECT id, name, sport_type, gear_id, start_date, distance, moving_time, athlete_id, summary_polyline,
+       start_lat, start_lng
+FROM bronze_activities
+"""
+
+LOOKUP_ATHLETE_ACTIVITIES = BRONZE_ACTIVITY_ROWS + """
+SELECT id, athlete_id, start_date, sport_type, distance, gear_id FROM bronze_activities
+WHERE athlete_id = 9999991
+"""
+
+CONFORM_BRONZE_GEAR = """
+SELECT id, "primary" AS is_primary, name, nickname, resource_state, retired, distance, converted_distance,
+       brand_name, model_name, description, weight, frame_type, notification_distance,
+       CASE WHEN id LIKE 'b%' THEN 'bike' ELSE 'shoes' END AS gear_type,
+       TIMESTAMPTZ '2026-04-01 00:00:00+00' AS created_at
+FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY landed_at DESC, distance DESC NULLS LAST) AS rn
+      FROM gear_records) t WHERE rn = 1
+"""
+
+_KEY_RULES = """
+SELECT '{t}' AS table_name, 'primary_key' AS rule,
+       CAST(coalesce(sum(CASE WHEN k IS NULL OR n > 1 THEN n END), 0) AS BIGINT) AS violations
+FROM (SELECT {k} AS k, count(*) AS n FROM {src} GROUP BY {k}) g
+UNION ALL
+SELECT '{t}', 'not_null:{k}', CAST(count(*) FILTER (WHERE {k} IS NULL) AS BIGINT) FROM {src}
+"""
+
+
+def _key_rules(table: str, key: str, src: str) -> str:
+    return _KEY_RULES.replace("{t}", table).replace("{k}", key).replace("{src}", src)
+
+
+CHECK_CONSTRAINTS = SILVER_ROWS + """
+, bronze_athlete AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY landed_at DESC)
+                     AS rn FROM athlete_profiles) t WHERE rn = 1),
+bronze_gears AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY landed_at DESC)
+                 AS rn FROM gear_records) t WHERE rn = 1),
+bronze_acts AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY landed_at DESC)
+                AS rn FROM activity_records) t WHERE rn = 1)
+""" + "UNION ALL".join([
+    _key_rules("activity_records", "id", "activity_records"),
+    _key_rules("athlete_profiles", "id", "athlete_profiles"),
+    _key_rules("gear_records", "id", "gear_records"),
+    _key_rules("bronze.activities", "id", "bronze_acts"),
+    _key_rules("bronze.athlete", "id", "bronze_athlete"),
+    _key_rules("bronze.gears", "id", "bronze_gears"),
+    _key_rules("silver.activities_enriched", "activity_id", "silver"),
+])
+
+TABLE_PROFILE = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, (SELECT count(*) FROM {t}) AS rows, "
+    f"(SELECT CAST(count(*) AS INTEGER) FROM information_schema.columns WHERE table_name = '{t}') AS columns"
+    for t in ("activity_records", "activity_pages", "athlete_profiles", "gear_records", "token_store",
+              "token_updates"))
+
+FETCH_RUN_OUTCOMES = """
+WITH log AS (SELECT DISTINCT ON (athlete_id, page, requested_at) * FROM activity_pages),
+req AS (
+  SELECT *, CASE WHEN status <> 200 THEN 'http_error'
+                 WHEN NOT coalesce(json_valid(payload), false) OR json_type(payload) <> 'ARRAY' THEN 'bad_body'
+                 WHEN json_array_length(payload) = 0 THEN 'empty' ELSE 'data' END AS kind
+  FROM (SELECT *, max(CASE WHEN page = 1 THEN requested_at END) OVER (PARTITION BY athlete_id
+               ORDER BY requested_at, page ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run_started_at
+        FROM log) l
+  WHERE run_started_at IS NOT NULL),
+runs AS (
+  SELECT athlete_id, run_started_at,
+         min((requested_at, page)) FILTER (WHERE kind = 'empty') AS run_end,
+         min((requested_at, page, status, kind)) FILTER (WHERE kind IN ('http_error', 'bad_body')) AS fault
+  FROM req GROUP BY athlete_id, run_started_at),
+outcomes AS (
+  SELECT *, fault IS NOT NULL AND (run_end IS NULL OR (fault[1], fault[2]) < run_end) AS failed
+  FROM runs)
+"""
+
+FAILED_FETCH_RUNS = FETCH_RUN_OUTCOMES + """
+SELECT athlete_id, run_started_at, fault[2] AS failed_page, fault[3] AS status, fault[4] AS reason
+FROM outcomes WHERE failed
+"""
+
+FETCH_ACTIVITY_PAGES = FETCH_RUN_OUTCOMES + """
+, latest AS (SELECT athlete_id, arg_max(run_started_at, run_started_at) AS run_started_at,
+                    arg_max(run_end, run_started_at) AS run_end
+             FROM outcomes WHERE NOT failed AND run_end IS NOT NULL GROUP BY athlete_id)
+SELECT r.athlete_id, r.page, r.requested_at, r.payload
+FROM req r JOIN latest l ON r.athlete_id = l.athlete_id AND r.run_started_at = l.run_started_at
+WHERE r.kind = 'data' AND (r.requested_at, r.page) < l.run_end
+"""
+
+STREAM_LANDING_MONITOR = f"""
+SELECT date_trunc('hour', landed_at) AS window_start, count(*) AS rows, count(DISTINCT id) AS activities,
+       count(*) FILTER (WHERE coalesce(NOT (distance > 0), true) OR ({_parse('start_date')}) IS NULL)
+         AS unusable
+FROM activity_records GROUP BY 1
+"""
+
+STREAM_ATHLETE_DAILY_TOTALS = SILVER_ROWS + """
+SELECT athlete_id, day, count(*) AS num_activities, sum(distance_km) AS total_distance_km,
+       sum(moving_time_min) AS total_time_min
+FROM silver GROUP BY athlete_id, day
+"""
+
+STREAM_TOKEN_UPDATES = "WITH " + _CHANGES + """
+SELECT coalesce(s.athlete_id, c.athlete_id) AS athlete_id,
+       CASE WHEN c.athlete_id IS NOT NULL THEN c.access_token ELSE s.access_token END AS access_token,
+       CASE WHEN c.athlete_id IS NOT NULL THEN c.refresh_token ELSE s.refresh_token END AS refresh_token,
+       CASE WHEN c.athlete_id IS NOT NULL THEN c.expires_at ELSE s.expires_at END AS expires_at,
+       CASE WHEN c.athlete_id IS NOT NULL THEN c.issued_at ELSE s.updated_at END AS updated_at
+FROM token_store s FULL OUTER JOIN changes c ON s.athlete_id = c.athlete_id
+"""
+
+TOKENS_DUE_FOR_REFRESH = """
+WITH t AS (SELECT CAST(floor(epoch(max(updated_at))) AS BIGINT) AS t FROM token_store)
+SELECT athlete_id, expires_at, expires_at - t AS seconds_left FROM token_store, t
+WHERE expires_at <= t + 300
+"""
+
+SHOE_MILEAGE_ALERTS = SILVER_ROWS + """
+, g AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY landed_at DESC) AS rn
+        FROM gear_records) t WHERE rn = 1),
+u AS (SELECT gear_id, sum(distance_km) AS used_km FROM silver WHERE gear_id IS NOT NULL GROUP BY gear_id)
+SELECT u.gear_id, used_km, CAST(notification_distance AS DOUBLE) AS notification_km
+FROM u JOIN g ON u.gear_id = g.id
+WHERE notification_distance > 0 AND NOT coalesce(retired, false) AND used_km >= notification_distance
+"""
+
+MOVING_TIME_MODEL = SILVER_ROWS + """
+, m AS (SELECT sport_type, count(*) AS n, min(distance_km) AS x0, max(distance_km) AS x1,
+               avg(distance_km) AS mx, avg(moving_time_min) AS my, var_pop(distance_km) AS vx,
+               var_pop(moving_time_min) AS vy, covar_pop(distance_km, moving_time_min) AS cxy
+        FROM silver WHERE sport_type IS NOT NULL AND moving_time_min > 0 AND distance_km IS NOT NULL
+        GROUP BY sport_type)
+SELECT sport_type, n, my - cxy / vx * mx AS intercept, cxy / vx AS slope,
+       CASE WHEN vy > 0 THEN cxy * cxy / (vx * vy) END AS r2
+FROM m WHERE n >= 2 AND x0 < x1 AND vx > 0
+"""
+
+ATHLETE_PROFILE_HISTORY = """
+WITH o AS (
+  SELECT *, (username, firstname, lastname, bio, sex, weight, city, state, country, premium, summit,
+             badge_type_id, profile, profile_medium, follower, friend, resource_state, created_at, updated_at)
+            AS v,
+         row_number() OVER w AS seq,
+         lag((username, firstname, lastname, bio, sex, weight, city, state, country, premium, summit,
+              badge_type_id, profile, profile_medium, follower, friend, resource_state, created_at, updated_at))
+           OVER w AS pv
+  FROM athlete_profiles
+  WINDOW w AS (PARTITION BY id ORDER BY landed_at NULLS FIRST, updated_at NULLS FIRST, username NULLS FIRST,
+               firstname NULLS FIRST, lastname NULLS FIRST, bio NULLS FIRST, sex NULLS FIRST,
+               weight NULLS FIRST, city NULLS FIRST, state NULLS FIRST, country NULLS FIRST,
+               premium NULLS FIRST, summit NULLS FIRST, badge_type_id NULLS FIRST, profile NULLS FIRST,
+               profile_medium NULLS FIRST, follower NULLS FIRST, friend NULLS FIRST,
+               resource_state NULLS FIRST, created_at NULLS FIRST)),
+s AS (SELECT * FROM o WHERE pv IS NULL OR v IS DISTINCT FROM pv)
+SELECT id, username, firstname, lastname, weight, city, country, premium, updated_at,
+       landed_at AS valid_from, lead(landed_at) OVER (PARTITION BY id ORDER BY seq) AS valid_to,
+       lead(landed_at) OVER (PARTITION BY id ORDER BY seq) IS NULL AS is_current
+FROM s
+"""
+
+CREATE_LAYER_TABLES = """
+SELECT * FROM (VALUES ('bronze', 'activities'), ('bronze', 'athlete'), ('bronze', 'gears'),
+  ('silver', 'activities_enriched'), ('gold', 'daily_summary'), ('gold', 'monthly_summary'),
+  ('gold', 'personal_records'), ('gold', 'type_summary')) v(layer, table_name)
+"""
+
+DROP_LAYERS = "SELECT CAST(NULL AS VARCHAR) AS layer, CAST(NULL AS VARCHAR) AS table_name WHERE false"
+
+_LAYER_COUNTS = SILVER_ROWS + """
+SELECT 'silver.activities_enriched' AS table_name, count(*) AS row_count FROM silver
+UNION ALL SELECT 'gold.daily_summary', count(DISTINCT day) + max(CASE WHEN day IS NULL THEN 1 ELSE 0 END) FROM silver
+UNION ALL SELECT 'gold.monthly_summary', (SELECT count(*) FROM (SELECT DISTINCT year, month FROM silver) m)
+UNION ALL SELECT 'gold.type_summary', (SELECT count(*) FROM (SELECT DISTINCT sport_type FROM silver) m)
+UNION ALL SELECT 'gold.personal_records', 1
+"""
+
+REFRESH_LAYERS = _LAYER_COUNTS
+PUBLISH_WAREHOUSE = _LAYER_COUNTS
+
 ORACLE_SQL = {
     "daily_summary": DAILY_SUMMARY,
     "monthly_summary": MONTHLY_SUMMARY,
@@ -379,4 +583,28 @@ ORACLE_SQL = {
     "conform_bronze_athletes": CONFORM_BRONZE_ATHLETES,
     "athlete_personal_records": ATHLETE_PERSONAL_RECORDS,
     "best_pace_progression": BEST_PACE_PROGRESSION,
+    "conform_bronze_activities": CONFORM_BRONZE_ACTIVITIES,
+    "conform_bronze_gear": CONFORM_BRONZE_GEAR,
+    "check_constraints": CHECK_CONSTRAINTS,
+    "table_profile": TABLE_PROFILE,
+    "failed_fetch_runs": FAILED_FETCH_RUNS,
+    "fetch_activity_pages": FETCH_ACTIVITY_PAGES,
+    "tokens_due_for_refresh": TOKENS_DUE_FOR_REFRESH,
+    "shoe_mileage_alerts": SHOE_MILEAGE_ALERTS,
+    "moving_time_model": MOVING_TIME_MODEL,
+    "athlete_profile_history": ATHLETE_PROFILE_HISTORY,
+    "scan_activity_csv": SCAN_ACTIVITY_CSV,
+    "lookup_athlete_activities": LOOKUP_ATHLETE_ACTIVITIES,
+    "create_layer_tables": CREATE_LAYER_TABLES,
+    "drop_layers": DROP_LAYERS,
+    "refresh_layers": REFRESH_LAYERS,
+    "publish_warehouse": PUBLISH_WAREHOUSE,
+}
+
+# Streaming jobs end in the same rows as these statements.
+STREAM_SQL = {
+    "stream_athlete_daily_totals": STREAM_ATHLETE_DAILY_TOTALS,
+    "stream_token_updates": STREAM_TOKEN_UPDATES,
+    "stream_landing_monitor": STREAM_LANDING_MONITOR,
+    "stream_page_landing": FETCH_ACTIVITY_PAGES,
 }

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from activity_lake.operators import bronze, gold, silver
-from activity_lake.operators.checks import assert_no_violations, key_violations, table_profile
+from activity_lake.operators.checks import assert_no_violations, key_violations, profile_tables
 from activity_lake.session import lake_dir, use_utc
 from activity_lake.sources.lake import (
     RAW_TABLES,
@@ -74,9 +74,9 @@ def distinct_gear_ids(spark: SparkSession, source_dir: str) -> DataFrame:
     return bronze.distinct_gear_ids(read_raw(spark, source_dir, "activity_records"))
 
 
-def table_profile_job(spark: SparkSession, source_dir: str) -> DataFrame:
+def table_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows and columns of each raw table."""
-    return table_profile(spark, {n: read_raw(spark, source_dir, n) for n in RAW_TABLES})
+    return profile_tables({n: read_raw(spark, source_dir, n) for n in RAW_TABLES})
 
 
 GOLD_BUILDERS = {

@@ -29,19 +29,18 @@ def table_path(root: str, qualified: str) -> str:
 
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
-                sort_by: Sequence[str] = (), split_by: Sequence[str] = (),
-                mode: str = "overwrite") -> None:
+                sort_by: Sequence[str] = (), mode: str = "overwrite") -> None:
     """Replace the table at `path` with `df`, as Parquet.
 
-    With a layout, rows are range-partitioned on (partition columns, sort
-    columns, `split_by`): each task writes a contiguous slice, so it opens few
-    files, and a hot partition value is spread over several tasks by the
-    trailing key instead of landing in one. Rows are sorted inside files so
-    that row-group statistics prune lookups.
+    With partition columns, rows are rebalanced on them: a hash shuffle that
+    puts each partition value in few tasks (so few files per folder), while
+    AQE splits a skewed value over several tasks and merges small ones. Rows
+    are sorted inside files so that row-group statistics prune lookups.
     """
     out = df
+    if partition_by:
+        out = out.hint("rebalance", *partition_by)
     if partition_by or sort_by:
-        out = out.repartitionByRange(*partition_by, *sort_by, *split_by)
         out = out.sortWithinPartitions(*partition_by, *sort_by)
     w = out.write.mode(mode)
     if partition_by:
@@ -53,7 +52,7 @@ def write_layer_table(df: DataFrame, root: str, qualified: str) -> str:
     """Write a registered lake table with its declared layout; returns its path."""
     spec = TABLE_BY_NAME[qualified]
     path = table_path(root, qualified)
-    write_table(df, path, spec.partition_by, spec.sort_by, spec.key)
+    write_table(df, path, spec.partition_by, spec.sort_by)
     return path
 
 
