@@ -16,8 +16,11 @@ from activity_lake.functions import (
     parse_wall_clock,
     split_coordinates,
 )
-from activity_lake.operators.dedup import latest_landed
+from activity_lake.operators.dedup import latest_landed, tie_value
 from activity_lake.schemas import (
+    ACTIVITY,
+    ATHLETE,
+    GEAR,
     BRONZE_ACTIVITY_COLUMNS,
     BRONZE_ATHLETE_COLUMNS,
     BRONZE_GEAR_COLUMNS,
@@ -48,17 +51,32 @@ def flatten_activity(df: DataFrame) -> DataFrame:
 
 
 def copy_order() -> list[Column]:
-    """Tie-break among copies landed at the same instant (they are interchangeable)."""
+    """Order among copies landed at the same instant: by source file, then distance."""
     return [F.col("source_file").desc_nulls_last(), F.col("distance").desc_nulls_last()]
 
 
+def copy_ties() -> Column:
+    """Copies tied on landing order are interchangeable; the most complete wins."""
+    return tie_value(ACTIVITY.fields)
+
+
+def athlete_order() -> list[Column]:
+    """Order among profile fetches landed at the same instant."""
+    return [F.col("updated_at").desc_nulls_last()]
+
+
+def gear_order() -> list[Column]:
+    """Order among gear fetches landed at the same instant."""
+    return [F.col("distance").desc_nulls_last()]
+
+
 def conform_activities(landed: DataFrame, flag_bad_dates: bool = False) -> DataFrame:
     """The flat, typed bronze activities table: one row per id, latest landed copy.
 
     With `flag_bad_dates`, an extra `start_date_unparsed` column marks rows whose
     non-NULL start date text did not parse.
     """
-    latest = latest_landed(landed, "id", *copy_order())
+    latest = latest_landed(landed, "id", *copy_order(), ties=copy_ties())
     if flag_bad_dates:
         latest = latest.withColumn(
             "start_date_unparsed",
@@ -71,7 +89,7 @@ def conform_activities(landed: DataFrame, flag_bad_dates: bool = False) -> DataF
 
 def conform_athletes(landed: DataFrame) -> DataFrame:
     """The typed bronze athlete table: one row per id, latest landed profile."""
-    latest = latest_landed(landed, "id", F.col("updated_at").desc_nulls_last())
+    latest = latest_landed(landed, "id", *athlete_order(), ties=tie_value(ATHLETE.fields))
     return latest.withColumns(
         {
             "created_at": parse_utc_instant("created_at"),
@@ -82,7 +100,7 @@ def conform_athletes(landed: DataFrame) -> DataFrame:
 
 def conform_gear(landed: DataFrame, load_time) -> DataFrame:
     """The typed bronze gear table: one row per id, latest record, with type and load time."""
-    latest = latest_landed(landed, "id", F.col("distance").desc_nulls_last())
+    latest = latest_landed(landed, "id", *gear_order(), ties=tie_value(GEAR.fields))
     return latest.withColumns(
         {
             "is_primary": F.col("primary"),
@@ -105,3 +123,8 @@ __all__ = [
     "SCALAR_ACTIVITY_FIELDS", "flatten_activity", "conform_activities", "conform_athletes",
     "conform_gear", "distinct_gear_ids", "copy_order",
 ]
+
+
+def latest_gear(landed: DataFrame) -> DataFrame:
+    """Each gear id's latest landed record, all fields as landed."""
+    return latest_landed(landed, "id", *gear_order(), ties=tie_value(GEAR.fields))

@@ -11,14 +11,56 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
-def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    """One row per key: the first in `order` (e.g. latest `landed_at` first)."""
-    w = Window.partitionBy(*keys).orderBy(*order)
-    return df.withColumn("_rank", F.row_number().over(w)).where("_rank = 1").drop("_rank")
+def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
+                   ties: Column | None = None) -> DataFrame:
+    """One row per key: the first in `order` (e.g. latest `landed_at` first).
 
+    Rows still tied after `order` are told apart by `ties` (largest first).
+    That second window runs on the partitioning of the first, so it adds a
+    sort but no shuffle, and the tie-break value is computed only for rows
+    that survived the first cut, after the exchange.
+    """
+    first = Window.partitionBy(*keys).orderBy(*order)
+    if ties is None:
+        return df.withColumn("_rank", F.row_number().over(first)).where("_rank = 1").drop("_rank")
+    kept = df.withColumn("_rank", F.rank().over(first)).where("_rank = 1").drop("_rank")
+    second = Window.partitionBy(*keys).orderBy(F.col("_ties").desc())
+    return (kept.withColumn("_ties", ties).withColumn("_rank", F.row_number().over(second))
+            .where("_rank = 1").drop("_rank", "_ties"))
 
-def latest_landed(df: DataFrame, key: str = "id", *tiebreak: Column) -> DataFrame:
+
+def latest_landed(df: DataFrame, key: str = "id", *tiebreak: Column, ties: Column | None = None) -> DataFrame:
     """The copy of each key with the latest `landed_at`; `tiebreak` orders exact ties."""
-    return latest_per_key(df, [key], [F.col("landed_at").desc_nulls_last(), *tiebreak])
+    return latest_per_key(df, [key], [F.col("landed_at").desc_nulls_last(), *tiebreak], ties)
+
+
+def leaf_columns(fields: Sequence[T.StructField]) -> list[Column]:
+    """Scalar leaves of a record: struct members, the first two array elements
+    and the array size, and plain fields as they are."""
+    out = []
+    for f in fields:
+        c = F.col(f.name)
+        if isinstance(f.dataType, T.StructType):
+            out += [c.getField(sub.name) for sub in f.dataType.fields]
+        elif isinstance(f.dataType, T.ArrayType):
+            out += [F.get(c, 0), F.get(c, 1), F.size(c)]
+        else:
+            out.append(c)
+    return out
+
+
+def filled_count(cols: Sequence[Column]) -> Column:
+    """Number of non-NULL values among `cols`."""
+    return sum((F.when(c.isNotNull(), F.lit(1)).otherwise(F.lit(0)) for c in cols), F.lit(0))
+
+
+def tie_value(fields: Sequence[T.StructField]) -> Column:
+    """A value ordering copies tied on their landing order, largest first: the
+    most complete copy (most non-NULL leaves), then leaf by leaf. Struct
+    comparison puts a NULL member below any value, so descending order takes
+    larger values first and NULL last."""
+    leaves = leaf_columns(fields)
+    return F.struct(filled_count(leaves).alias("filled"), *[c.alias(f"l{i}") for i, c in enumerate(leaves)])

@@ -99,8 +99,11 @@ def late_arrivals(landed: DataFrame, late_days: int = 30) -> DataFrame:
     start = parse_utc_instant("start_date")
     per_id = landed.groupBy("id").agg(
         F.min("landed_at").alias("first_landed"),
+        # The valid-start copy landed last; same-instant copies ordered by source
+        # file, distance, owner and start (a NULL member ranks lowest).
         F.max_by(F.struct(start.alias("start"), F.col("athlete.id").alias("athlete_id")),
-                 F.when(start.isNotNull(), F.col("landed_at"))).alias("_v"),
+                 F.when(start.isNotNull(), F.struct("landed_at", "source_file", "distance",
+                                                    F.col("athlete.id"), start))).alias("_v"),
     ).where(F.col("_v.start").isNotNull())
     delay = F.unix_micros("first_landed") - F.unix_micros("_v.start")
     day_us = 86400 * 1000000

@@ -21,7 +21,7 @@ from activity_lake.functions import (
     pace_min_per_km,
 )
 from activity_lake.functions.metrics import FAST_ACTIVITY_KMH, LONG_ACTIVITY_KM, classify_gear
-from activity_lake.operators.bronze import conform_athletes, copy_order, flatten_activity
+from activity_lake.operators.bronze import conform_athletes, copy_order, copy_ties, flatten_activity, latest_gear
 from activity_lake.operators.dedup import latest_landed
 from activity_lake.schemas import SILVER_ATHLETE_COLUMNS, SILVER_COLUMNS
 
@@ -38,7 +38,7 @@ def surviving_activities(landed: DataFrame) -> DataFrame:
     The filter is on the raw `distance`, so it reaches the Parquet scan.
     """
     valid = landed.where(F.col("distance") > 0)
-    return latest_landed(valid, "id", *copy_order())
+    return latest_landed(valid, "id", *copy_order(), ties=copy_ties())
 
 
 def enrich(activities: DataFrame, long_km: float = LONG_ACTIVITY_KM,
@@ -77,7 +77,7 @@ def gear_dimension(landed_gear: DataFrame) -> DataFrame:
 
     The lifetime distance is kept in metres as recorded.
     """
-    latest = latest_landed(landed_gear, "id", F.col("distance").desc_nulls_last())
+    latest = latest_gear(landed_gear)
     return latest.select(
         F.col("id").alias("gear_id"),
         F.col("name").alias("gear_name"),

@@ -5,9 +5,37 @@ computes one job's result independently of the Spark code; the tests compare
 the two. `SILVER_ROWS` is the enriched activity table they share.
 """
 
+from activity_lake.schemas import ACTIVITY_FIELDS, ATHLETE_FIELDS, GEAR_FIELDS
+
 _INSTANT = r"'^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}Z$'"
 
 
+def _leaves(fields) -> list[str]:
+    # Scalar leaves of a record: struct members, first two array elements and size.
+    out = []
+    for name, kind in fields:
+        if hasattr(kind, "fields"):
+            out += [f'"{name}"."{sub.name}"' for sub in kind.fields]
+        elif kind == "doubles":
+            out += [f'"{name}"[1]', f'"{name}"[2]', f'len("{name}")']
+        else:
+            out.append(f'"{name}"')
+    return out
+
+
+def _tie_order(fields) -> str:
+    # Among copies tied on landing order: the most complete first (most
+    # non-NULL leaves), then leaf by leaf, larger first and NULL last.
+    leaves = _leaves(fields)
+    filled = " + ".join(f"(CASE WHEN {x} IS NOT NULL THEN 1 ELSE 0 END)" for x in leaves)
+    return f"({filled}) DESC, " + ", ".join(f"{x} DESC NULLS LAST" for x in leaves)
+
+
+_ACTIVITY_TIES = _tie_order(ACTIVITY_FIELDS)
+_ATHLETE_TIES = _tie_order(ATHLETE_FIELDS)
+_GEAR_TIES = _tie_order(GEAR_FIELDS)
+
+
 def _parse(col: str) -> str:
     return (f"CASE WHEN regexp_matches({col}, {_INSTANT}) "
             f"THEN try_strptime({col}, '%Y-%m-%dT%H:%M:%SZ') END")
@@ -17,7 +45,7 @@ SILVER_ROWS = f"""
 WITH survivors AS (
   SELECT * FROM (
     SELECT *, row_number() OVER (PARTITION BY id ORDER BY landed_at DESC NULLS LAST,
-           source_file DESC NULLS LAST, distance DESC NULLS LAST) AS rn
+           source_file DESC NULLS LAST, distance DESC NULLS LAST, {_ACTIVITY_TIES}) AS rn
     FROM activity_records WHERE distance > 0) t WHERE rn = 1),
 parsed AS (
   SELECT *, {_parse('start_date')} AS start_ts, {_parse('start_date_local')} AS start_local_ts
@@ -165,7 +193,7 @@ FROM m a LEFT JOIN m p ON a.athlete_id IS NOT DISTINCT FROM p.athlete_id AND p.y
 
 GEAR_USAGE = SILVER_ROWS + """
 , g AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY landed_at DESC,
-               distance DESC NULLS LAST) AS rn FROM gear_records) t WHERE rn = 1)
+               distance DESC NULLS LAST, {gear_ties}) AS rn FROM gear_records) t WHERE rn = 1)
 SELECT s.gear_id, CASE WHEN g.id IS NULL THEN NULL WHEN g.id LIKE 'b%' THEN 'bike' ELSE 'shoes' END
          AS gear_type,
        count(*) AS activities, sum(distance_km) AS used_km, min(day) AS first_used,
@@ -174,7 +202,7 @@ SELECT s.gear_id, CASE WHEN g.id IS NULL THEN NULL WHEN g.id LIKE 'b%' THEN 'bik
 FROM silver s LEFT JOIN g ON s.gear_id = g.id
 WHERE s.gear_id IS NOT NULL AND s.gear_id <> ''
 GROUP BY s.gear_id, g.id
-"""
+""".replace("{gear_ties}", _GEAR_TIES)
 
 ROLLING_TRAINING_LOAD = SILVER_ROWS + """
 , d AS (SELECT athlete_id, day, sum(distance_km) AS km FROM silver WHERE athlete_id IS NOT NULL
@@ -202,13 +230,13 @@ WHERE r = 1
 
 ATHLETE_TENURE = SILVER_ROWS + """
 , p AS (SELECT id, {created} AS created_at FROM (
-          SELECT *, row_number() OVER (PARTITION BY id ORDER BY landed_at DESC, updated_at DESC NULLS LAST)
+          SELECT *, row_number() OVER (PARTITION BY id ORDER BY landed_at DESC, updated_at DESC NULLS LAST, {ath_ties})
             AS rn FROM athlete_profiles) t WHERE rn = 1)
 SELECT s.athlete_id, min(day) AS first_day, max(day) AS last_day, count(*) AS activities,
        count(DISTINCT day) AS active_days, any_value(p.created_at) AS profile_created_at
 FROM silver s LEFT JOIN p ON s.athlete_id = p.id
 WHERE s.athlete_id IS NOT NULL GROUP BY s.athlete_id
-""".replace("{created}", _parse("created_at"))
+""".replace("{created}", _parse("created_at")).replace("{ath_ties}", _ATHLETE_TIES)
 
 ANOMALOUS_SPEED_ACTIVITIES = SILVER_ROWS + """
 , r AS (SELECT * FROM silver WHERE athlete_id IS NOT NULL AND sport_type IS NOT NULL
@@ -265,14 +293,15 @@ WHERE missing_athlete OR missing_gear
 """
 
 LATE_ARRIVALS = f"""
-WITH c AS (SELECT id, landed_at, athlete.id AS athlete_id, {_parse('start_date')} AS start FROM activity_records),
-per_id AS (SELECT id, min(landed_at) AS first_landed,
-                  arg_max(start, landed_at) FILTER (WHERE start IS NOT NULL) AS start,
-                  arg_max(athlete_id, landed_at) FILTER (WHERE start IS NOT NULL) AS athlete_id,
-                  count(start) AS valid
-           FROM c GROUP BY id),
-late AS (SELECT athlete_id, epoch_us(first_landed) - epoch_us(CAST(start AS TIMESTAMP)) AS us FROM per_id
-         WHERE valid > 0)
+WITH c AS (SELECT id, landed_at, source_file, distance, athlete.id AS athlete_id,
+                  {_parse('start_date')} AS start FROM activity_records),
+firsts AS (SELECT id, min(landed_at) AS first_landed FROM c GROUP BY id),
+last_valid AS (SELECT * FROM (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY landed_at DESC, source_file DESC NULLS LAST,
+         distance DESC NULLS LAST, athlete_id DESC NULLS LAST, start DESC NULLS LAST) AS rn
+  FROM c WHERE start IS NOT NULL) t WHERE rn = 1),
+late AS (SELECT v.athlete_id, epoch_us(f.first_landed) - epoch_us(CAST(v.start AS TIMESTAMP)) AS us
+         FROM last_valid v JOIN firsts f USING (id))
 SELECT athlete_id, count(*) AS late_activities, max(CAST(floor(us / 86400000000) AS BIGINT)) AS max_delay_days
 FROM late WHERE us > 30 * 86400000000 GROUP BY athlete_id
 """
@@ -319,8 +348,8 @@ CONFORM_BRONZE_ATHLETES = f"""
 SELECT id, username, firstname, lastname, bio, sex, weight, city, state, country, premium, summit,
        badge_type_id, profile, profile_medium, follower, friend, resource_state,
        {_parse('created_at')} AS created_at, {_parse('updated_at')} AS updated_at
-FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY landed_at DESC, updated_at DESC NULLS LAST)
-      AS rn FROM athlete_profiles) t WHERE rn = 1
+FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY landed_at DESC, updated_at DESC NULLS LAST,
+      {_ATHLETE_TIES}) AS rn FROM athlete_profiles) t WHERE rn = 1
 """
 
 ATHLETE_PERSONAL_RECORDS = SILVER_ROWS + """
@@ -363,7 +392,8 @@ BRONZE_ACTIVITY_ROWS = """
 WITH bronze_activities AS (
   SELECT """ + _BRONZE_SCALARS + """
   FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY landed_at DESC NULLS LAST,
-               source_file DESC NULLS LAST, distance DESC NULLS LAST) AS rn FROM activity_records) t
+               source_file DESC NULLS LAST, distance DESC NULLS LAST, """ + _ACTIVITY_TIES + """) AS rn
+        FROM activity_records) t
   WHERE rn = 1)
 """
 
@@ -385,9 +415,9 @@ SELECT id, "primary" AS is_primary, name, nickname, resource_state, retired, dis
        brand_name, model_name, description, weight, frame_type, notification_distance,
        CASE WHEN id LIKE 'b%' THEN 'bike' ELSE 'shoes' END AS gear_type,
        TIMESTAMPTZ '2026-04-01 00:00:00+00' AS created_at
-FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY landed_at DESC, distance DESC NULLS LAST) AS rn
+FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY landed_at DESC, distance DESC NULLS LAST, {gear_ties}) AS rn
       FROM gear_records) t WHERE rn = 1
-"""
+""".replace("{gear_ties}", _GEAR_TIES)
 
 _KEY_RULES = """
 SELECT '{t}' AS table_name, 'primary_key' AS rule,
@@ -488,13 +518,13 @@ WHERE expires_at <= t + 300
 """
 
 SHOE_MILEAGE_ALERTS = SILVER_ROWS + """
-, g AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY landed_at DESC) AS rn
-        FROM gear_records) t WHERE rn = 1),
+, g AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY landed_at DESC, distance DESC NULLS LAST,
+        {gear_ties}) AS rn FROM gear_records) t WHERE rn = 1),
 u AS (SELECT gear_id, sum(distance_km) AS used_km FROM silver WHERE gear_id IS NOT NULL GROUP BY gear_id)
 SELECT u.gear_id, used_km, CAST(notification_distance AS DOUBLE) AS notification_km
 FROM u JOIN g ON u.gear_id = g.id
 WHERE notification_distance > 0 AND NOT coalesce(retired, false) AND used_km >= notification_distance
-"""
+""".replace("{gear_ties}", _GEAR_TIES)
 
 MOVING_TIME_MODEL = SILVER_ROWS + """
 , m AS (SELECT sport_type, count(*) AS n, min(distance_km) AS x0, max(distance_km) AS x1,

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from activity_lake.operators import analytics as A
 from activity_lake.operators import gold, quality
-from activity_lake.operators.dedup import latest_landed
+from activity_lake.operators.bronze import latest_gear
 from activity_lake.operators.silver import athlete_dimension, gear_dimension
 from activity_lake.plans.layers import enriched_activities, landed, silver_table
 from activity_lake.sources.lake import read_raw
@@ -80,7 +80,7 @@ def gear_usage(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def shoe_mileage_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
     _, _, gear = landed(spark, source_dir)
-    return A.shoe_mileage_alerts(enriched_activities(spark, source_dir), latest_landed(gear, "id"))
+    return A.shoe_mileage_alerts(enriched_activities(spark, source_dir), latest_gear(gear))
 
 
 def rolling_training_load(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -12,7 +13,8 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from activity_lake.functions import is_utc_instant_text, parse_utc_instant
 from activity_lake.operators import pages as P
 from activity_lake.operators import tokens
-from activity_lake.schemas import LANDED_ACTIVITY, PAGE, TOKEN_UPDATE
+from activity_lake.operators.dedup import leaf_columns
+from activity_lake.schemas import ACTIVITY, LANDED_ACTIVITY, PAGE, TOKEN_UPDATE
 from activity_lake.sources import fetch
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -42,37 +44,60 @@ def _write_batch(df: DataFrame, out: str, batch_id: int) -> None:
 
 # --- per-athlete daily totals with replaced copies withdrawn -------------------
 
-DELTA_SCHEMA = "athlete_id long, day int, d_count long, d_meters double, d_seconds long"
-SURVIVOR_STATE = ("landed_us long, source_file string, distance double, athlete_id long, "
-                  "day int, moving_time long")
+DELTA_SCHEMA = "athlete_id long, day int, d_count long, d_meters double, d_seconds long, d_timed long"
+SURVIVOR_STATE = ("landed_us long, source_file string, distance double, filled int, leaves string, "
+                  "athlete_id long, day int, moving_time long")
+
+
+def _plain(v):
+    # numpy scalars to Python values; missing values to None.
+    if v is None or pd.isna(v):
+        return None
+    return v.item() if hasattr(v, "item") else v
+
+
+def _order_key(landed_us, source_file, distance, filled, leaves):
+    # The batch copy order as a Python key: larger wins, NULL lowest.
+    return (landed_us, source_file, distance, filled,
+            tuple((0,) if v is None else (1, v) for v in leaves))
 
 
 def _survivor_deltas(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Keep each activity id's surviving copy; emit its change to its athlete-day.
 
-    The survivor is the valid (positive distance) copy landed last, ties by
-    source file then distance. When a new copy replaces it, the old copy's
-    contribution is withdrawn, from whatever day it counted on.
+    The survivor is the valid (positive distance) copy landed last, ties
+    broken by source file, distance, completeness and then value by value,
+    exactly as the batch build orders copies. When a new copy replaces it, the old copy's contribution is
+    withdrawn, from whatever day it counted on.
     """
-    best = state.get if state.exists else None
+    best = tuple(state.get) if state.exists else None
     old = best
+
+    def key(rec):
+        return _order_key(rec[0], rec[1], rec[2], rec[3], json.loads(rec[4]))
+
     for pdf in batches:
         valid = pdf[pdf["distance"] > 0]
-        for row in valid.itertuples(index=False):
-            cand = (int(row.landed_us), row.source_file or "", float(row.distance),
-                    None if pd.isna(row.athlete_id) else int(row.athlete_id),
-                    None if pd.isna(row.day) else int(row.day),
-                    None if pd.isna(row.moving_time) else int(row.moving_time))
-            if best is None or cand[:3] > tuple(best[:3]):
+        leaf_cols = [c for c in pdf.columns if c.startswith("_leaf")]
+        for row in valid.to_dict("records"):
+            leaves = [_plain(row[c]) for c in leaf_cols]
+            cand = (int(row["landed_us"]), row["source_file"] or "", float(row["distance"]),
+                    sum(v is not None for v in leaves), json.dumps(leaves),
+                    _plain(row["athlete_id"]), _plain(row["day"]), _plain(row["moving_time"]))
+            cand = cand[:5] + tuple(None if v is None else int(v) for v in cand[5:])
+            if best is None or key(cand) > key(best):
                 best = cand
     if best is None or (old is not None and tuple(best) == tuple(old)):
         return
+    # A missing moving time adds nothing to the sum and is not counted as
+    # timed, so a day whose activities all lack it keeps a NULL total.
     out = []
     if old is not None:
-        out.append((old[3], old[4], -1, -old[2], -(old[5] or 0)))
-    out.append((best[3], best[4], 1, best[2], best[5] or 0))
+        out.append((old[5], old[6], -1, -old[2], None if old[7] is None else -old[7], -int(old[7] is not None)))
+    out.append((best[5], best[6], 1, best[2], best[7], int(best[7] is not None)))
     state.update(best)
-    yield pd.DataFrame(out, columns=["athlete_id", "day", "d_count", "d_meters", "d_seconds"])
+    yield pd.DataFrame(out, columns=["athlete_id", "day", "d_count", "d_meters", "d_seconds", "d_timed"]).astype(
+        {"d_seconds": "Int64"})
 
 
 def athlete_daily_totals_stream(spark: SparkSession, source: str, out: str, checkpoint: str,
@@ -85,8 +110,10 @@ def athlete_daily_totals_stream(spark: SparkSession, source: str, out: str, chec
     """
     if not spark.conf.get("spark.sql.streaming.stateStore.providerClass", None):
         spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+    leaves = leaf_columns(ACTIVITY.fields)
     rows = read_stream(spark, source, LANDED_ACTIVITY).select(
         "id", F.unix_micros("landed_at").alias("landed_us"), "source_file", "distance",
+        *[c.alias(f"_leaf{i:03d}") for i, c in enumerate(leaves)],
         F.col("athlete.id").alias("athlete_id"),
         F.unix_date(F.to_date(parse_utc_instant("start_date"))).alias("day"), "moving_time",
     )
@@ -98,7 +125,7 @@ def athlete_daily_totals_stream(spark: SparkSession, source: str, out: str, chec
         agg = batch.groupBy("athlete_id", "day").agg(
             F.sum("d_count").alias("d_count"),
             F.sum(F.col("d_meters").cast("decimal(38,6)")).alias("d_meters"),
-            F.sum("d_seconds").alias("d_seconds"),
+            F.sum("d_seconds").alias("d_seconds"), F.sum("d_timed").alias("d_timed"),
         )
         _write_batch(agg, out, batch_id)
 
@@ -110,11 +137,11 @@ def athlete_daily_totals(spark: SparkSession, out: str) -> DataFrame:
     d = spark.read.parquet(out)
     return d.groupBy("athlete_id", "day").agg(
         F.sum("d_count").alias("num_activities"), F.sum("d_meters").alias("m"),
-        F.sum("d_seconds").alias("s"),
+        F.sum("d_seconds").alias("s"), F.sum("d_timed").alias("timed"),
     ).where(F.col("num_activities") > 0).select(
         "athlete_id", F.date_from_unix_date("day").alias("day"), "num_activities",
         (F.col("m").cast("double") / F.lit(1000.0)).alias("total_distance_km"),
-        (F.col("s").cast("double") / F.lit(60.0)).alias("total_time_min"),
+        F.when(F.col("timed") > 0, F.col("s").cast("double") / F.lit(60.0)).alias("total_time_min"),
     )
 
 
