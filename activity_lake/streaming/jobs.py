@@ -192,19 +192,28 @@ def landing_monitor(spark: SparkSession, out: str) -> DataFrame:
 
 # --- page landing ------------------------------------------------------------------
 
+LOG_BUCKETS = 64
+
+
 def page_landing_stream(spark: SparkSession, source: str, out: str, checkpoint: str,
-                        available_now: bool = True):
+                        available_now: bool = True, buckets: int = LOG_BUCKETS):
     """Record request answers as they arrive and re-land the athletes they touch.
 
     Only athletes with new answers are re-examined; their latest complete run
     replaces their landed pages, and a failed or unfinished run lands nothing.
+    The request log is partitioned by a hash bucket of the athlete, and the
+    touched athletes are joined on (bucket, athlete), so dynamic partition
+    pruning reads only the buckets that hold them.
     """
     log_dir, landing = f"{out}/requests", f"{out}/landing"
+    bucket = F.pmod(F.xxhash64("athlete_id"), F.lit(buckets)).cast("int")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(batch, log_dir, batch_id)
-        touched = batch.select("athlete_id").distinct()
-        log = spark.read.parquet(log_dir).drop("batch_id").join(touched, "athlete_id", "left_semi")
+        (batch.withColumn("athlete_bucket", bucket).write.mode("overwrite")
+         .partitionBy("athlete_bucket").parquet(f"{log_dir}/batch_id={batch_id}"))
+        touched = batch.select("athlete_id").distinct().withColumn("athlete_bucket", bucket)
+        log = (spark.read.parquet(log_dir).join(touched, ["athlete_bucket", "athlete_id"], "left_semi")
+               .drop("batch_id", "athlete_bucket"))
         to_land = P.pages_to_land(P.classify_requests(log))
         fetch.land_pages(to_land, landing)
 
