@@ -18,22 +18,26 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
                    ties: Column | None = None) -> DataFrame:
     """One row per key: the first in `order` (e.g. latest `landed_at` first).
 
-    Rows still tied after `order` are told apart by `ties` (largest first).
-    That second window runs on the partitioning of the first, so it adds a
-    sort but no shuffle, and the tie-break value is computed only for rows
-    that survived the first cut, after the exchange.
+    Rows still tied after `order` are told apart by the value `ties`, largest
+    first. That value is built only for keys that kept several rows, after the
+    exchange, and the windows share one partitioning: the whole step is one
+    shuffle, and tie-breaking costs a local sort.
     """
-    first = Window.partitionBy(*keys).orderBy(*order)
+    by_key = Window.partitionBy(*keys)
     if ties is None:
-        return df.withColumn("_rank", F.row_number().over(first)).where("_rank = 1").drop("_rank")
-    kept = df.withColumn("_rank", F.rank().over(first)).where("_rank = 1").drop("_rank")
-    second = Window.partitionBy(*keys).orderBy(F.col("_ties").desc())
-    return (kept.withColumn("_ties", ties).withColumn("_rank", F.row_number().over(second))
-            .where("_rank = 1").drop("_rank", "_ties"))
+        w = by_key.orderBy(*order)
+        return df.withColumn("_rank", F.row_number().over(w)).where("_rank = 1").drop("_rank")
+    kept = df.withColumn("_rank", F.rank().over(by_key.orderBy(*order))).where("_rank = 1")
+    kept = kept.withColumn("_tied", F.count(F.lit(1)).over(by_key) > 1)
+    kept = kept.withColumn("_ties", F.when(F.col("_tied"), ties))
+    second = by_key.orderBy(F.col("_ties").desc_nulls_last())
+    return (kept.withColumn("_rank", F.row_number().over(second)).where("_rank = 1")
+            .drop("_rank", "_tied", "_ties"))
 
 
 def latest_landed(df: DataFrame, key: str = "id", *tiebreak: Column, ties: Column | None = None) -> DataFrame:
-    """The copy of each key with the latest `landed_at`; `tiebreak` orders exact ties."""
+    """The copy of each key with the latest `landed_at`; `tiebreak` and then
+    `ties` (largest first) order copies landed at the same instant."""
     return latest_per_key(df, [key], [F.col("landed_at").desc_nulls_last(), *tiebreak], ties)
 
 
@@ -60,7 +64,7 @@ def filled_count(cols: Sequence[Column]) -> Column:
 def tie_value(fields: Sequence[T.StructField]) -> Column:
     """A value ordering copies tied on their landing order, largest first: the
     most complete copy (most non-NULL leaves), then leaf by leaf. Struct
-    comparison puts a NULL member below any value, so descending order takes
+    comparison ranks a NULL member below any value, so descending order takes
     larger values first and NULL last."""
     leaves = leaf_columns(fields)
     return F.struct(filled_count(leaves).alias("filled"), *[c.alias(f"l{i}") for i, c in enumerate(leaves)])

@@ -45,7 +45,7 @@ def _write_batch(df: DataFrame, out: str, batch_id: int) -> None:
 # --- per-athlete daily totals with replaced copies withdrawn -------------------
 
 DELTA_SCHEMA = "athlete_id long, day int, d_count long, d_meters double, d_seconds long, d_timed long"
-SURVIVOR_STATE = ("landed_us long, source_file string, distance double, filled int, leaves string, "
+SURVIVOR_STATE = ("landed_us long, source_file string, distance double, leaves string, "
                   "athlete_id long, day int, moving_time long")
 
 
@@ -56,9 +56,11 @@ def _plain(v):
     return v.item() if hasattr(v, "item") else v
 
 
-def _order_key(landed_us, source_file, distance, filled, leaves):
-    # The batch copy order as a Python key: larger wins, NULL lowest.
-    return (landed_us, source_file, distance, filled,
+def _order_key(rec: tuple) -> tuple:
+    # The batch copy order as a comparable key, larger wins: landing time,
+    # source file, distance, then completeness and the leaves (NULL lowest).
+    leaves = json.loads(rec[3])
+    return (rec[0], rec[1], rec[2], sum(v is not None for v in leaves),
             tuple((0,) if v is None else (1, v) for v in leaves))
 
 
@@ -72,20 +74,14 @@ def _survivor_deltas(key, batches: Iterator[pd.DataFrame], state: GroupState) ->
     """
     best = tuple(state.get) if state.exists else None
     old = best
-
-    def key(rec):
-        return _order_key(rec[0], rec[1], rec[2], rec[3], json.loads(rec[4]))
-
     for pdf in batches:
         valid = pdf[pdf["distance"] > 0]
         leaf_cols = [c for c in pdf.columns if c.startswith("_leaf")]
         for row in valid.to_dict("records"):
-            leaves = [_plain(row[c]) for c in leaf_cols]
             cand = (int(row["landed_us"]), row["source_file"] or "", float(row["distance"]),
-                    sum(v is not None for v in leaves), json.dumps(leaves),
-                    _plain(row["athlete_id"]), _plain(row["day"]), _plain(row["moving_time"]))
-            cand = cand[:5] + tuple(None if v is None else int(v) for v in cand[5:])
-            if best is None or key(cand) > key(best):
+                    json.dumps([_plain(row[c]) for c in leaf_cols]),
+                    *[None if _plain(row[c]) is None else int(row[c]) for c in ("athlete_id", "day", "moving_time")])
+            if best is None or _order_key(cand) > _order_key(best):
                 best = cand
     if best is None or (old is not None and tuple(best) == tuple(old)):
         return
@@ -93,8 +89,8 @@ def _survivor_deltas(key, batches: Iterator[pd.DataFrame], state: GroupState) ->
     # timed, so a day whose activities all lack it keeps a NULL total.
     out = []
     if old is not None:
-        out.append((old[5], old[6], -1, -old[2], None if old[7] is None else -old[7], -int(old[7] is not None)))
-    out.append((best[5], best[6], 1, best[2], best[7], int(best[7] is not None)))
+        out.append((old[4], old[5], -1, -old[2], None if old[6] is None else -old[6], -int(old[6] is not None)))
+    out.append((best[4], best[5], 1, best[2], best[6], int(best[6] is not None)))
     state.update(best)
     yield pd.DataFrame(out, columns=["athlete_id", "day", "d_count", "d_meters", "d_seconds", "d_timed"]).astype(
         {"d_seconds": "Int64"})
