@@ -56,7 +56,7 @@ def copy_order() -> list[Column]:
 
 
 def copy_ties() -> Column:
-    """Copies tied on landing order are interchangeable; the most complete wins."""
+    """Copies tied on landing order are interchangeable; take them value by value."""
     return tie_value(ACTIVITY.fields)
 
 

@@ -56,15 +56,9 @@ def leaf_columns(fields: Sequence[T.StructField]) -> list[Column]:
     return out
 
 
-def filled_count(cols: Sequence[Column]) -> Column:
-    """Number of non-NULL values among `cols`."""
-    return sum((F.when(c.isNotNull(), F.lit(1)).otherwise(F.lit(0)) for c in cols), F.lit(0))
-
-
 def tie_value(fields: Sequence[T.StructField]) -> Column:
-    """A value ordering copies tied on their landing order, largest first: the
-    most complete copy (most non-NULL leaves), then leaf by leaf. Struct
-    comparison ranks a NULL member below any value, so descending order takes
-    larger values first and NULL last."""
-    leaves = leaf_columns(fields)
-    return F.struct(filled_count(leaves).alias("filled"), *[c.alias(f"l{i}") for i, c in enumerate(leaves)])
+    """A value ordering copies tied on their landing order, largest first:
+    leaf by leaf. Struct comparison ranks a NULL member below any value, so
+    descending order takes larger values first and a NULL last, which also
+    prefers a copy over one with a value blanked out."""
+    return F.struct(*[c.alias(f"l{i}") for i, c in enumerate(leaf_columns(fields))])

@@ -24,11 +24,8 @@ def _leaves(fields) -> list[str]:
 
 
 def _tie_order(fields) -> str:
-    # Among copies tied on landing order: the most complete first (most
-    # non-NULL leaves), then leaf by leaf, larger first and NULL last.
-    leaves = _leaves(fields)
-    filled = " + ".join(f"(CASE WHEN {x} IS NOT NULL THEN 1 ELSE 0 END)" for x in leaves)
-    return f"({filled}) DESC, " + ", ".join(f"{x} DESC NULLS LAST" for x in leaves)
+    # Among copies tied on landing order: leaf by leaf, larger first, NULL last.
+    return ", ".join(f"{x} DESC NULLS LAST" for x in _leaves(fields))
 
 
 _ACTIVITY_TIES = _tie_order(ACTIVITY_FIELDS)

@@ -58,18 +58,17 @@ def _plain(v):
 
 def _order_key(rec: tuple) -> tuple:
     # The batch copy order as a comparable key, larger wins: landing time,
-    # source file, distance, then completeness and the leaves (NULL lowest).
+    # source file, distance, then the leaves value by value (NULL lowest).
     leaves = json.loads(rec[3])
-    return (rec[0], rec[1], rec[2], sum(v is not None for v in leaves),
-            tuple((0,) if v is None else (1, v) for v in leaves))
+    return (rec[0], rec[1], rec[2], tuple((0,) if v is None else (1, v) for v in leaves))
 
 
 def _survivor_deltas(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Keep each activity id's surviving copy; emit its change to its athlete-day.
 
     The survivor is the valid (positive distance) copy landed last, ties
-    broken by source file, distance, completeness and then value by value,
-    exactly as the batch build orders copies. When a new copy replaces it, the old copy's contribution is
+    broken by source file, distance and then value by value, exactly as the
+    batch build orders copies. When a new copy replaces it, the old copy's contribution is
     withdrawn, from whatever day it counted on.
     """
     best = tuple(state.get) if state.exists else None
