@@ -18,13 +18,13 @@ from activity_lake.functions import (
 )
 from activity_lake.operators.dedup import latest_landed, tie_value
 from activity_lake.schemas import (
-    ACTIVITY,
     ATHLETE,
     GEAR,
     BRONZE_ACTIVITY_COLUMNS,
     BRONZE_ATHLETE_COLUMNS,
     BRONZE_GEAR_COLUMNS,
     SCALAR_ACTIVITY_FIELDS,
+    activity_tie_fields,
 )
 
 
@@ -55,9 +55,10 @@ def copy_order() -> list[Column]:
     return [F.col("source_file").desc_nulls_last(), F.col("distance").desc_nulls_last()]
 
 
-def copy_ties() -> Column:
-    """Copies tied on landing order are interchangeable; take them value by value."""
-    return tie_value(ACTIVITY.fields)
+def copy_ties(through: str | None = None) -> Column:
+    """Copies tied on landing order are interchangeable; take them value by
+    value in tie order, over the tiers up to `through` (all fields when None)."""
+    return tie_value(activity_tie_fields(through))
 
 
 def athlete_order() -> list[Column]:

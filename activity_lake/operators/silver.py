@@ -32,13 +32,16 @@ ENRICHED_METRIC_COLUMNS = [
 ]
 
 
-def surviving_activities(landed: DataFrame) -> DataFrame:
+def surviving_activities(landed: DataFrame, reads: str | None = None) -> DataFrame:
     """One landed copy per activity id: positive distance first, then the latest landed.
 
-    The filter is on the raw `distance`, so it reaches the Parquet scan.
+    The filter is on the raw `distance`, so it reaches the Parquet scan. With
+    `reads` naming a tie tier, same-instant copies are told apart by that
+    tier and those before it only: the caller may then read only those
+    fields, which hold the same values as with all fields compared.
     """
     valid = landed.where(F.col("distance") > 0)
-    return latest_landed(valid, "id", *copy_order(), ties=copy_ties())
+    return latest_landed(valid, "id", *copy_order(), ties=copy_ties(reads))
 
 
 def enrich(activities: DataFrame, long_km: float = LONG_ACTIVITY_KM,
@@ -60,9 +63,14 @@ def enrich(activities: DataFrame, long_km: float = LONG_ACTIVITY_KM,
 
 
 def enriched_activities(landed: DataFrame, long_km: float = LONG_ACTIVITY_KM,
-                        fast_kmh: float = FAST_ACTIVITY_KMH) -> DataFrame:
-    """Surviving activities, flattened and enriched, before the dimension joins."""
-    return enrich(flatten_activity(surviving_activities(landed)), long_km, fast_kmh)
+                        fast_kmh: float = FAST_ACTIVITY_KMH, reads: str | None = None) -> DataFrame:
+    """Surviving activities, flattened and enriched, before the dimension joins.
+
+    `reads` is the last tie tier whose fields the caller uses (see
+    `surviving_activities`); fields outside those tiers may then come from
+    either of two copies landed at the same instant.
+    """
+    return enrich(flatten_activity(surviving_activities(landed, reads)), long_km, fast_kmh)
 
 
 def athlete_dimension(landed_athletes: DataFrame) -> DataFrame:

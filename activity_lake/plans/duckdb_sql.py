@@ -5,7 +5,7 @@ computes one job's result independently of the Spark code; the tests compare
 the two. `SILVER_ROWS` is the enriched activity table they share.
 """
 
-from activity_lake.schemas import ACTIVITY_FIELDS, ATHLETE_FIELDS, GEAR_FIELDS
+from activity_lake.schemas import ACTIVITY_FIELDS, ATHLETE_FIELDS, GEAR_FIELDS, activity_tie_fields
 
 _INSTANT = r"'^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}Z$'"
 
@@ -28,7 +28,7 @@ def _tie_order(fields) -> str:
     return ", ".join(f"{x} DESC NULLS LAST" for x in _leaves(fields))
 
 
-_ACTIVITY_TIES = _tie_order(ACTIVITY_FIELDS)
+_ACTIVITY_TIES = _tie_order([(f.name, dict(ACTIVITY_FIELDS)[f.name]) for f in activity_tie_fields()])
 _ATHLETE_TIES = _tie_order(ATHLETE_FIELDS)
 _GEAR_TIES = _tie_order(GEAR_FIELDS)
 

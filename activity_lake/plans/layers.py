@@ -38,19 +38,21 @@ def silver_table(spark: SparkSession, source_dir: str) -> DataFrame:
     return silver.build_silver(acts, athletes, gear)
 
 
-def enriched_activities(spark: SparkSession, source_dir: str) -> DataFrame:
+def enriched_activities(spark: SparkSession, source_dir: str, reads: str | None = None) -> DataFrame:
     """Silver rows without the dimension attributes.
 
     Both dimensions are unique per key, so the left joins never change the row
-    set; summaries that use no athlete or gear attribute skip them.
+    set; summaries that use no athlete or gear attribute skip them. `reads`
+    names the last tie tier of activity fields the caller uses, so the scan
+    reads only those fields (all fields when None).
     """
     use_utc(spark)
-    return silver.enriched_activities(read_raw(spark, source_dir, "activity_records"))
+    return silver.enriched_activities(read_raw(spark, source_dir, "activity_records"), reads=reads)
 
 
 def enrich_activity_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
     """Metrics, calendar parts and flags of each surviving activity."""
-    return enriched_activities(spark, source_dir).select(*silver.ENRICHED_METRIC_COLUMNS)
+    return enriched_activities(spark, source_dir, "metrics").select(*silver.ENRICHED_METRIC_COLUMNS)
 
 
 def conform_bronze_activities(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -91,7 +93,7 @@ def _gold_job(spark: SparkSession, source_dir: str, qualified: str) -> DataFrame
     # Gold needs no dimension attribute: aggregate the enriched activities,
     # replace the gold table and return what it now holds.
     root = lake_dir(spark, source_dir)
-    out = GOLD_BUILDERS[qualified](enriched_activities(spark, source_dir))
+    out = GOLD_BUILDERS[qualified](enriched_activities(spark, source_dir, "metrics"))
     write_layer_table(out, root, qualified)
     return read_layer_table(spark, root, qualified)
 

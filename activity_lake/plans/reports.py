@@ -1,4 +1,8 @@
-"""Analytics and data-quality jobs over the raw tables of one source folder."""
+"""Analytics and data-quality jobs over the raw tables of one source folder.
+
+Each job names the last tie tier of activity fields it reads (metrics,
+places or routes), so its scan of the landed activities skips the rest.
+"""
 
 from __future__ import annotations
 
@@ -13,60 +17,60 @@ from activity_lake.sources.lake import read_raw
 
 
 def top_longest_activities(spark: SparkSession, source_dir: str) -> DataFrame:
-    return A.top_longest_activities(enriched_activities(spark, source_dir))
+    return A.top_longest_activities(enriched_activities(spark, source_dir, "metrics"))
 
 
 def monthly_distance_leaderboard(spark: SparkSession, source_dir: str) -> DataFrame:
-    return A.monthly_distance_leaderboard(enriched_activities(spark, source_dir))
+    return A.monthly_distance_leaderboard(enriched_activities(spark, source_dir, "metrics"))
 
 
 def best_pace_progression(spark: SparkSession, source_dir: str) -> DataFrame:
-    return A.best_pace_progression(enriched_activities(spark, source_dir))
+    return A.best_pace_progression(enriched_activities(spark, source_dir, "metrics"))
 
 
 def start_hour_profile(spark: SparkSession, source_dir: str) -> DataFrame:
-    return A.start_hour_profile(enriched_activities(spark, source_dir))
+    return A.start_hour_profile(enriched_activities(spark, source_dir, "places"))
 
 
 def location_grid_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    return A.location_grid_counts(enriched_activities(spark, source_dir))
+    return A.location_grid_counts(enriched_activities(spark, source_dir, "places"))
 
 
 def frequent_routes(spark: SparkSession, source_dir: str) -> DataFrame:
-    return A.frequent_routes(enriched_activities(spark, source_dir))
+    return A.frequent_routes(enriched_activities(spark, source_dir, "routes"))
 
 
 def commute_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    return A.commute_summary(enriched_activities(spark, source_dir))
+    return A.commute_summary(enriched_activities(spark, source_dir, "places"))
 
 
 def athlete_tenure(spark: SparkSession, source_dir: str) -> DataFrame:
     acts, athletes, _ = landed(spark, source_dir)
-    return A.athlete_tenure(enriched_activities(spark, source_dir), athlete_dimension(athletes))
+    return A.athlete_tenure(enriched_activities(spark, source_dir, "metrics"), athlete_dimension(athletes))
 
 
 def anomalous_speed_activities(spark: SparkSession, source_dir: str) -> DataFrame:
-    return A.anomalous_speed_activities(enriched_activities(spark, source_dir))
+    return A.anomalous_speed_activities(enriched_activities(spark, source_dir, "metrics"))
 
 
 def athlete_daily_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    return gold.daily_summary(enriched_activities(spark, source_dir), ["athlete_id"])
+    return gold.daily_summary(enriched_activities(spark, source_dir, "metrics"), ["athlete_id"])
 
 
 def athlete_monthly_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    return gold.monthly_summary(enriched_activities(spark, source_dir), ["athlete_id"])
+    return gold.monthly_summary(enriched_activities(spark, source_dir, "metrics"), ["athlete_id"])
 
 
 def athlete_sport_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    return gold.type_summary(enriched_activities(spark, source_dir), ["athlete_id"])
+    return gold.type_summary(enriched_activities(spark, source_dir, "metrics"), ["athlete_id"])
 
 
 def athlete_personal_records(spark: SparkSession, source_dir: str) -> DataFrame:
-    return gold.personal_records_with_activities(enriched_activities(spark, source_dir), ["athlete_id"])
+    return gold.personal_records_with_activities(enriched_activities(spark, source_dir, "metrics"), ["athlete_id"])
 
 
 def weekly_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    return A.weekly_summary(enriched_activities(spark, source_dir))
+    return A.weekly_summary(enriched_activities(spark, source_dir, "metrics"))
 
 
 def year_over_year_distance(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -75,32 +79,32 @@ def year_over_year_distance(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def gear_usage(spark: SparkSession, source_dir: str) -> DataFrame:
     _, _, gear = landed(spark, source_dir)
-    return A.gear_usage(enriched_activities(spark, source_dir), gear_dimension(gear))
+    return A.gear_usage(enriched_activities(spark, source_dir, "metrics"), gear_dimension(gear))
 
 
 def shoe_mileage_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
     _, _, gear = landed(spark, source_dir)
-    return A.shoe_mileage_alerts(enriched_activities(spark, source_dir), latest_gear(gear))
+    return A.shoe_mileage_alerts(enriched_activities(spark, source_dir, "metrics"), latest_gear(gear))
 
 
 def rolling_training_load(spark: SparkSession, source_dir: str) -> DataFrame:
-    return A.rolling_training_load(enriched_activities(spark, source_dir))
+    return A.rolling_training_load(enriched_activities(spark, source_dir, "metrics"))
 
 
 def activity_streaks(spark: SparkSession, source_dir: str) -> DataFrame:
-    return A.activity_streaks(enriched_activities(spark, source_dir))
+    return A.activity_streaks(enriched_activities(spark, source_dir, "metrics"))
 
 
 def approx_distinct_athletes_per_day(spark: SparkSession, source_dir: str) -> DataFrame:
-    return A.approx_distinct_athletes_per_day(enriched_activities(spark, source_dir))
+    return A.approx_distinct_athletes_per_day(enriched_activities(spark, source_dir, "metrics"))
 
 
 def approx_pace_quantiles_by_sport(spark: SparkSession, source_dir: str) -> DataFrame:
-    return A.approx_pace_quantiles_by_sport(enriched_activities(spark, source_dir))
+    return A.approx_pace_quantiles_by_sport(enriched_activities(spark, source_dir, "metrics"))
 
 
 def moving_time_model(spark: SparkSession, source_dir: str) -> DataFrame:
-    return A.moving_time_model(enriched_activities(spark, source_dir))
+    return A.moving_time_model(enriched_activities(spark, source_dir, "metrics"))
 
 
 def sport_type_variants(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -124,7 +128,7 @@ def duplicate_activity_report(spark: SparkSession, source_dir: str) -> DataFrame
 
 def orphan_activities(spark: SparkSession, source_dir: str) -> DataFrame:
     acts, athletes, gear = landed(spark, source_dir)
-    return quality.orphan_activities(enriched_activities(spark, source_dir), athletes, gear)
+    return quality.orphan_activities(enriched_activities(spark, source_dir, "metrics"), athletes, gear)
 
 
 def late_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -139,17 +143,17 @@ def enriched_table(spark: SparkSession, source_dir: str) -> DataFrame:
 def group_activity_detection(spark: SparkSession, source_dir: str) -> DataFrame:
     from activity_lake.operators import graph
 
-    return graph.group_activities(enriched_activities(spark, source_dir))
+    return graph.group_activities(enriched_activities(spark, source_dir, "places"))
 
 
 def start_location_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
     from activity_lake.operators import graph
 
-    return graph.start_location_clusters(enriched_activities(spark, source_dir))
+    return graph.start_location_clusters(enriched_activities(spark, source_dir, "places"))
 
 
 def sport_type_classifier(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sport types predicted for enriched activities that have none."""
     from activity_lake.operators import models
 
-    return models.label_missing_sport_types(enriched_activities(spark, source_dir))
+    return models.label_missing_sport_types(enriched_activities(spark, source_dir, "metrics"))

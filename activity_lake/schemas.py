@@ -57,6 +57,34 @@ ACTIVITY = struct(ACTIVITY_FIELDS)
 # Landed activity rows carry where and when they were landed.
 LANDED_ACTIVITY = struct(ACTIVITY_FIELDS + [("source_file", "string"), ("landed_at", "timestamp")])
 
+# Copies of one activity landed at the same instant are told apart field by
+# field in this order: first the fields the metrics and summaries read, then
+# the start places, then the route, then every other field in list order.
+# The copy kept is the largest in this order, so its values in any leading
+# tier are the largest over that tier alone: a job reading only the first
+# tiers breaks ties on them and keeps the same values, and its scan skips
+# the long texts (names, routes) it never reads.
+ACTIVITY_TIE_TIERS: dict[str, tuple[str, ...]] = {
+    "metrics": ("distance", "moving_time", "elapsed_time", "average_speed", "max_speed",
+                "total_elevation_gain", "start_date", "sport_type", "gear_id", "athlete"),
+    "places": ("commute", "start_date_local", "start_latlng"),
+    "routes": ("map",),
+}
+
+
+def activity_tie_fields(through: str | None = None) -> list[T.StructField]:
+    """Activity fields in tie order, up to and including tier `through`
+    (all fields when None)."""
+    names: list[str] = []
+    for tier, members in ACTIVITY_TIE_TIERS.items():
+        names += members
+        if tier == through:
+            break
+    else:
+        names += [n for n, _ in ACTIVITY_FIELDS if n not in names]
+    return [ACTIVITY[n] for n in names]
+
+
 NESTED_ACTIVITY_FIELDS = ("athlete", "map", "start_latlng", "end_latlng")
 # Scalar activity fields that pass unchanged into bronze and silver.
 SCALAR_ACTIVITY_FIELDS = [n for n, _ in ACTIVITY_FIELDS if n not in NESTED_ACTIVITY_FIELDS]

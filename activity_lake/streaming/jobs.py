@@ -14,7 +14,7 @@ from activity_lake.functions import is_utc_instant_text, parse_utc_instant
 from activity_lake.operators import pages as P
 from activity_lake.operators import tokens
 from activity_lake.operators.dedup import leaf_columns
-from activity_lake.schemas import ACTIVITY, LANDED_ACTIVITY, PAGE, TOKEN_UPDATE
+from activity_lake.schemas import LANDED_ACTIVITY, PAGE, TOKEN_UPDATE, activity_tie_fields
 from activity_lake.sources import fetch
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -105,7 +105,8 @@ def athlete_daily_totals_stream(spark: SparkSession, source: str, out: str, chec
     """
     if not spark.conf.get("spark.sql.streaming.stateStore.providerClass", None):
         spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
-    leaves = leaf_columns(ACTIVITY.fields)
+    # Only the metric fields are read, so ties are broken on that tier alone.
+    leaves = leaf_columns(activity_tie_fields("metrics"))
     rows = read_stream(spark, source, LANDED_ACTIVITY).select(
         "id", F.unix_micros("landed_at").alias("landed_us"), "source_file", "distance",
         *[c.alias(f"_leaf{i:03d}") for i, c in enumerate(leaves)],
