@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from activity_lake.functions import is_utc_instant_text, parse_utc_instant
+from activity_lake.operators.silver import left_join_dimension
 from activity_lake.schemas import ACTIVITY_FIELDS
 
 # The quality rules of landed activities, in report order.
@@ -25,7 +26,8 @@ def flag_rules(landed: DataFrame, athletes: DataFrame, gear: DataFrame) -> DataF
     """Landed rows with one boolean column per rule (true = fails).
 
     Existence of profiles and gear comes from left joins against the distinct
-    ids; rows with NULL keys skip the join and cannot match.
+    ids. NULL gear ids, a large share of rows, are spread over all reducers
+    for the join and cannot match.
     """
     a_id = F.col("athlete.id")
     g = F.col("gear_id")
@@ -33,7 +35,7 @@ def flag_rules(landed: DataFrame, athletes: DataFrame, gear: DataFrame) -> DataF
     known_a = _known(athletes, "id", "_has_profile")
     known_g = _known(gear, "id", "_has_gear")
     j = with_keys.join(known_a, with_keys["_athlete_id"] == known_a["__has_profile_key"], "left")
-    j = j.join(known_g, j["gear_id"] == known_g["__has_gear_key"], "left")
+    j = left_join_dimension(j, known_g.withColumnRenamed("__has_gear_key", "gear_id"), "gear_id", "id")
     n_start = F.size("start_latlng")
     return j.withColumns({
         "invalid_start_date": ~is_utc_instant_text("start_date"),
@@ -43,7 +45,7 @@ def flag_rules(landed: DataFrame, athletes: DataFrame, gear: DataFrame) -> DataF
         "unknown_gear": F.coalesce((g != "") & F.col("_has_gear").isNull(), F.lit(False)),
         "bad_coordinates": F.coalesce(~n_start.isin(0, 2), F.lit(False))
         & F.col("start_latlng").isNotNull(),
-    }).drop("_athlete_id", "__has_profile_key", "_has_profile", "__has_gear_key", "_has_gear")
+    }).drop("_athlete_id", "__has_profile_key", "_has_profile", "_has_gear")
 
 
 def rule_failures(flagged: DataFrame) -> DataFrame:
@@ -85,7 +87,7 @@ def orphan_activities(silver: DataFrame, athletes: DataFrame, gear: DataFrame) -
     known_g = _known(gear, "id", "_has_gear")
     s = silver.select("activity_id", "athlete_id", "gear_id")
     j = s.join(known_a, s["athlete_id"] == known_a["__has_profile_key"], "left")
-    j = j.join(known_g, j["gear_id"] == known_g["__has_gear_key"], "left")
+    j = left_join_dimension(j, known_g.withColumnRenamed("__has_gear_key", "gear_id"), "gear_id")
     out = j.select(
         "activity_id", "athlete_id", "gear_id",
         (F.col("athlete_id").isNull() | F.col("_has_profile").isNull()).alias("missing_athlete"),
