@@ -71,13 +71,14 @@ def gear_order() -> list[Column]:
     return [F.col("distance").desc_nulls_last()]
 
 
-def conform_activities(landed: DataFrame, flag_bad_dates: bool = False) -> DataFrame:
+def conform_activities(landed: DataFrame, flag_bad_dates: bool = False, reads: str | None = None) -> DataFrame:
     """The flat, typed bronze activities table: one row per id, latest landed copy.
 
     With `flag_bad_dates`, an extra `start_date_unparsed` column marks rows whose
-    non-NULL start date text did not parse.
+    non-NULL start date text did not parse. `reads` names the last tie tier
+    the caller uses (all fields when None); the ids kept never depend on it.
     """
-    latest = latest_landed(landed, "id", *copy_order(), ties=copy_ties())
+    latest = latest_landed(landed, "id", *copy_order(), ties=copy_ties(reads))
     if flag_bad_dates:
         latest = latest.withColumn(
             "start_date_unparsed",

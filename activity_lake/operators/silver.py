@@ -115,9 +115,13 @@ def left_join_dimension(fact: DataFrame, dim: DataFrame, key: str, spread_by: st
 
 def build_silver(landed_activities: DataFrame, landed_athletes: DataFrame,
                  landed_gear: DataFrame, long_km: float = LONG_ACTIVITY_KM,
-                 fast_kmh: float = FAST_ACTIVITY_KMH) -> DataFrame:
-    """The 91-column enriched activity table, one row per surviving activity."""
-    acts = enriched_activities(landed_activities, long_km, fast_kmh)
+                 fast_kmh: float = FAST_ACTIVITY_KMH, reads: str | None = None) -> DataFrame:
+    """The 91-column enriched activity table, one row per surviving activity.
+
+    `reads` as in `enriched_activities`: the join keys are in the first tie
+    tier, so the rows and keys are the same for every tier.
+    """
+    acts = enriched_activities(landed_activities, long_km, fast_kmh, reads)
     joined = acts.join(athlete_dimension(landed_athletes), "athlete_id", "left")
     joined = left_join_dimension(joined, gear_dimension(landed_gear), "gear_id")
     return joined.select(*SILVER_COLUMNS)

@@ -116,14 +116,19 @@ def personal_records(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def built_table_checks(spark: SparkSession, source_dir: str,
                        silver_df: DataFrame | None = None) -> DataFrame:
-    """Key checks of the raw tables and of every table the layers build."""
+    """Key checks of the raw tables and of every table the layers build.
+
+    Only keys are counted, and which of two same-instant copies survives never
+    changes them, so the activity tables are built comparing the metric tier
+    only and their scans skip the long text fields.
+    """
     acts, athletes, gear = landed(spark, source_dir)
-    silver_df = silver_df if silver_df is not None else silver.build_silver(acts, athletes, gear)
+    silver_df = silver_df if silver_df is not None else silver.build_silver(acts, athletes, gear, reads="metrics")
     parts = [
         key_violations(acts, "activity_records", ["id"]),
         key_violations(athletes, "athlete_profiles", ["id"]),
         key_violations(gear, "gear_records", ["id"]),
-        key_violations(bronze.conform_activities(acts), "bronze.activities", ["id"]),
+        key_violations(bronze.conform_activities(acts, reads="metrics"), "bronze.activities", ["id"]),
         key_violations(bronze.conform_athletes(athletes), "bronze.athlete", ["id"]),
         key_violations(bronze.conform_gear(gear, DEFAULT_LOAD_TIME), "bronze.gears", ["id"]),
         key_violations(silver_df, "silver.activities_enriched", ["activity_id"]),
