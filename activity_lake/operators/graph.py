@@ -46,13 +46,18 @@ def connected_components(edges: DataFrame, max_rounds: int = 10000) -> DataFrame
 
 def group_links(points: DataFrame, max_seconds: int = 300, max_degrees: float = 0.002) -> DataFrame:
     """Edges between activities of different athletes that started within
-    `max_seconds` and `max_degrees` (latitude and longitude) of each other.
+    `max_seconds` and `max_degrees` (latitude and longitude) of each other,
+    up to edges that the components do not need.
 
     Points are bucketed into cells of exactly the thresholds. Two points in
     one cell are always within range, so a cell holding two or more athletes
-    is one group: its points are linked to the cell's smallest id instead of
-    to each other. Pairs across neighbouring cells are matched by an equi-join
-    on the cell key and checked exactly.
+    is one group: its points are linked to the cell's smallest id (its
+    representative) instead of to each other. Pairs across neighbouring cells
+    are matched by an equi-join on the cell key and checked exactly; an end
+    in a cell of several athletes is replaced by that cell's representative,
+    and repeated edges are dropped before the shuffle, so a mass start over a
+    cell border yields one edge per point and neighbouring cell, not one per
+    pair.
     """
     p = points.select(
         "activity_id", "athlete_id", "t", "lat", "lng",
@@ -61,15 +66,19 @@ def group_links(points: DataFrame, max_seconds: int = 300, max_degrees: float =
         F.floor(F.col("lng") / max_degrees).alias("cx"),
     )
     cells = p.groupBy("ct", "cy", "cx").agg(
-        F.min("activity_id").alias("rep"), F.countDistinct("athlete_id").alias("athletes"))
-    in_cell = p.join(cells.where("athletes > 1"), ["ct", "cy", "cx"]).select(
+        F.min("activity_id").alias("rep"),
+        (F.min("athlete_id") != F.max("athlete_id")).alias("shared"))
+    p = p.join(cells, ["ct", "cy", "cx"]).withColumn(
+        "node", F.when(F.col("shared"), F.col("rep")).otherwise(F.col("activity_id")))
+    in_cell = p.where(F.col("shared") & (F.col("activity_id") != F.col("rep"))).select(
         F.col("activity_id").alias("src"), F.col("rep").alias("dst"))
     offsets = [(a, b, c) for a in (-1, 0, 1) for b in (-1, 0, 1) for c in (-1, 0, 1) if (a, b, c) != (0, 0, 0)]
-    # Each point visits the 26 neighbouring cells; a pair is kept once (src < dst).
+    # Each point visits the 26 neighbouring cells; a pair is checked once (src < dst).
     shifted = p.select(
         F.explode(F.array(*[F.struct(F.lit(a).alias("dt"), F.lit(b).alias("dy"), F.lit(c).alias("dx"))
                             for a, b, c in offsets])).alias("o"),
-        *[F.col(c).alias(f"a_{c}") for c in ("activity_id", "athlete_id", "t", "lat", "lng", "ct", "cy", "cx")],
+        *[F.col(c).alias(f"a_{c}") for c in ("activity_id", "athlete_id", "t", "lat", "lng", "ct", "cy", "cx",
+                                             "node")],
     ).select("*", (F.col("a_ct") + F.col("o.dt")).alias("ct"), (F.col("a_cy") + F.col("o.dy")).alias("cy"),
              (F.col("a_cx") + F.col("o.dx")).alias("cx"))
     across = shifted.join(p, ["ct", "cy", "cx"]).where(
@@ -78,8 +87,8 @@ def group_links(points: DataFrame, max_seconds: int = 300, max_degrees: float =
         & (F.abs(F.col("a_t") - F.col("t")) <= max_seconds)
         & (F.abs(F.col("a_lat") - F.col("lat")) <= max_degrees)
         & (F.abs(F.col("a_lng") - F.col("lng")) <= max_degrees)
-    ).select(F.col("a_activity_id").alias("src"), F.col("activity_id").alias("dst"))
-    return in_cell.where("src != dst").union(across)
+    ).select(F.least("a_node", "node").alias("src"), F.greatest("a_node", "node").alias("dst")).distinct()
+    return in_cell.union(across)
 
 
 def group_activities(silver: DataFrame, max_seconds: int = 300, max_degrees: float = 0.002) -> DataFrame:

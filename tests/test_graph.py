@@ -43,3 +43,23 @@ def test_components_of_a_path(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(1, 30)] + [(100, 101)], "src long, dst long")
     got = {r.vertex: r.component for r in graph.connected_components(edges).collect()}
     assert all(got[i] == 1 for i in range(1, 31)) and got[101] == 100
+
+
+def test_mass_start_over_cell_corners_matches_brute_force(spark):
+    # Made-up mass start centred on a corner shared by eight cells, plus riders
+    # of a single athlete on each side, so links cross every kind of border.
+    rnd = random.Random(11)
+    t0, lat0, lng0 = 300 * 40, 0.002 * 23000, 0.002 * 4000
+    pts = []
+    for i in range(1, 300):
+        athlete = 7 if i % 5 == 0 else rnd.randint(1, 60)
+        pts.append((i, athlete, t0 + rnd.randint(-200, 200), lat0 + (rnd.random() - 0.5) * 0.003,
+                    lng0 + (rnd.random() - 0.5) * 0.003))
+    df = spark.createDataFrame(pts, "activity_id long, athlete_id long, t long, lat double, lng double")
+    links = graph.group_links(df)
+    got = {r.vertex: r.component for r in graph.connected_components(links).collect()}
+    assert got == _brute_groups(pts)
+    # Far fewer edges than in-range pairs of different athletes.
+    pairs = sum(1 for a, b in itertools.combinations(pts, 2)
+                if a[1] != b[1] and abs(a[2] - b[2]) <= 300 and abs(a[3] - b[3]) <= 0.002 and abs(a[4] - b[4]) <= 0.002)
+    assert links.count() < pairs / 4
