@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from activity_lake.operators import graph
-from activity_lake.plans import layers, reports, steps
+from activity_lake.plans import fetching, layers, reports, steps
 from tests.compare import same_rows
 
 
@@ -162,3 +162,18 @@ def test_start_location_clusters_match_brute_force(spark):
         mine = sorted((r for r in got if r.athlete_id == a), key=lambda r: r.cluster_id)
         assert [r.cluster_id for r in mine] == list(range(1, len(mine) + 1))
         assert all(x.activities >= y.activities for x, y in zip(mine, mine[1:]))
+
+
+def test_json_scans_return_every_landed_element(spark, sf0001):
+    import json
+
+    from activity_lake.operators import pages as P
+    from activity_lake.sources.lake import read_raw
+
+    landed = P.pages_to_land(P.classify_requests(read_raw(spark, sf0001, "activity_pages"))).collect()
+    want = sorted((r.athlete_id, r.page, e.get("id")) for r in landed for e in json.loads(r.payload)
+                  if isinstance(e, dict))
+    declared = steps.scan_json_schema(spark, sf0001)
+    assert sorted((r.athlete_id, r.page, r.id) for r in declared.select("athlete_id", "page", "id").collect()) == want
+    inferred = fetching.scan_json_inferred(spark, sf0001)
+    assert sorted((r.athlete_id, r.page, r.id) for r in inferred.select("athlete_id", "page", "id").collect()) == want
