@@ -44,6 +44,58 @@ def connected_components(edges: DataFrame, max_rounds: int = 10000) -> DataFrame
     raise RuntimeError("connected components did not converge")
 
 
+def _face_links(p: DataFrame, widths: dict[str, float]) -> DataFrame:
+    """Links between cells that share a face, without pairing their points.
+
+    Across a face only one coordinate can be out of range. For each point and
+    each of its six face neighbours, the neighbour's point nearest across
+    the face among other athletes' points (the extreme of that coordinate,
+    kept for the neighbour's two best athletes) is linked when in range. Any
+    in-range pair across the face stays connected through such links and the
+    in-cell stars, so the components are those of all pairs.
+    """
+    cell = ["ct", "cy", "cx"]
+    per_athlete = p.groupBy(*cell, "athlete_id").agg(
+        F.first("shared").alias("shared"), F.first("rep").alias("rep"),
+        *[agg(c).alias(f"{side}_{c}") for c in widths for side, agg in (("hi", F.max), ("lo", F.min))],
+        *[pick("activity_id", c).alias(f"{side}_{c}_id") for c in widths
+          for side, pick in (("hi", F.max_by), ("lo", F.min_by))],
+    )
+    node = F.when(F.col("shared"), F.col("rep"))
+    extremes = None
+    for c in widths:
+        for side in ("hi", "lo"):
+            part = per_athlete.select(
+                *cell, F.lit(c).alias("dim"), F.lit(side).alias("side"), "athlete_id",
+                F.col(f"{side}_{c}").alias("value"),
+                node.otherwise(F.col(f"{side}_{c}_id")).alias("cand_node"))
+            extremes = part if extremes is None else extremes.unionByName(part)
+    order = F.when(F.col("side") == "hi", -F.col("value")).otherwise(F.col("value"))
+    best = extremes.withColumn("_r", F.row_number().over(
+        Window.partitionBy(*cell, "dim", "side").orderBy(order, "athlete_id"))).where("_r <= 2")
+    cands = best.groupBy(*cell, "dim", "side").agg(F.sort_array(F.collect_list(
+        F.struct("_r", "athlete_id", "value", "cand_node"))).alias("cands"))
+    # A point looks down (at the cell below, its highest values) and up
+    # (at the cell above, its lowest values) along each coordinate.
+    looks = [F.struct(F.lit(c).alias("dim"), F.lit(step).alias("step"),
+                      F.lit("hi" if step == -1 else "lo").alias("side")) for c in widths for step in (-1, 1)]
+    probe = p.select("ct", "cy", "cx", "athlete_id", "node", *widths, F.explode(F.array(*looks)).alias("o"))
+    cell_of = {"t": "ct", "lat": "cy", "lng": "cx"}
+    probe = probe.select(
+        *[(F.col(k) + F.when(F.col("o.dim") == c, F.col("o.step")).otherwise(F.lit(0))).alias(k)
+          for c, k in cell_of.items()],
+        F.col("o.dim").alias("dim"), F.col("o.side").alias("side"), F.col("athlete_id").alias("q_athlete"),
+        F.col("node").alias("q_node"),
+        F.coalesce(*[F.when(F.col("o.dim") == c, F.col(c)) for c in widths]).alias("q_value"),
+        F.coalesce(*[F.when(F.col("o.dim") == c, F.lit(float(w))) for c, w in widths.items()]).alias("width"),
+    )
+    first, second = F.get(F.col("cands"), 0), F.get(F.col("cands"), 1)
+    cand = F.when(first["athlete_id"] != F.col("q_athlete"), first).otherwise(second)
+    hits = probe.join(cands, [*cell, "dim", "side"]).select("q_node", "width", "q_value", cand.alias("c")).where(
+        F.col("c").isNotNull() & (F.abs(F.col("q_value") - F.col("c.value")) <= F.col("width")))
+    return hits.select(F.least("q_node", "c.cand_node").alias("src"), F.greatest("q_node", "c.cand_node").alias("dst"))
+
+
 def group_links(points: DataFrame, max_seconds: int = 300, max_degrees: float = 0.002) -> DataFrame:
     """Edges between activities of different athletes that started within
     `max_seconds` and `max_degrees` (latitude and longitude) of each other,
@@ -52,12 +104,12 @@ def group_links(points: DataFrame, max_seconds: int = 300, max_degrees: float =
     Points are bucketed into cells of exactly the thresholds. Two points in
     one cell are always within range, so a cell holding two or more athletes
     is one group: its points are linked to the cell's smallest id (its
-    representative) instead of to each other. Pairs across neighbouring cells
-    are matched by an equi-join on the cell key and checked exactly; an end
-    in a cell of several athletes is replaced by that cell's representative,
-    and repeated edges are dropped before the shuffle, so a mass start over a
-    cell border yields one edge per point and neighbouring cell, not one per
-    pair.
+    representative) instead of to each other. Cells sharing a face are linked
+    through per-cell extremes (`_face_links`), without pairing points. Pairs
+    across cells that share only an edge or a corner are matched by an
+    equi-join on the cell key and checked exactly. An end in a cell of
+    several athletes is replaced by that cell's representative, and repeated
+    edges are dropped before the shuffle.
     """
     p = points.select(
         "activity_id", "athlete_id", "t", "lat", "lng",
@@ -72,8 +124,10 @@ def group_links(points: DataFrame, max_seconds: int = 300, max_degrees: float =
         "node", F.when(F.col("shared"), F.col("rep")).otherwise(F.col("activity_id")))
     in_cell = p.where(F.col("shared") & (F.col("activity_id") != F.col("rep"))).select(
         F.col("activity_id").alias("src"), F.col("rep").alias("dst"))
-    offsets = [(a, b, c) for a in (-1, 0, 1) for b in (-1, 0, 1) for c in (-1, 0, 1) if (a, b, c) != (0, 0, 0)]
-    # Each point visits the 26 neighbouring cells; a pair is checked once (src < dst).
+    faces = _face_links(p, {"t": max_seconds, "lat": max_degrees, "lng": max_degrees})
+    offsets = [(a, b, c) for a in (-1, 0, 1) for b in (-1, 0, 1) for c in (-1, 0, 1)
+               if sum(x != 0 for x in (a, b, c)) >= 2]
+    # Each point visits the 20 cells sharing only an edge or a corner; a pair is checked once (src < dst).
     shifted = p.select(
         F.explode(F.array(*[F.struct(F.lit(a).alias("dt"), F.lit(b).alias("dy"), F.lit(c).alias("dx"))
                             for a, b, c in offsets])).alias("o"),
@@ -87,8 +141,8 @@ def group_links(points: DataFrame, max_seconds: int = 300, max_degrees: float =
         & (F.abs(F.col("a_t") - F.col("t")) <= max_seconds)
         & (F.abs(F.col("a_lat") - F.col("lat")) <= max_degrees)
         & (F.abs(F.col("a_lng") - F.col("lng")) <= max_degrees)
-    ).select(F.least("a_node", "node").alias("src"), F.greatest("a_node", "node").alias("dst")).distinct()
-    return in_cell.union(across)
+    ).select(F.least("a_node", "node").alias("src"), F.greatest("a_node", "node").alias("dst"))
+    return in_cell.union(across.union(faces).where(F.col("src") != F.col("dst")).distinct())
 
 
 def group_activities(silver: DataFrame, max_seconds: int = 300, max_degrees: float = 0.002) -> DataFrame:

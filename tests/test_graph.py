@@ -3,6 +3,8 @@
 import itertools
 import random
 
+import pytest
+
 from activity_lake.operators import graph
 
 
@@ -63,3 +65,21 @@ def test_mass_start_over_cell_corners_matches_brute_force(spark):
     pairs = sum(1 for a, b in itertools.combinations(pts, 2)
                 if a[1] != b[1] and abs(a[2] - b[2]) <= 300 and abs(a[3] - b[3]) <= 0.002 and abs(a[4] - b[4]) <= 0.002)
     assert links.count() < pairs / 4
+
+
+@pytest.mark.parametrize("seed", [1, 2, 3, 4])
+def test_few_athletes_along_faces_match_brute_force(spark, seed):
+    # Made-up starts of two to four athletes scattered near cell faces, so that
+    # single-athlete cells face each other and links hinge on the nearest points.
+    rnd = random.Random(seed)
+    athletes = rnd.randint(2, 4)
+    pts = []
+    for i in range(1, 160):
+        dim = rnd.randrange(3)
+        t = 300 * 10 + (rnd.uniform(-320, 320) if dim == 0 else rnd.uniform(5, 290))
+        lat = 0.002 * 100 + (rnd.uniform(-0.0021, 0.0021) if dim == 1 else rnd.uniform(0.0001, 0.0019))
+        lng = 0.002 * 300 + (rnd.uniform(-0.0021, 0.0021) if dim == 2 else rnd.uniform(0.0001, 0.0019))
+        pts.append((i, rnd.randint(1, athletes), int(t), lat, lng))
+    df = spark.createDataFrame(pts, "activity_id long, athlete_id long, t long, lat double, lng double")
+    got = {r.vertex: r.component for r in graph.connected_components(graph.group_links(df)).collect()}
+    assert got == _brute_groups(pts)
