@@ -75,6 +75,8 @@ ACTIVITY_TIE_TIERS: dict[str, tuple[str, ...]] = {
 def activity_tie_fields(through: str | None = None) -> list[T.StructField]:
     """Activity fields in tie order, up to and including tier `through`
     (all fields when None)."""
+    if through is not None and through not in ACTIVITY_TIE_TIERS:
+        raise ValueError(f"unknown tie tier {through!r}; known: {', '.join(ACTIVITY_TIE_TIERS)}")
     names: list[str] = []
     for tier, members in ACTIVITY_TIE_TIERS.items():
         names += members

@@ -34,6 +34,13 @@ def test_tiers_cover_every_field_once():
     assert names[:len(leading)] == leading
 
 
+def test_unknown_tier_is_refused():
+    import pytest
+
+    with pytest.raises(ValueError):
+        activity_tie_fields("metric")
+
+
 def test_leading_tier_keeps_full_comparison_values(spark):
     landed = tied_copies(spark)
     full = silver.enriched_activities(landed).select(*METRIC_COLUMNS).collect()
