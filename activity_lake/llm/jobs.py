@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from activity_lake.llm.chat_format import format_chats, parse_chats, turns_as_records
 from activity_lake.llm.decontamination import contamination
 from activity_lake.llm.near_dedup import near_duplicates
 from activity_lake.llm.outlier_rules import robust_quality
@@ -16,6 +17,7 @@ from activity_lake.llm.packing import byte_bpe_ranks, pack_documents
 from activity_lake.llm.pii_surrogates import with_surrogates
 from activity_lake.llm.quality_classifier import quality_scores
 from activity_lake.llm.sharding import with_shards
+from activity_lake.llm.toxicity import toxicity_scores
 from activity_lake.sources.lake import read_raw
 
 SURROGATE_KEY_SETTING = "spark.activity_lake.surrogateKey"
@@ -71,3 +73,24 @@ def sharded_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """The shard of every document, out of 256."""
     shards = [f"shard-{n:03d}" for n in range(256)]
     return with_shards(read_raw(spark, source_dir, "documents").select("doc_id"), "doc_id", shards)
+
+
+def toxicity_of_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Toxicity score of every document, learnt from the labels outside fold 0."""
+    labels = read_raw(spark, source_dir, "labels").where(fold("doc_id") != 0)
+    scored = toxicity_scores(read_raw(spark, source_dir, "documents"), labels)
+    return scored.select("doc_id", (fold("doc_id") == 0).alias("held_out"), "score",
+                         (F.col("score") >= 0.5).cast("int").alias("predicted"), "evidence")
+
+
+def chat_digests(conversations: DataFrame) -> DataFrame:
+    """Conversations (rows by turn) formatted for training and read back: one row
+    per conversation with digests of its turns and of the text under the loss mask."""
+    records = turns_as_records(conversations, "conv_id", "turn", "role", "text")
+    chats = parse_chats(format_chats(records, "conv_id"), "conv_id")
+    lines = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    learnt = F.array_join("learnt", "")
+    return chats.select(
+        "conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(lines, 256).alias("turns_sha256"),
+        F.char_length(learnt).cast("long").alias("loss_chars"), F.sha2(learnt, 256).alias("loss_sha256"),
+        F.char_length("formatted").cast("long").alias("formatted_chars"))
