@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from activity_lake.llm.chat_format import format_chats, parse_chats, turns_as_records
 from activity_lake.llm.decontamination import contamination
+from activity_lake.llm.language_model import document_likelihoods
 from activity_lake.llm.near_dedup import near_duplicates
 from activity_lake.llm.outlier_rules import robust_quality
 from activity_lake.llm.packing import byte_bpe_ranks, pack_documents
@@ -94,3 +95,10 @@ def chat_digests(conversations: DataFrame) -> DataFrame:
         "conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(lines, 256).alias("turns_sha256"),
         F.char_length(learnt).cast("long").alias("loss_chars"), F.sha2(learnt, 256).alias("loss_sha256"),
         F.char_length("formatted").cast("long").alias("formatted_chars"))
+
+
+def language_model_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Log10 probability of every document under the recurrent model and under
+    word counts, both learnt from the documents outside fold 1."""
+    scored = document_likelihoods(read_raw(spark, source_dir, "documents"), "crc32(CAST(doc_id AS STRING)) % 5 != 1")
+    return scored.withColumn("held_out", fold("doc_id") == 1)
