@@ -25,7 +25,8 @@ from activity_lake.llm.recurrent_model import CLASS_SIZE, Weights, initial_weigh
 from activity_lake.llm.storage import stored
 from activity_lake.llm.words import word_blocks
 
-MODEL_WORDS, TAILS, LOOKED_UP = 16 * CLASS_SIZE, 31, 1 << 18
+MODEL_WORDS, TAILS, LOOKED_UP = 16 * CLASS_SIZE, 32, 1 << 17
+_TAIL_BITS = np.uint64(TAILS - 1)
 _LOWER = np.arange(256)
 _LOWER[65:91] += 32
 
@@ -34,51 +35,56 @@ _LOWER[65:91] += 32
 class Vocabulary:
     """Counts of the frequent words by sorted hash, and the numbers the scores need.
 
-    `token` is a word's number in the model, or that of its tail class after the
-    MODEL_WORDS; number 0 is the end of a document."""
+    `model_tokens` are the numbers of the words that the model knows; number 0 is
+    the end of a document, and those from MODEL_WORDS on are the tail classes."""
 
     words: np.ndarray
     counts: np.ndarray
-    token: np.ndarray
+    model_words: np.ndarray
+    model_tokens: np.ndarray
     train_tokens: int
     train_documents: int
     distinct: int
     tail_mass: np.ndarray
 
 
-def _batch_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes and tail classes of all words of a batch, and where each text's begin."""
-    hashes, tails, sizes = [np.zeros(0, np.uint64)], [np.zeros(0, np.int16)], [np.zeros(1, np.int64)]
+def _batch_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words of a batch, the lowest bits being the tail class, and where each text's begin."""
+    hashes, sizes = [np.zeros(0, np.uint64)], [np.zeros(1, np.int64)]
     for block in word_blocks(texts):
-        last = _LOWER[block.data[block.ends - 1]] if len(block.ends) else np.zeros(0, np.int64)
-        before = np.where(block.ends - block.starts > 1, _LOWER[block.data[block.ends - 2]], 0) if len(block.ends) else last
-        hashes.append(block.hashes)
-        tails.append(((last * 37 + before) % TAILS).astype(np.int16))
+        if len(block.ends):
+            last = _LOWER[block.data[block.ends - 1]]
+            before = np.where(block.ends - block.starts > 1, _LOWER[block.data[block.ends - 2]], 0)
+            hashes.append((block.hashes & ~_TAIL_BITS) | ((last * 37 + before) % TAILS).astype(np.uint64))
         sizes.append(np.diff(block.splits))
-    return np.concatenate(hashes), np.concatenate(tails), np.cumsum(np.concatenate(sizes))
+    return np.concatenate(hashes), np.cumsum(np.concatenate(sizes))
 
 
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each word of a batch with its tail class and counts in all and in training documents."""
+    """Words of a batch with their counts in all documents (n) and in training documents (c)."""
     for batch in batches:
-        hashes, tails, splits = _batch_words(batch["text"])
+        hashes, splits = _batch_words(batch["text"])
         trained = np.repeat(batch["trained"].to_numpy(zero_copy_only=False), np.diff(splits))
-        word, first, place, count = np.unique(hashes, return_index=True, return_inverse=True, return_counts=True)
-        in_training = np.bincount(place, trained, len(word)).astype(np.int64)
-        yield pa.RecordBatch.from_arrays([pa.array(word.view(np.int64)), pa.array(tails[first].astype(np.int32)), pa.array(count), pa.array(in_training)],
-                                         ["word", "tail_class", "n", "c"])
-
-
-def _tokens(v: Vocabulary, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The model's tokens with each text's end, their splits; and per word its
-    hash, place in the vocabulary (-1: not in it) and the words' splits."""
-    hashes, tails, splits = _batch_words(texts)
-    at = np.minimum(np.searchsorted(v.words, hashes), max(len(v.words) - 1, 0))
-    at = np.where(v.words[at] == hashes, at, -1) if len(v.words) else np.full(len(hashes), -1)
-    token = np.where(at >= 0, v.token[at], MODEL_WORDS + tails) if len(v.words) else MODEL_WORDS + tails
+        for part, learnt in ((hashes[trained], 1), (hashes[~trained], 0)):
+            word, count = np.unique(part, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(word.view(np.int64)), pa.array(count), pa.array(count * learnt)], ["word", "n", "c"])
+
+
+def _places(words: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Place of each hash among sorted `words`, -1 where it is none of them."""
+    if not len(words):
+        return np.full(len(hashes), -1)
+    at = np.minimum(np.searchsorted(words, hashes), len(words) - 1)
+    return np.where(words[at] == hashes, at, -1)
+
+
+def _tokens(v: Vocabulary, hashes: np.ndarray, splits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The model's tokens, each text's words followed by its end, and their splits."""
+    at = _places(v.model_words, hashes)
+    token = np.where(at >= 0, v.model_tokens[at] if len(v.model_tokens) else 0, MODEL_WORDS + (hashes & _TAIL_BITS).astype(np.int64))
     out = np.zeros(len(hashes) + len(splits) - 1, np.int32)
     out[np.arange(len(hashes)) + np.repeat(np.arange(len(splits) - 1), np.diff(splits))] = token
-    return out, splits + np.arange(len(splits)), hashes, at, splits
+    return out, splits + np.arange(len(splits))
 
 
 def _trained(v: Vocabulary, start: Weights, rate: float):
@@ -86,7 +92,7 @@ def _trained(v: Vocabulary, start: Weights, rate: float):
         w = {k: a.copy() for k, a in start.items()}
         squares, seen = {k: np.zeros_like(a) for k, a in w.items()}, 0
         for batch in batches:
-            tokens, splits, *_ = _tokens(v, batch["text"])
+            tokens, splits = _tokens(v, *_batch_words(batch["text"]))
             train(w, tokens, splits, squares, rate)
             seen += len(tokens)
         if seen:
@@ -111,7 +117,9 @@ def _scored(v: Vocabulary, w: Weights):
         log_counts = np.log10(np.append(v.counts, 0) + 0.5)
         log_tails = np.log10(v.tail_mass)
         for batch in batches:
-            tokens, splits, hashes, at, words = _tokens(v, batch["text"])
+            hashes, words = _batch_words(batch["text"])
+            tokens, splits = _tokens(v, hashes, words)
+            at = _places(v.words, hashes)
             owner, n = np.repeat(np.arange(len(words) - 1), np.diff(words)), len(words) - 1
             of_count = np.where(at >= 0, log_counts[at], 0)
             ends = np.full(n, np.log10(v.train_documents + 0.5))
@@ -129,6 +137,13 @@ def _scored(v: Vocabulary, w: Weights):
     return run
 
 
+def _least_level(counts: DataFrame) -> int:
+    """The lowest `level` from which on there are at most LOOKED_UP words."""
+    sizes = counts.groupBy("level").count().toPandas().sort_values("level", ascending=False)
+    fits = sizes["level"][sizes["count"].cumsum() <= LOOKED_UP]
+    return int(fits.min()) if len(fits) else int(sizes["level"].max()) + 1 if len(sizes) else 0
+
+
 def document_likelihoods(docs: DataFrame, trained_on: str, id_col: str = "doc_id", text_col: str = "text",
                          rounds: int = 2, rate: float = 0.05) -> DataFrame:
     """One row per document: id, n_tokens, n_known, train_tokens, base_score and score.
@@ -142,22 +157,25 @@ def document_likelihoods(docs: DataFrame, trained_on: str, id_col: str = "doc_id
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"),
                         F.coalesce(F.expr(trained_on), F.lit(False)).alias("trained"))
-    counts = texts.select("text", "trained").mapInArrow(_counted, "word long, tail_class int, n long, c long")
-    counts = stored(counts.groupBy("word").agg(F.min("tail_class").alias("tail_class"), F.sum("n").alias("n"), F.sum("c").alias("c")), "word-counts")
+    counts = texts.select("text", "trained").mapInArrow(_counted, "word long, n long, c long")
+    counts = stored(counts.groupBy("word").agg(F.sum("n").alias("n"), F.sum("c").alias("c"))
+                    .withColumn("level", F.floor(F.log("n") * 20).cast("int")), "word-counts")
     train_documents = texts.where("trained").count()
-    frequent = counts.orderBy(F.desc("n"), "word").limit(LOOKED_UP).toPandas()
+    least = _least_level(counts)
+    frequent = counts.where(F.col("level") >= least).toPandas().sort_values(["n", "word"], ascending=[False, True])
     model_words = frequent.iloc[:MODEL_WORDS - 1]
-    masses = counts.where("c > 0").groupBy("tail_class").agg(F.count("*").alias("distinct"), F.sum("c").alias("c")).toPandas().set_index("tail_class")
+    tail = F.col("word").bitwiseAND(TAILS - 1).alias("tail_class")
+    masses = counts.where("c > 0").groupBy(tail).agg(F.count("*").alias("distinct"), F.sum("c").alias("c")).toPandas().set_index("tail_class")
     masses = masses.reindex(range(TAILS), fill_value=0)
-    in_model = model_words[model_words.c > 0].groupby("tail_class").c.agg(["count", "sum"]).reindex(range(TAILS), fill_value=0)
+    learnt = model_words[model_words.c > 0]
+    in_model = learnt.groupby(learnt.word & (TAILS - 1)).c.agg(["count", "sum"]).reindex(range(TAILS), fill_value=0)
     tail_counts = (masses.c - in_model["sum"]).to_numpy(float)
+    hashes = frequent.word.to_numpy(np.int64).view(np.uint64)
+    order, in_order = np.argsort(hashes), np.argsort(hashes[:len(model_words)])
     v = Vocabulary(
-        frequent.word.to_numpy(np.int64).view(np.uint64), frequent.c.to_numpy(np.int64),
-        np.where(np.arange(len(frequent)) < MODEL_WORDS - 1, np.arange(len(frequent)) + 1, MODEL_WORDS + frequent.tail_class.to_numpy(np.int64)),
+        hashes[order], frequent.c.to_numpy(np.int64)[order], hashes[in_order], in_order + 1,
         int(masses.c.sum()) + train_documents, train_documents, int(masses.distinct.sum()) + (train_documents > 0),
         tail_counts + 0.5 * (masses.distinct - in_model["count"]).to_numpy(float) + 0.5)
-    order = np.argsort(v.words)
-    v.words, v.counts, v.token = v.words[order], v.counts[order], v.token[order]
 
     word_counts = np.zeros(MODEL_WORDS)
     word_counts[0], word_counts[1:len(model_words) + 1] = train_documents, model_words.c
@@ -170,8 +188,7 @@ def document_likelihoods(docs: DataFrame, trained_on: str, id_col: str = "doc_id
 
     scored = texts.select("id", "text").mapInArrow(_scored(v, w), "id long, n_tokens long, n_known long, base double, score double, rare array<bigint>")
     scored = stored(scored.withColumn("row", F.monotonically_increasing_id()), "scored-documents")
-    most = int(frequent.n.min()) if len(frequent) else 0
-    others = counts.where("c > 0").where(F.col("n") <= most).select("word", "c")
+    others = counts.where("c > 0").where(F.col("level") < least).select("word", "c")
     gain = F.log10(F.col("c") + 0.5) - F.log10(F.lit(0.5))
     rare = scored.select("row", F.explode("rare").alias("word")).join(others, "word").groupBy("row").agg(
         F.count("*").alias("found"), F.sum(gain).alias("gain"))

@@ -17,6 +17,7 @@ from collections.abc import Iterator
 import numpy as np
 
 CLASS_SIZE, STATE, WINDOW, LANES = 64, 16, 16, 1024
+LEAST_TOKENS = LANES * WINDOW // 8  # behind a step
 LARGEST = 4.0  # of a weight on the state: keeps exponentials of sums over it finite
 Weights = dict[str, np.ndarray]
 
@@ -135,19 +136,29 @@ def log_likelihoods(w: Weights, tokens: np.ndarray, splits: np.ndarray) -> np.nd
 
 
 def train(w: Weights, tokens: np.ndarray, splits: np.ndarray, squares: Weights, rate: float) -> None:
-    """One pass over the sequences: a step of adaptive gradient ascent per window, in place."""
+    """One pass over the sequences by adaptive gradient ascent, in place; windows of
+    few tokens are gathered until they make a step worth taking."""
+    grads, gathered = {k: np.zeros_like(v) for k, v in w.items()}, 0
     for lanes, windows in _windows(splits):
         state = np.zeros((len(lanes), STATE), np.float32)
         for _, starts, active in windows:
-            grads = {k: np.zeros_like(v) for k, v in w.items()}
             kept, state = _steps(w, tokens, starts, active, state)
             targets = np.concatenate([k[0] for k in kept])
             _, dh = _predicted(w, np.concatenate([k[1] for k in kept]), targets, grads)
             _back(w, kept, dh, grads)
-            for k, g in grads.items():
-                # A window of few tokens moves the weights little.
-                g /= np.float32(LANES * WINDOW)
-                squares[k] += g * g
-                w[k] += np.float32(rate) * g / np.sqrt(squares[k] + np.float32(1e-7))
-            for k in ("class", "word"):
-                np.clip(w[k], -LARGEST, LARGEST, out=w[k])
+            gathered += len(targets)
+            if gathered >= LEAST_TOKENS:
+                _step(w, grads, squares, rate)
+                gathered = 0
+    if gathered:
+        _step(w, grads, squares, rate)
+
+
+def _step(w: Weights, grads: Weights, squares: Weights, rate: float) -> None:
+    for k, g in grads.items():
+        g /= np.float32(LANES * WINDOW)
+        squares[k] += g * g
+        w[k] += np.float32(rate) * g / np.sqrt(squares[k] + np.float32(1e-7))
+        g[:] = 0
+    for k in ("class", "word"):
+        np.clip(w[k], -LARGEST, LARGEST, out=w[k])
