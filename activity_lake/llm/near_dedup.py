@@ -69,23 +69,24 @@ def signature(shingles: np.ndarray) -> np.ndarray:
     return values[source]
 
 
+def band_keys(signed: np.ndarray) -> np.ndarray:
+    """One bucket key per band of a signature."""
+    return mix((signed.reshape(-1, ROWS_PER_BAND) * _BAND_BY).sum(axis=1, dtype=np.uint64))
+
+
 def _signatures(width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, keys, rows = [], [], []
+            sizes, keys, bands = [], [], [np.zeros(0, np.uint64)]
             for s in shingle_sets(batch["text"], width):
                 sizes.append(len(s))
                 keys.append(hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None)
                 if len(s):
-                    rows.append(signature(s))
-            bands = np.zeros((0, BINS // ROWS_PER_BAND), np.uint64)
-            if rows:
-                shaped = np.stack(rows).reshape(len(rows), -1, ROWS_PER_BAND)
-                bands = mix((shaped * _BAND_BY).sum(axis=2, dtype=np.uint64))
-            splits = np.concatenate([[0], np.cumsum(np.array(sizes, np.int64) > 0)]) * bands.shape[1]
+                    bands.append(band_keys(signature(s)))
+            splits = np.concatenate([[0], np.cumsum(np.array(sizes, np.int64) > 0)]) * len(_BAND_BY)
             yield pa.RecordBatch.from_arrays(
                 [batch["id"], pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()),
-                 pa.ListArray.from_arrays(pa.array(splits, pa.int32()), pa.array(bands.ravel().view(np.int64)))],
+                 pa.ListArray.from_arrays(pa.array(splits, pa.int32()), pa.array(np.concatenate(bands).view(np.int64)))],
                 ["id", "n_shingles", "set_key", "bands"])
     return run
 
