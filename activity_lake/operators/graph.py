@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from activity_lake.session import ensure_checkpoint_dir
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 10000) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """(vertex, component) for every vertex of `edges` (src, dst); the
     component id is the smallest vertex of the component. Vertices may be of
     any orderable type."""
@@ -25,7 +25,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 10000) -> DataFrame
     labels = both.groupBy("src").agg(F.least(F.col("src"), F.min("dst")).alias("label")).select(
         F.col("src").alias("vertex"), "label")
     labels = labels.checkpoint()
-    for rnd in range(1, max_rounds + 1):
+    while True:
         # Every vertex takes the smallest label among itself and its neighbours,
         # then jumps to the label of its label (halves the rounds on paths).
         offered = both.join(labels, both["dst"] == labels["vertex"]).groupBy(F.col("src").alias("v")).agg(
@@ -41,7 +41,6 @@ def connected_components(edges: DataFrame, max_rounds: int = 10000) -> DataFrame
         labels = nxt
         if changed == 0:
             return labels.select("vertex", F.col("label").alias("component"))
-    raise RuntimeError("connected components did not converge")
 
 
 def _face_links(p: DataFrame, widths: dict[str, float]) -> DataFrame:

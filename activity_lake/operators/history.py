@@ -43,18 +43,11 @@ def profile_versions(fetches: DataFrame) -> DataFrame:
 
 
 def merge_history(history: DataFrame, fetches: DataFrame) -> DataFrame:
-    """Merge new fetches into a stored history, closing the open version when it changed.
+    """The history with the athletes of `fetches` built anew.
 
-    The open version of each fetched athlete re-enters as a fetch landed at its
-    `valid_from`, so an unchanged new fetch continues it and a changed one
-    closes it. Closed versions are kept as they are; athletes without new
-    fetches are not touched.
+    `fetches` holds every fetch of each athlete in it, earlier ones included, so
+    that a fetch which arrives late takes its place between stored versions.
+    Athletes without a row in it are not touched.
     """
-    touched = fetches.select("id").distinct()
-    open_rows = history.where("is_current").join(touched, "id", "left_semi")
-    reopened = open_rows.select("id", *PROFILE_VALUE_COLUMNS, F.col("valid_from").alias("landed_at"))
-    rebuilt = profile_versions(
-        reopened.unionByName(fetches.select("id", *PROFILE_VALUE_COLUMNS, "landed_at"))
-    )
-    kept = history.join(open_rows.select("id", "valid_from"), ["id", "valid_from"], "left_anti")
-    return kept.select(*STORED_COLUMNS).unionByName(rebuilt.select(*STORED_COLUMNS))
+    kept = history.join(fetches.select("id").distinct(), "id", "left_anti")
+    return kept.select(*STORED_COLUMNS).unionByName(profile_versions(fetches).select(*STORED_COLUMNS))

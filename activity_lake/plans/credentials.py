@@ -53,28 +53,31 @@ def lookup_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
 def athlete_profile_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """Profile versions with validity intervals, kept as a stored history.
 
-    Fetches landed after the stored history's newest version are merged into
-    it (closing the open version where a profile changed) and the result is
-    written as the next version beside it, never over the table being read.
-    With no stored history, all fetches build the first version.
+    Merged fetches are recorded beside the history. A run takes the fetches
+    not yet recorded, whenever they were landed, and builds their athletes
+    anew from all recorded fetches. The result is written as the next
+    version, never over the table being read.
     """
     use_utc(spark)
-    fetches = read_raw(spark, source_dir, "athlete_profiles")
+    fetches = read_raw(spark, source_dir, "athlete_profiles").select("id", *history.PROFILE_VALUE_COLUMNS, "landed_at").distinct()
     base = f"{lake_dir(spark, source_dir)}/bronze/athlete_history"
+    recorded = f"{base}_fetches"
     try:
         stored = spark.read.parquet(base)
         latest = stored.agg(F.max("version")).first()[0]
+        # A stopped run may have recorded fetches without writing their history.
+        merged_before = spark.read.parquet(recorded).where(F.col("version") <= latest).drop("version")
     except AnalysisException:
         latest = None
+    version = (latest or 0) + 1
+    new = fetches if latest is None else fetches.subtract(merged_before.select(*fetches.columns))
+    new.write.mode("overwrite").parquet(f"{recorded}/version={version}")
+    new = spark.read.parquet(f"{recorded}/version={version}")
     if latest is None:
-        merged = history.profile_versions(fetches)
-        version = 1
+        merged = history.profile_versions(new)
     else:
-        current = stored.where(F.col("version") == latest).drop("version")
-        seen = current.agg(F.max("valid_from")).first()[0]
-        new = fetches.where(F.col("landed_at") > F.lit(seen)) if seen is not None else fetches
-        merged = history.merge_history(current, new)
-        version = latest + 1
+        touched = merged_before.select(*new.columns).join(new.select("id").distinct(), "id", "left_semi").unionByName(new)
+        merged = history.merge_history(stored.where(F.col("version") == latest).drop("version"), touched)
     path = f"{base}/version={version}"
     merged.select(*history.STORED_COLUMNS).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path).select(*history.HISTORY_COLUMNS)

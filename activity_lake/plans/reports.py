@@ -13,6 +13,7 @@ from activity_lake.operators import gold, quality
 from activity_lake.operators.bronze import latest_gear
 from activity_lake.operators.silver import athlete_dimension, gear_dimension
 from activity_lake.plans.layers import enriched_activities, landed, silver_table
+from activity_lake.session import lake_dir
 from activity_lake.sources.lake import read_raw
 
 
@@ -112,6 +113,10 @@ def sport_type_variants(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def validate_activity_records(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Failures per quality rule; rows that cannot be enriched are written, with
+    the rules they fail, to the lake's quarantine."""
+    quarantined_activity_records(spark, source_dir).write.mode("overwrite").parquet(
+        f"{lake_dir(spark, source_dir)}/quarantine/activity_records")
     acts, athletes, gear = landed(spark, source_dir)
     return quality.rule_failures(quality.flag_rules(acts, athletes, gear))
 

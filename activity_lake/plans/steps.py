@@ -28,6 +28,7 @@ from activity_lake.plans import fetching, layers
 from activity_lake.schemas import ACTIVITY, NESTED_ACTIVITY_FIELDS
 from activity_lake.session import lake_dir, use_utc
 from activity_lake.sources import files, jdbc
+from activity_lake.sources.fetch import RECORD_END
 from activity_lake.sources.lake import read_layer_table, read_raw, write_table
 
 LOCAL_SERVING_URL = "jdbc:derby:memory:activity_lake;create=true"
@@ -46,7 +47,8 @@ def scan_json_schema(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     fetching.fetch_activity_pages(spark, source_dir)
     schema = f"page bigint, requested_at string, activities array<{ACTIVITY.simpleString()}>, athlete_id bigint"
-    raw = files.scan_json(spark, fetching.landing_dir(spark, source_dir), schema, mode="PERMISSIVE")
+    raw = files.scan_json(spark, fetching.landing_dir(spark, source_dir), schema, mode="PERMISSIVE",
+                          record_end=RECORD_END)
     return raw.select("athlete_id", "page", F.explode("activities").alias("a")).select(
         "athlete_id", "page", "a.*")
 

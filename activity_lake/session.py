@@ -27,7 +27,8 @@ def shared_dir(spark: SparkSession) -> str:
 
 def lake_dir(spark: SparkSession, source_dir: str) -> str:
     """The lake built from the raw tables in `source_dir`, under the shared folder."""
-    tag = hashlib.sha1(os.path.abspath(source_dir).encode()).hexdigest()[:12]
+    named = source_dir.rstrip("/") if "://" in source_dir else os.path.abspath(source_dir)
+    tag = hashlib.sha1(named.encode()).hexdigest()[:12]
     return f"{shared_dir(spark)}/activity_lake/{tag}"
 
 

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from activity_lake.schemas import TABLE_BY_NAME
@@ -28,6 +29,15 @@ def table_path(root: str, qualified: str) -> str:
     return f"{root.rstrip('/')}/{layer}/{name}"
 
 
+def is_written(spark: SparkSession, path: str) -> bool:
+    """Whether a Parquet table stands at `path`."""
+    try:
+        spark.read.parquet(path)
+    except AnalysisException:
+        return False
+    return True
+
+
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
                 sort_by: Sequence[str] = (), mode: str = "overwrite") -> None:
     """Replace the table at `path` with `df`, as Parquet.

@@ -62,6 +62,7 @@ def test_history_versions_and_merge(spark):
                  for r in full.collect())
     assert got == [(1, "A", 1, 3, False), (1, "A", 4, None, True), (1, "B", 3, 4, False), (2, None, 1, None, True)]
     first = history.profile_versions(_profiles(spark, rows[:2] + rows[4:5]))
-    merged = history.merge_history(first, _profiles(spark, rows[2:4] + rows[5:]))
+    touched = {r[0] for r in rows[2:4] + rows[5:]}
+    merged = history.merge_history(first, _profiles(spark, [r for r in rows if r[0] in touched]))
     cols = history.STORED_COLUMNS
     assert sorted(map(tuple, merged.select(*cols).collect())) == sorted(map(tuple, full.select(*cols).collect()))
