@@ -27,6 +27,9 @@ from activity_lake.schemas import (
     activity_tie_fields,
 )
 
+# Folders over which the stored bronze activities are spread by athlete.
+ATHLETE_BUCKETS = 64
+
 
 def flatten_activity(df: DataFrame) -> DataFrame:
     """Lift the nested owner, route and coordinates into flat columns and type the times.
@@ -89,6 +92,18 @@ def conform_activities(landed: DataFrame, flag_bad_dates: bool = False, reads: s
     return out.select(*BRONZE_ACTIVITY_COLUMNS, *extra)
 
 
+def athlete_bucket(athlete_id: Column, buckets: int = ATHLETE_BUCKETS) -> Column:
+    """The folder of the bronze activities table that holds an athlete."""
+    return F.pmod(F.xxhash64(athlete_id.cast("long")), F.lit(buckets)).cast("int")
+
+
+def activities_table(landed: DataFrame, buckets: int = ATHLETE_BUCKETS) -> DataFrame:
+    """The bronze activities as stored: with the flag of start dates that did not
+    parse and the athlete's bucket, by which the table is partitioned."""
+    return conform_activities(landed, flag_bad_dates=True).withColumn(
+        "athlete_bucket", athlete_bucket(F.col("athlete_id"), buckets))
+
+
 def conform_athletes(landed: DataFrame) -> DataFrame:
     """The typed bronze athlete table: one row per id, latest landed profile."""
     latest = latest_landed(landed, "id", *athlete_order(), ties=tie_value(ATHLETE.fields))

@@ -73,20 +73,27 @@ def enriched_activities(landed: DataFrame, long_km: float = LONG_ACTIVITY_KM,
     return enrich(flatten_activity(surviving_activities(landed, reads)), long_km, fast_kmh)
 
 
+def athlete_attributes(bronze_athletes: DataFrame) -> DataFrame:
+    """Athlete attributes keyed by `athlete_id`, from the bronze athlete table."""
+    return bronze_athletes.select(F.col("id").alias("athlete_id"), *SILVER_ATHLETE_COLUMNS)
+
+
 def athlete_dimension(landed_athletes: DataFrame) -> DataFrame:
     """Athlete attributes keyed by `athlete_id`, one row per athlete (latest profile)."""
-    return conform_athletes(landed_athletes).select(
-        F.col("id").alias("athlete_id"), *SILVER_ATHLETE_COLUMNS
-    )
+    return athlete_attributes(conform_athletes(landed_athletes))
 
 
 def gear_dimension(landed_gear: DataFrame) -> DataFrame:
-    """Gear attributes keyed by `gear_id`, one row per gear (latest record).
+    """Gear attributes keyed by `gear_id`, one row per gear (latest record)."""
+    return gear_attributes(latest_gear(landed_gear))
+
+
+def gear_attributes(gear: DataFrame) -> DataFrame:
+    """Gear attributes keyed by `gear_id`, from records unique by id.
 
     The lifetime distance is kept in metres as recorded.
     """
-    latest = latest_gear(landed_gear)
-    return latest.select(
+    return gear.select(
         F.col("id").alias("gear_id"),
         F.col("name").alias("gear_name"),
         "brand_name",
@@ -97,7 +104,7 @@ def gear_dimension(landed_gear: DataFrame) -> DataFrame:
 
 
 def left_join_dimension(fact: DataFrame, dim: DataFrame, key: str, spread_by: str = "activity_id") -> DataFrame:
-    """Left equi-join on a string key that keeps NULL keys from piling up in one task.
+    """Left equi-join that keeps NULL keys from piling up in one task.
 
     A NULL key never matches, yet a plain outer join hashes all such rows to
     one reducer (NULL `gear_id` is a large share of activities). Here a NULL
@@ -107,9 +114,9 @@ def left_join_dimension(fact: DataFrame, dim: DataFrame, key: str, spread_by: st
     Whether it broadcasts or shuffles is left to the optimizer and AQE, which
     size the dimension at run time.
     """
-    join_key = F.coalesce(F.col(key), F.concat(F.lit("\u0000"), F.col(spread_by).cast("string")))
+    join_key = F.coalesce(F.col(key).cast("string"), F.concat(F.lit("\u0000"), F.col(spread_by).cast("string")))
     keyed = fact.withColumn("_join_key", join_key)
-    d = dim.withColumnRenamed(key, "_join_key")
+    d = dim.withColumn("_join_key", F.col(key).cast("string")).drop(key)
     return keyed.join(d, "_join_key", "left").drop("_join_key")
 
 
@@ -122,6 +129,15 @@ def build_silver(landed_activities: DataFrame, landed_athletes: DataFrame,
     tier, so the rows and keys are the same for every tier.
     """
     acts = enriched_activities(landed_activities, long_km, fast_kmh, reads)
-    joined = acts.join(athlete_dimension(landed_athletes), "athlete_id", "left")
-    joined = left_join_dimension(joined, gear_dimension(landed_gear), "gear_id")
-    return joined.select(*SILVER_COLUMNS)
+    return with_dimensions(acts, athlete_dimension(landed_athletes), gear_dimension(landed_gear))
+
+
+def with_dimensions(activities: DataFrame, athletes: DataFrame, gear: DataFrame) -> DataFrame:
+    """Enriched activities with the attributes of their athlete and gear.
+
+    Give dimensions read from written tables where one athlete or gear may own
+    a large share of the activities: AQE splits such a key over several tasks
+    only if the dimension is not itself deduplicated within the same plan.
+    """
+    joined = left_join_dimension(activities, athletes, "athlete_id")
+    return left_join_dimension(joined, gear, "gear_id").select(*SILVER_COLUMNS)

@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from activity_lake.operators import bronze, gold, silver
 from activity_lake.operators.checks import assert_no_violations, key_violations, profile_tables
+from activity_lake.schemas import BRONZE_ACTIVITY_COLUMNS, LANDED_GEAR
 from activity_lake.session import lake_dir, use_utc
 from activity_lake.sources.lake import (
     RAW_TABLES,
     read_layer_table,
     read_raw,
+    read_raw_or_empty,
     write_layer_table,
 )
 
@@ -28,7 +31,7 @@ def landed(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame,
     return (
         read_raw(spark, source_dir, "activity_records"),
         read_raw(spark, source_dir, "athlete_profiles"),
-        read_raw(spark, source_dir, "gear_records"),
+        read_raw_or_empty(spark, source_dir, "gear_records", LANDED_GEAR),
     )
 
 
@@ -56,9 +59,13 @@ def enrich_activity_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def conform_bronze_activities(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The typed bronze activities table, one row per activity id."""
+    """Write the typed bronze activities table, one row per activity id, and return it.
+
+    The stored table also flags the rows whose start date text did not parse.
+    """
     use_utc(spark)
-    return bronze.conform_activities(read_raw(spark, source_dir, "activity_records"))
+    table = bronze.activities_table(read_raw(spark, source_dir, "activity_records"))
+    return replace_table(spark, lake_dir(spark, source_dir), "bronze.activities", table).select(*BRONZE_ACTIVITY_COLUMNS)
 
 
 def conform_bronze_athletes(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -143,25 +150,54 @@ def check_constraints(spark: SparkSession, source_dir: str) -> DataFrame:
     return built_table_checks(spark, source_dir)
 
 
+def bronze_tables(acts: DataFrame, athletes: DataFrame, gear: DataFrame) -> dict[str, DataFrame]:
+    """The bronze tables as stored, by name, over landed records."""
+    return {
+        "bronze.athlete": bronze.conform_athletes(athletes),
+        "bronze.activities": bronze.activities_table(acts),
+        "bronze.gears": bronze.conform_gear(gear, DEFAULT_LOAD_TIME),
+    }
+
+
+def replace_table(spark: SparkSession, root: str, name: str, df: DataFrame) -> DataFrame:
+    """Write a lake table and return it as read back."""
+    write_layer_table(df, root, name)
+    return read_layer_table(spark, root, name)
+
+
+def build_layers(spark: SparkSession, root: str, acts: DataFrame, athletes: DataFrame, gear: DataFrame) -> None:
+    """Replace the bronze, silver and gold tables under `root` by those of the landed records.
+
+    The keys are checked first, on the few columns that decide them, so a
+    violation leaves every table as it was. Silver joins the written
+    dimensions, and gold is aggregated from the written silver: each layer is
+    computed once, and a hot athlete's join is split over several tasks.
+    """
+    built = bronze_tables(acts, athletes, gear)
+    keys = silver.enriched_activities(acts, reads="metrics")
+    assert_no_violations(
+        key_violations(built["bronze.athlete"], "bronze.athlete", ["id"])
+        .unionByName(key_violations(built["bronze.gears"], "bronze.gears", ["id"]))
+        .unionByName(key_violations(keys, "silver.activities_enriched", ["activity_id"])))
+    written = {name: replace_table(spark, root, name, df) for name, df in built.items()}
+    enriched = silver.with_dimensions(
+        silver.enriched_activities(acts), silver.athlete_attributes(written["bronze.athlete"]),
+        silver.gear_attributes(written["bronze.gears"]))
+    enriched = replace_table(spark, root, "silver.activities_enriched", enriched)
+    for name, build in GOLD_BUILDERS.items():
+        write_layer_table(build(enriched), root, name)
+
+
 def refresh_layers(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Build and write silver once, check its key, then the four gold tables from it.
+    """Rebuild all eight lake tables from the landed records.
 
-    Gold is aggregated from the written silver, so the raw JSON lineage runs
-    once and each summary scans only the silver columns it needs. Returns the
-    row count of every table written.
+    Returns the row counts of silver and the four gold tables.
     """
     root = lake_dir(spark, source_dir)
-    write_layer_table(silver_table(spark, source_dir), root, "silver.activities_enriched")
-    written = read_layer_table(spark, root, "silver.activities_enriched")
-    assert_no_violations(key_violations(written, "silver.activities_enriched", ["activity_id"]))
-    for name, build in GOLD_BUILDERS.items():
-        write_layer_table(build(written), root, name)
+    build_layers(spark, root, *landed(spark, source_dir))
     counts = [
         read_layer_table(spark, root, t).agg(F.count(F.lit(1)).alias("row_count"))
         .select(F.lit(t).alias("table_name"), "row_count")
         for t in ["silver.activities_enriched", *GOLD_BUILDERS]
     ]
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out
+    return reduce(DataFrame.unionByName, counts)

@@ -183,7 +183,7 @@ class TableSpec:
 # catalog and publisher alike.
 TABLES = [
     TableSpec("bronze", "athlete", ("id",)),
-    TableSpec("bronze", "activities", ("id",), sort_by=("athlete_id",)),
+    TableSpec("bronze", "activities", ("id",), ("athlete_bucket",), ("athlete_id",)),
     TableSpec("bronze", "gears", ("id",)),
     TableSpec("silver", "activities_enriched", ("activity_id",), ("year", "month"), ("day",)),
     TableSpec("gold", "daily_summary", ("day",)),

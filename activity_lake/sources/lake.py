@@ -10,6 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from activity_lake.schemas import TABLE_BY_NAME
 
@@ -24,6 +25,16 @@ def read_raw(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
 
 
+def read_raw_or_empty(spark: SparkSession, source_dir: str, name: str, schema: T.StructType) -> DataFrame:
+    """As `read_raw`; an empty table of `schema` where nothing has landed yet."""
+    try:
+        return read_raw(spark, source_dir, name)
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def table_path(root: str, qualified: str) -> str:
     layer, name = qualified.split(".")
     return f"{root.rstrip('/')}/{layer}/{name}"

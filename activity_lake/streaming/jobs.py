@@ -210,8 +210,7 @@ def page_landing_stream(spark: SparkSession, source: str, out: str, checkpoint:
         touched = batch.select("athlete_id").distinct().withColumn("athlete_bucket", bucket)
         log = (spark.read.parquet(log_dir).join(touched, ["athlete_bucket", "athlete_id"], "left_semi")
                .drop("batch_id", "athlete_bucket"))
-        to_land = P.pages_to_land(P.classify_requests(log))
-        fetch.land_pages(to_land, landing)
+        fetch.land_pages(P.pages_to_land(log), landing)
 
     return _run(read_stream(spark, source, PAGE), checkpoint, handle, available_now)
 

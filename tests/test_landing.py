@@ -15,7 +15,7 @@ def at(minute):
 
 
 def landed(spark, requests, path):
-    fetch.land_pages(P.pages_to_land(P.classify_requests(spark.createDataFrame(requests, PAGE))), path)
+    fetch.land_pages(P.pages_to_land(spark.createDataFrame(requests, PAGE)), path)
     return {(r.athlete_id, r.page): r.payload for r in fetch.read_landed_pages(spark, path).collect()}
 
 

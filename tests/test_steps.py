@@ -170,7 +170,7 @@ def test_json_scans_return_every_landed_element(spark, sf0001):
     from activity_lake.operators import pages as P
     from activity_lake.sources.lake import read_raw
 
-    landed = P.pages_to_land(P.classify_requests(read_raw(spark, sf0001, "activity_pages"))).collect()
+    landed = P.pages_to_land(read_raw(spark, sf0001, "activity_pages")).collect()
     want = sorted((r.athlete_id, r.page, e.get("id")) for r in landed for e in json.loads(r.payload)
                   if isinstance(e, dict))
     declared = steps.scan_json_schema(spark, sf0001)
