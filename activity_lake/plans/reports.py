@@ -6,16 +6,22 @@ places or routes), so its scan of the landed activities skips the rest.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from activity_lake.operators import analytics as A
-from activity_lake.operators import gold, quality
+from activity_lake.operators import changes, energy, gold, quality, sessions, silver
 from activity_lake.operators.bronze import latest_gear
 from activity_lake.operators.silver import athlete_dimension, gear_dimension
-from activity_lake.plans.layers import enriched_activities, landed, silver_table
+from activity_lake.plans.layers import enriched_activities, landed
 from activity_lake.session import lake_dir
 from activity_lake.sources.lake import read_raw
 
+# Monthly figures published by then are compared with today's by default.
+RESTATED_SINCE = dt.datetime(2025, 7, 1, tzinfo=dt.timezone.utc)
+
 
 def top_longest_activities(spark: SparkSession, source_dir: str) -> DataFrame:
     return A.top_longest_activities(enriched_activities(spark, source_dir, "metrics"))
@@ -140,9 +146,22 @@ def late_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.late_arrivals(read_raw(spark, source_dir, "activity_records"))
 
 
-def enriched_table(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The full 91-column enriched activity table (not written)."""
-    return silver_table(spark, source_dir)
+def workout_sessions(spark: SparkSession, source_dir: str, gap_seconds: int = 1800) -> DataFrame:
+    """Overlapping or back-to-back recordings joined into sessions."""
+    return sessions.workout_sessions(enriched_activities(spark, source_dir, "metrics"), gap_seconds)
+
+
+def calories_burned(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Energy burned per athlete and day, by the weight of the latest profile."""
+    _, athletes, _ = landed(spark, source_dir)
+    return energy.calories_burned(enriched_activities(spark, source_dir, "metrics"), athlete_dimension(athletes))
+
+
+def monthly_restatements(spark: SparkSession, source_dir: str, as_of: dt.datetime = RESTATED_SINCE) -> DataFrame:
+    """How monthly figures built from what had landed by `as_of` differ from today's."""
+    acts, _, _ = landed(spark, source_dir)
+    build = lambda rows: silver.enriched_activities(rows, reads="metrics")
+    return changes.monthly_restatements(build(acts.where(F.col("landed_at") <= F.lit(as_of))), build(acts))
 
 
 def group_activity_detection(spark: SparkSession, source_dir: str) -> DataFrame:
