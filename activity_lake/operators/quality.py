@@ -19,14 +19,15 @@ QUARANTINE_RULES = ["invalid_start_date", "non_positive_distance"]
 
 
 def _known(keys: DataFrame, key: str, flag: str) -> DataFrame:
-    return keys.select(F.col(key).alias(f"_{flag}_key")).distinct().withColumn(flag, F.lit(True))
+    return keys.select(F.col(key).alias(f"_{flag}_key")).withColumn(flag, F.lit(True))
 
 
 def flag_rules(landed: DataFrame, athletes: DataFrame, gear: DataFrame) -> DataFrame:
     """Landed rows with one boolean column per rule (true = fails).
 
-    Existence of profiles and gear comes from left joins against the distinct
-    ids. NULL gear ids, a large share of rows, are spread over all reducers
+    Existence of profiles and gear comes from left joins against `athletes` and
+    `gear`, which must be unique by id: read them from written tables, so that
+    a hot athlete's rows can be split over tasks. NULL gear ids, a large share of rows, are spread over all reducers
     for the join and cannot match.
     """
     a_id = F.col("athlete.id")
@@ -82,7 +83,8 @@ def duplicate_activity_report(landed: DataFrame) -> DataFrame:
 
 
 def orphan_activities(silver: DataFrame, athletes: DataFrame, gear: DataFrame) -> DataFrame:
-    """Enriched activities whose athlete or (non-empty) gear id has no landed record."""
+    """Enriched activities whose athlete or (non-empty) gear id has no landed
+    record; `athletes` and `gear` as in `flag_rules`."""
     known_a = _known(athletes, "id", "_has_profile")
     known_g = _known(gear, "id", "_has_gear")
     s = silver.select("activity_id", "athlete_id", "gear_id")

@@ -118,19 +118,30 @@ def sport_type_variants(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.sport_type_variants(read_raw(spark, source_dir, "activity_records"))
 
 
+def known_ids(spark: SparkSession, source_dir: str) -> list[DataFrame]:
+    """The distinct ids of landed athletes and gear, each written and read back."""
+    _, athletes, gear = landed(spark, source_dir)
+    out = []
+    for name, df in (("athlete", athletes), ("gear", gear)):
+        path = f"{lake_dir(spark, source_dir)}/known_ids/{name}"
+        df.select("id").distinct().write.mode("overwrite").parquet(path)
+        out.append(spark.read.parquet(path))
+    return out
+
+
 def validate_activity_records(spark: SparkSession, source_dir: str) -> DataFrame:
     """Failures per quality rule; rows that cannot be enriched are written, with
     the rules they fail, to the lake's quarantine."""
-    quarantined_activity_records(spark, source_dir).write.mode("overwrite").parquet(
+    flagged = quality.flag_rules(read_raw(spark, source_dir, "activity_records"), *known_ids(spark, source_dir))
+    quality.quarantine(flagged).write.mode("overwrite").parquet(
         f"{lake_dir(spark, source_dir)}/quarantine/activity_records")
-    acts, athletes, gear = landed(spark, source_dir)
-    return quality.rule_failures(quality.flag_rules(acts, athletes, gear))
+    return quality.rule_failures(flagged)
 
 
 def quarantined_activity_records(spark: SparkSession, source_dir: str) -> DataFrame:
     """Landed rows that fail the start-date or distance rule, with the rules they fail."""
-    acts, athletes, gear = landed(spark, source_dir)
-    return quality.quarantine(quality.flag_rules(acts, athletes, gear))
+    acts = read_raw(spark, source_dir, "activity_records")
+    return quality.quarantine(quality.flag_rules(acts, *known_ids(spark, source_dir)))
 
 
 def duplicate_activity_report(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -138,8 +149,7 @@ def duplicate_activity_report(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def orphan_activities(spark: SparkSession, source_dir: str) -> DataFrame:
-    acts, athletes, gear = landed(spark, source_dir)
-    return quality.orphan_activities(enriched_activities(spark, source_dir, "metrics"), athletes, gear)
+    return quality.orphan_activities(enriched_activities(spark, source_dir, "metrics"), *known_ids(spark, source_dir))
 
 
 def late_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
