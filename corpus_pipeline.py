@@ -32,8 +32,12 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, source_dir: str) ->
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """The document with the smallest id of each group at a similarity of 0.8 or more."""
-    return _without(docs.dropDuplicates(["doc_id"]), near_duplicates(docs, percent=80).where("NOT kept"), "near-duplicates")
+    """The document with the smallest id of each group at a similarity of 0.8 or more.
+
+    Rows that repeat an id count as one document; rows without an id all stay.
+    """
+    one_each = docs.where("doc_id IS NOT NULL").dropDuplicates(["doc_id"]).unionByName(docs.where("doc_id IS NULL"))
+    return _without(one_each, near_duplicates(docs, percent=80).where("NOT kept"), "near-duplicates")
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
