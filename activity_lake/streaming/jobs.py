@@ -2,23 +2,17 @@
 
 from __future__ import annotations
 
-import json
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from activity_lake.functions import is_utc_instant_text, parse_utc_instant
+from activity_lake.functions import is_utc_instant_text
+from activity_lake.operators import gold, silver, tokens
 from activity_lake.operators import pages as P
-from activity_lake.operators import tokens
-from activity_lake.operators.dedup import leaf_columns
 from activity_lake.schemas import LANDED_ACTIVITY, PAGE, TOKEN_UPDATE, activity_tie_fields
 from activity_lake.sources import fetch
 
-ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 
 def read_stream(spark: SparkSession, path: str, schema, files_per_batch: int = 1) -> DataFrame:
     """Parquet files arriving under `path`, oldest first, a few files per micro-batch."""
@@ -42,103 +36,29 @@ def _write_batch(df: DataFrame, out: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
 
 
-# --- per-athlete daily totals with replaced copies withdrawn -------------------
-
-DELTA_SCHEMA = "athlete_id long, day int, d_count long, d_meters double, d_seconds long, d_timed long"
-SURVIVOR_STATE = ("landed_us long, source_file string, distance double, leaves string, "
-                  "athlete_id long, day int, moving_time long")
-
-
-def _plain(v):
-    # numpy scalars to Python values; missing values to None.
-    if v is None or pd.isna(v):
-        return None
-    return v.item() if hasattr(v, "item") else v
-
-
-def _order_key(rec: tuple) -> tuple:
-    # The batch copy order as a comparable key, larger wins: landing time,
-    # source file, distance, then the leaves value by value (NULL lowest).
-    leaves = json.loads(rec[3])
-    return (rec[0], rec[1], rec[2], tuple((0,) if v is None else (1, v) for v in leaves))
-
-
-def _survivor_deltas(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Keep each activity id's surviving copy; emit its change to its athlete-day.
-
-    The survivor is the valid (positive distance) copy landed last, ties
-    broken by source file, distance and then value by value, exactly as the
-    batch build orders copies. When a new copy replaces it, the old copy's contribution is
-    withdrawn, from whatever day it counted on.
-    """
-    best = tuple(state.get) if state.exists else None
-    old = best
-    for pdf in batches:
-        valid = pdf[pdf["distance"] > 0]
-        leaf_cols = [c for c in pdf.columns if c.startswith("_leaf")]
-        for row in valid.to_dict("records"):
-            cand = (int(row["landed_us"]), row["source_file"] or "", float(row["distance"]),
-                    json.dumps([_plain(row[c]) for c in leaf_cols]),
-                    *[None if _plain(row[c]) is None else int(row[c]) for c in ("athlete_id", "day", "moving_time")])
-            if best is None or _order_key(cand) > _order_key(best):
-                best = cand
-    if best is None or (old is not None and tuple(best) == tuple(old)):
-        return
-    # A missing moving time adds nothing to the sum and is not counted as
-    # timed, so a day whose activities all lack it keeps a NULL total.
-    out = []
-    if old is not None:
-        out.append((old[4], old[5], -1, -old[2], None if old[6] is None else -old[6], -int(old[6] is not None)))
-    out.append((best[4], best[5], 1, best[2], best[6], int(best[6] is not None)))
-    state.update(best)
-    yield pd.DataFrame(out, columns=["athlete_id", "day", "d_count", "d_meters", "d_seconds", "d_timed"]).astype(
-        {"d_seconds": "Int64"})
-
+# --- per-athlete daily totals, re-landed copies counted once --------------------
 
 def athlete_daily_totals_stream(spark: SparkSession, source: str, out: str, checkpoint: str,
                                 available_now: bool = True):
-    """Maintain per-athlete daily totals as landed activities stream in.
-
-    The surviving copy of each activity id lives in the state store (RocksDB
-    unless the session chose a provider); each micro-batch appends the
-    per-(athlete, day) changes, and the totals are their sums.
-    """
-    if not spark.conf.get("spark.sql.streaming.stateStore.providerClass", None):
-        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
-    # Only the metric fields are read, so ties are broken on that tier alone.
-    leaves = leaf_columns(activity_tie_fields("metrics"))
-    rows = read_stream(spark, source, LANDED_ACTIVITY).select(
-        "id", F.unix_micros("landed_at").alias("landed_us"), "source_file", "distance",
-        *[c.alias(f"_leaf{i:03d}") for i, c in enumerate(leaves)],
-        F.col("athlete.id").alias("athlete_id"),
-        F.unix_date(F.to_date(parse_utc_instant("start_date"))).alias("day"), "moving_time",
-    )
-    deltas = rows.groupBy("id").applyInPandasWithState(
-        _survivor_deltas, DELTA_SCHEMA, SURVIVOR_STATE, "append", GroupStateTimeout.NoTimeout
-    )
+    """Keep each micro-batch's surviving copy per activity id, with the metric fields only."""
+    fields = dict.fromkeys(["id", "source_file", "landed_at", *[f.name for f in activity_tie_fields("metrics")]])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        agg = batch.groupBy("athlete_id", "day").agg(
-            F.sum("d_count").alias("d_count"),
-            F.sum(F.col("d_meters").cast("decimal(38,6)")).alias("d_meters"),
-            F.sum("d_seconds").alias("d_seconds"), F.sum("d_timed").alias("d_timed"),
-        )
-        _write_batch(agg, out, batch_id)
+        _write_batch(silver.surviving_activities(batch, "metrics"), out, batch_id)
 
-    return _run(deltas, checkpoint, handle, available_now)
+    return _run(read_stream(spark, source, LANDED_ACTIVITY).select(*fields), checkpoint, handle, available_now)
 
 
 def athlete_daily_totals(spark: SparkSession, out: str) -> DataFrame:
-    """Current totals: the sum of all changes, without athlete-days left at zero."""
-    d = spark.read.parquet(out)
-    return d.groupBy("athlete_id", "day").agg(
-        F.sum("d_count").alias("num_activities"), F.sum("d_meters").alias("m"),
-        F.sum("d_seconds").alias("s"), F.sum("d_timed").alias("timed"),
-    ).where(F.col("num_activities") > 0).select(
-        "athlete_id", F.date_from_unix_date("day").alias("day"), "num_activities",
-        (F.col("m").cast("double") / F.lit(1000.0)).alias("total_distance_km"),
-        F.when(F.col("timed") > 0, F.col("s").cast("double") / F.lit(60.0)).alias("total_time_min"),
-    )
+    """Current totals per athlete and day.
+
+    Picking the surviving copy is associative, so the survivors of the batches'
+    survivors are those of all landed copies: a replaced copy no longer counts,
+    on whatever day it lay, and late rows count on theirs.
+    """
+    survivors = spark.read.schema(LANDED_ACTIVITY).parquet(out)
+    return gold.daily_summary(silver.enriched_activities(survivors, reads="metrics"), ["athlete_id"]).select(
+        "athlete_id", "day", "num_activities", "total_distance_km", "total_time_min")
 
 
 # --- token refresh results merged into the store -------------------------------
@@ -193,24 +113,33 @@ LOG_BUCKETS = 64
 
 def page_landing_stream(spark: SparkSession, source: str, out: str, checkpoint: str,
                         available_now: bool = True, buckets: int = LOG_BUCKETS):
-    """Record request answers as they arrive and re-land the athletes they touch.
+    """Record request answers as they arrive and land the runs they complete.
 
-    Only athletes with new answers are re-examined; their latest complete run
-    replaces their landed pages, and a failed or unfinished run lands nothing.
-    The request log is partitioned by a hash bucket of the athlete, and the
-    touched athletes are joined on (bucket, athlete), so dynamic partition
-    pruning reads only the buckets that hold them.
+    A run lands once it ends without failure, replacing its athlete's pages; a
+    failed or unfinished run lands nothing. Answers are stored by batch. Runs
+    are judged from a log without page bodies, bucketed by athlete, of which a
+    batch reads the athletes it holds; bodies are read only for runs that the
+    batch completed or changed, from the batch on in which the first of them began.
     """
-    log_dir, landing = f"{out}/requests", f"{out}/landing"
+    log_dir, bodies_dir, landing = f"{out}/requests", f"{out}/answers", f"{out}/landing"
     bucket = F.pmod(F.xxhash64("athlete_id"), F.lit(buckets)).cast("int")
+    run = ["athlete_id", "run_started_at"]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("athlete_bucket", bucket).write.mode("overwrite")
-         .partitionBy("athlete_bucket").parquet(f"{log_dir}/batch_id={batch_id}"))
+        _write_batch(batch, bodies_dir, batch_id)
+        (P.judged_requests(batch).withColumn("athlete_bucket", bucket).repartition("athlete_bucket")
+         .write.mode("overwrite").partitionBy("athlete_bucket").parquet(f"{log_dir}/batch_id={batch_id}"))
         touched = batch.select("athlete_id").distinct().withColumn("athlete_bucket", bucket)
         log = (spark.read.parquet(log_dir).join(touched, ["athlete_bucket", "athlete_id"], "left_semi")
-               .drop("batch_id", "athlete_bucket"))
-        fetch.land_pages(P.pages_to_land(log), landing)
+               .drop("athlete_bucket"))
+        requests = P.number_runs(log)
+        earlier = P.latest_complete_runs(P.number_runs(log.where(F.col("batch_id") < batch_id)))
+        unchanged = earlier.join(requests.where(F.col("batch_id") == batch_id), run, "left_anti")
+        runs = P.latest_complete_runs(requests).join(unchanged, [*run, "end"], "left_anti")
+        first = requests.join(runs, run).agg(F.min("batch_id")).first()[0]
+        if first is not None:
+            bodies = spark.read.parquet(bodies_dir).where(F.col("batch_id") >= first)
+            fetch.land_pages(P.run_pages(requests, bodies, runs).drop("run"), landing)
 
     return _run(read_stream(spark, source, PAGE), checkpoint, handle, available_now)
 
