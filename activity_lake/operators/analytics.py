@@ -145,19 +145,29 @@ def athlete_tenure(silver: DataFrame, athletes: DataFrame) -> DataFrame:
     )
 
 
-def anomalous_speed_activities(silver: DataFrame, min_group: int = 10, z_limit: float = 4.0) -> DataFrame:
-    """Activities more than `z_limit` population standard deviations from the
-    mean speed of their (athlete, sport) group, for groups of `min_group`+ rows."""
-    rows = silver.where(F.col("athlete_id").isNotNull() & F.col("sport_type").isNotNull()
-                        & F.col("avg_speed_kmh").isNotNull())
-    stats = rows.groupBy("athlete_id", "sport_type").agg(
+def speeds(silver: DataFrame) -> DataFrame:
+    """Average speed of every activity with an athlete and a sport type."""
+    return silver.where(F.col("athlete_id").isNotNull() & F.col("sport_type").isNotNull()
+                        & F.col("avg_speed_kmh").isNotNull()).select(
+        "activity_id", "athlete_id", "sport_type", "avg_speed_kmh")
+
+
+def usual_speeds(speeds: DataFrame, min_group: int = 10) -> DataFrame:
+    """Mean and population standard deviation of speed per athlete and sport
+    type, for groups of `min_group` or more activities."""
+    return speeds.groupBy("athlete_id", "sport_type").agg(
         F.count(F.lit(1)).alias("n"), F.avg("avg_speed_kmh").alias("mean"),
         F.stddev_pop("avg_speed_kmh").alias("sd"),
     ).where((F.col("n") >= min_group) & (F.col("sd") > 0))
-    joined = rows.select("activity_id", "athlete_id", "sport_type", "avg_speed_kmh").join(
-        stats, ["athlete_id", "sport_type"]
-    )
-    return joined.where(
+
+
+def anomalous_speed_activities(speeds: DataFrame, usual: DataFrame, z_limit: float = 4.0) -> DataFrame:
+    """Activities more than `z_limit` standard deviations from their usual speed.
+
+    Read both inputs from written tables where one athlete may own a large
+    share of the activities, so that the join can split that athlete's rows.
+    """
+    return speeds.join(usual, ["athlete_id", "sport_type"]).where(
         F.abs(F.col("avg_speed_kmh") - F.col("mean")) > F.lit(z_limit) * F.col("sd")
     ).select("activity_id", "athlete_id", "sport_type", "avg_speed_kmh",
              ((F.col("avg_speed_kmh") - F.col("mean")) / F.col("sd")).alias("z"))

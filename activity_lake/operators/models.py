@@ -9,6 +9,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from activity_lake.operators.quality import normalized_sport_type
+
 FEATURES = ["avg_speed_kmh", "distance_km", "moving_time_min", "total_elevation_gain", "elevation_per_km"]
 
 
@@ -44,8 +46,19 @@ def predict_sport_type(model: PipelineModel, rows: DataFrame) -> DataFrame:
     )
 
 
-def label_missing_sport_types(silver: DataFrame, seed: int = 7) -> DataFrame:
-    """Train on activities with a sport type, then label those without one."""
-    feats = classifier_features(silver)
-    model = train_sport_type_classifier(feats.where(F.col("sport_type").isNotNull()), seed=seed)
-    return predict_sport_type(model, feats.where(F.col("sport_type").isNull()))
+def with_common_spelling(labelled: DataFrame) -> DataFrame:
+    """`labelled` with each sport type in its most frequent spelling, so that types
+    differing in case or surrounding white space are learnt as one."""
+    keyed = labelled.withColumn("_type", normalized_sport_type())
+    spelling = keyed.groupBy("_type").agg(F.mode("sport_type", True).alias("sport_type"))
+    return keyed.drop("sport_type").join(spelling, "_type").drop("_type")
+
+
+def label_missing_sport_types(features: DataFrame, seed: int = 7) -> DataFrame:
+    """Train on activities with a sport type, then label those without one.
+
+    `features` is read several times: give a written table.
+    """
+    labelled = with_common_spelling(features.where(F.col("sport_type").isNotNull()))
+    model = train_sport_type_classifier(labelled, seed=seed)
+    return predict_sport_type(model, features.where(F.col("sport_type").isNull()))

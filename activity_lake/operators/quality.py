@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from activity_lake.functions import is_utc_instant_text, parse_utc_instant
 from activity_lake.operators.silver import left_join_dimension
-from activity_lake.schemas import ACTIVITY_FIELDS
+from activity_lake.schemas import ACTIVITY, ACTIVITY_FIELDS
 
 # The quality rules of landed activities, in report order.
 RULES = [
@@ -67,14 +68,25 @@ def quarantine(flagged: DataFrame) -> DataFrame:
     )
 
 
+def content_digest() -> Column:
+    """SHA-256 of all content fields of a landed activity, equal for equal content
+    (NULLs are equal, and so are 0.0 and -0.0)."""
+    zero = F.lit(0.0)
+    plain = {T.DoubleType(): lambda c: c + zero, T.ArrayType(T.DoubleType()): lambda c: F.transform(c, lambda x: x + zero)}
+    fields = [plain.get(f.dataType, lambda c: c)(F.col(f.name)).alias(f.name) for f in ACTIVITY.fields]
+    return F.sha2(F.to_json(F.struct(*fields)), 256)
+
+
 def duplicate_activity_report(landed: DataFrame) -> DataFrame:
-    """Ids landed more than once, with how many distinct versions their copies hold."""
-    # A version is the struct of all content fields; NULL fields compare equal.
-    version = F.struct(*[F.col(n) for n, _ in ACTIVITY_FIELDS])
+    """Ids landed more than once, with how many distinct versions their copies hold.
+
+    Content is digested where it is read, so no wide row is shuffled.
+    """
     return (
-        landed.groupBy("id")
+        landed.select("id", "landed_at", "distance", content_digest().alias("version"))
+        .groupBy("id")
         .agg(F.count(F.lit(1)).alias("copies"),
-             F.countDistinct(version).alias("distinct_versions"),
+             F.countDistinct("version").alias("distinct_versions"),
              F.count_if(F.col("distance") > 0).alias("valid_copies"),
              F.min("landed_at").alias("first_landed_at"),
              F.max("landed_at").alias("last_landed_at"))
@@ -119,12 +131,15 @@ def late_arrivals(landed: DataFrame, late_days: int = 30) -> DataFrame:
     )
 
 
+def normalized_sport_type() -> Column:
+    return F.lower(F.regexp_replace("sport_type", r"^[\s\p{Z}]+|[\s\p{Z}]+$", ""))
+
+
 def sport_type_variants(landed: DataFrame) -> DataFrame:
     """Raw sport type spellings that collapse to one value once trimmed and lower-cased."""
-    norm = F.lower(F.regexp_replace("sport_type", r"^[\s\p{Z}]+|[\s\p{Z}]+$", ""))
     counts = (
         landed.where(F.col("sport_type").isNotNull())
-        .groupBy(norm.alias("normalized"), F.col("sport_type").alias("raw_value"))
+        .groupBy(normalized_sport_type().alias("normalized"), F.col("sport_type").alias("raw_value"))
         .agg(F.count(F.lit(1)).alias("rows"))
     )
     spellings = counts.groupBy("normalized").agg(F.count(F.lit(1)).alias("_n"))

@@ -17,7 +17,7 @@ from activity_lake.operators.bronze import latest_gear
 from activity_lake.operators.silver import athlete_dimension, gear_dimension
 from activity_lake.plans.layers import enriched_activities, landed
 from activity_lake.session import lake_dir
-from activity_lake.sources.lake import read_raw
+from activity_lake.sources.lake import read_raw, written
 
 # Monthly figures published by then are compared with today's by default.
 RESTATED_SINCE = dt.datetime(2025, 7, 1, tzinfo=dt.timezone.utc)
@@ -57,7 +57,9 @@ def athlete_tenure(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def anomalous_speed_activities(spark: SparkSession, source_dir: str) -> DataFrame:
-    return A.anomalous_speed_activities(enriched_activities(spark, source_dir, "metrics"))
+    root = f"{lake_dir(spark, source_dir)}/speeds"
+    speeds = written(A.speeds(enriched_activities(spark, source_dir, "metrics")), f"{root}/activities")
+    return A.anomalous_speed_activities(speeds, written(A.usual_speeds(speeds), f"{root}/usual"))
 
 
 def athlete_daily_summary(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -121,12 +123,8 @@ def sport_type_variants(spark: SparkSession, source_dir: str) -> DataFrame:
 def known_ids(spark: SparkSession, source_dir: str) -> list[DataFrame]:
     """The distinct ids of landed athletes and gear, each written and read back."""
     _, athletes, gear = landed(spark, source_dir)
-    out = []
-    for name, df in (("athlete", athletes), ("gear", gear)):
-        path = f"{lake_dir(spark, source_dir)}/known_ids/{name}"
-        df.select("id").distinct().write.mode("overwrite").parquet(path)
-        out.append(spark.read.parquet(path))
-    return out
+    return [written(df.select("id").distinct(), f"{lake_dir(spark, source_dir)}/known_ids/{name}")
+            for name, df in (("athlete", athletes), ("gear", gear))]
 
 
 def validate_activity_records(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -190,4 +188,5 @@ def sport_type_classifier(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sport types predicted for enriched activities that have none."""
     from activity_lake.operators import models
 
-    return models.label_missing_sport_types(enriched_activities(spark, source_dir, "metrics"))
+    features = models.classifier_features(enriched_activities(spark, source_dir, "metrics"))
+    return models.label_missing_sport_types(written(features, f"{lake_dir(spark, source_dir)}/sport_features"))

@@ -93,7 +93,7 @@ def scan_jdbc_keyed(spark: SparkSession, source_dir: str) -> DataFrame:
     store = read_raw(spark, source_dir, "token_store")
     jdbc.write_jdbc(store, LOCAL_SERVING_URL, "config.token_store")
     keys = read_raw(spark, source_dir, "activity_pages").select("athlete_id").distinct()
-    db = jdbc.read_jdbc(spark, LOCAL_SERVING_URL, "config.token_store")
+    db = jdbc.read_jdbc(spark, LOCAL_SERVING_URL, "config.token_store", split_by="athlete_id")
     return db.join(keys, "athlete_id", "left_semi").select("athlete_id", "access_token", "refresh_token",
                                                            "expires_at")
 

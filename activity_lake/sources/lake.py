@@ -35,6 +35,13 @@ def read_raw_or_empty(spark: SparkSession, source_dir: str, name: str, schema: T
         return spark.createDataFrame([], schema)
 
 
+def written(df: DataFrame, path: str) -> DataFrame:
+    """`df` written to `path` once and read back, for plans that use it several
+    times or join it on a key that may be hot."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def table_path(root: str, qualified: str) -> str:
     layer, name = qualified.split(".")
     return f"{root.rstrip('/')}/{layer}/{name}"
