@@ -36,7 +36,8 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir
 
     Rows that repeat an id count as one document; rows without an id all stay.
     """
-    one_each = docs.where("doc_id IS NOT NULL").dropDuplicates(["doc_id"]).unionByName(docs.where("doc_id IS NULL"))
+    numbered = docs.withColumn("_no_id", F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id()))
+    one_each = numbered.dropDuplicates(["doc_id", "_no_id"]).select(docs.columns)
     return _without(one_each, near_duplicates(docs, percent=80).where("NOT kept"), "near-duplicates")
 
 
