@@ -7,12 +7,14 @@ that two documents agree in a bin equal to their similarity. Bands of eight
 bins make 64 bucket keys: two documents at similarity 0.85 miss each other in
 all of them with a chance of about 1e-9.
 
-Inside a bucket only the edges from one centre to the other members are
-compared, so the pairs grow with the members, not with their square. The
-centre is the member that meets most others over all its buckets: copies edited
-independently differ less from it than from each other. Each later pass takes
-new centres in the buckets whose members are still in different groups, and
-the search ends with the first pass that links no groups.
+Inside a bucket the edges from a centre to the members of other groups are
+compared. The first centre is the member that meets most others over all its
+buckets: copies edited independently differ less from it than from each other,
+so most buckets are one group after one star. A centre has then been compared
+with its whole bucket and leaves it. Later passes take new centres, those of
+small groups first and twice as many each time, until the members left in every
+bucket are one group: no two documents that share a bucket stay uncompared
+unless other links already join them.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from activity_lake.llm.storage import stored
@@ -30,6 +32,8 @@ from activity_lake.llm.words import mix, odd_multipliers, shingle_hashes, word_b
 from activity_lake.operators.graph import connected_components
 
 BINS, ROWS_PER_BAND = 512, 8
+# Centres of a bucket in one pass; further ones follow in the next.
+MOST_STARS = 512
 _BIN_SHIFT = np.uint64(64 - BINS.bit_length() + 1)
 _BAND_BY = odd_multipliers(23, BINS // ROWS_PER_BAND, ROWS_PER_BAND)
 _ORDER = np.random.default_rng(29)
@@ -102,13 +106,17 @@ def _confirmed(width: int, percent: int):
     return run
 
 
-def _star_pairs(crowded: DataFrame) -> DataFrame:
-    """Edges from each bucket's centre to its members in other groups."""
-    centre = crowded.groupBy("bucket").agg(F.max(F.struct("mates", (-F.col("id")).alias("minus_id"), "label")).alias("c"))
-    centre = stored(centre.select("bucket", (-F.col("c.minus_id")).alias("src"), F.col("c.label").alias("src_label")),
-                    "bucket-centres")
-    return crowded.join(centre, "bucket").where("label != src_label").select(
-        F.least("src", "id").alias("src"), F.greatest("src", "id").alias("dst")).distinct()
+def _next_centres(crowded: DataFrame, stars: int) -> DataFrame:
+    """Up to `stars` members of each bucket: of the smallest groups, then those that meet most others."""
+    order = Window.partitionBy("bucket").orderBy("group_size", F.col("mates").desc(), "id")
+    return crowded.withColumn("place", F.row_number().over(order)).where(F.col("place") <= stars).select(
+        "bucket", F.col("id").alias("centre"), F.col("label").alias("centre_label"))
+
+
+def _star_pairs(crowded: DataFrame, centres: DataFrame) -> DataFrame:
+    """Edges from each bucket's centres to its members in other groups."""
+    return crowded.join(centres, "bucket").where("label != centre_label").select(
+        F.least("centre", "id").alias("src"), F.greatest("centre", "id").alias("dst")).distinct()
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -135,21 +143,30 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                     .where("a != b").select("bucket", "n"), "crowded-buckets")
     members = stored(rows.join(crowds, "bucket"), "bucket-members")
     mates = stored(members.groupBy("id").agg(F.sum("n").alias("mates")), "bucket-mates")
-    members = stored(members.select("bucket", "id").join(mates, "id").withColumn("label", F.col("id")), "ranked-members")
-
-    links = labels = None
-    crowded = members
-    while True:
-        pairs = stored(_star_pairs(crowded), "star-pairs")
-        new = pairs.join(texts.toDF("src", "src_text"), "src").join(texts.toDF("dst", "dst_text"), "dst")
+    crowded = stored(members.select("bucket", "id").join(mates, "id").select(
+        "*", F.col("id").alias("label"), F.lit(1).cast("long").alias("group_size")), "ranked-members")
+
+    links = labels = compared = None
+    stars, sources = 1, texts
+    while not crowded.isEmpty():
+        centres = stored(_next_centres(crowded, stars), "bucket-centres")
+        pairs = _star_pairs(crowded, centres)
+        if compared is not None:
+            pairs = pairs.join(compared, ["src", "dst"], "left_anti")
+        pairs = stored(pairs, "star-pairs")
+        compared = pairs if compared is None else compared.unionByName(pairs)
+        new = pairs.join(sources.toDF("src", "src_text"), "src").join(sources.toDF("dst", "dst_text"), "dst")
         new = stored(new.mapInArrow(_confirmed(width, percent), "src long, dst long"), "links")
-        if new.isEmpty():
-            break
-        links = new if links is None else links.unionByName(new)
-        labels = stored(connected_components(links), "components")
-        crowded = stored(_undecided(members, labels), "undecided-members")
-        if crowded.isEmpty():
-            break
+        groups = None
+        if not new.isEmpty():
+            links = new if links is None else links.unionByName(new)
+            labels = stored(connected_components(links), "components")
+            sizes = stored(labels.groupBy("component").agg(F.count("*").alias("size")), "group-sizes")
+            groups = labels.join(sizes, "component").select(F.col("vertex").alias("id"), "component", "size")
+        crowded = stored(_undecided(crowded, centres, groups), "undecided-members")
+        if stars == 1:
+            sources = stored(texts.join(crowded.select("id").distinct(), "id", "left_semi"), "undecided-texts")
+        stars = min(2 * stars, MOST_STARS)
     if labels is None:
         labels = signed.where("false").select(F.col("id").alias("vertex"), F.col("id").alias("component"))
     found = signed.select("id", "n_shingles", "set_key").join(copies, "set_key", "left").withColumn("vertex", first)
@@ -158,13 +175,13 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                         F.col("id").eqNullSafe(F.col("component_id")).alias("kept"))
 
 
-def _undecided(members: DataFrame, labels: DataFrame) -> DataFrame:
-    """Members of buckets that hold several groups, with their group's label,
-    without the groups that hold the bucket's earlier centre."""
-    now = members.drop("label").join(labels.select(F.col("vertex").alias("id"), F.col("component").alias("label")),
-                                     "id", "left").withColumn("label", F.coalesce("label", "id"))
-    tried = now.groupBy("bucket").agg(
-        F.max(F.struct("mates", (-F.col("id")).alias("minus_id"), "label")).alias("c"),
-        F.min("label").alias("a"), F.max("label").alias("b")).where("a != b")
-    tried = stored(tried.select("bucket", F.col("c.label").alias("tried")), "tried-groups")
-    return now.join(tried, "bucket").where("label != tried").drop("tried")
+def _undecided(crowded: DataFrame, centres: DataFrame, groups: DataFrame | None) -> DataFrame:
+    """Members that were no centre yet, in their new `groups` if there are any, of the buckets where these are several."""
+    left = crowded.join(centres.select("bucket", F.col("centre").alias("id")), ["bucket", "id"], "left_anti")
+    if groups is not None:
+        left = left.join(groups, "id", "left").select(
+            "bucket", "id", "mates", F.coalesce("component", "id").alias("label"), F.coalesce("size", F.lit(1)).alias("group_size"))
+    left = stored(left, "untried-members")
+    several = stored(left.groupBy("bucket").agg(F.min("label").alias("a"), F.max("label").alias("b"))
+                     .where("a != b").select("bucket"), "undecided-buckets")
+    return left.join(several, "bucket").select(crowded.columns)

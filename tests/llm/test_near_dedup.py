@@ -1,3 +1,4 @@
+import random
 import re
 
 from activity_lake.llm.near_dedup import near_duplicates
@@ -36,5 +37,17 @@ def test_groups_equal_all_pairs(spark):
     assert [(r.component_id, r.kept) for r in got if r.doc_id is None] == [(None, True)]
 
 
+def test_copies_of_an_absent_original_equal_all_pairs(spark):
+    original, data = prose(9, 300).split(), []
+    for i in range(250):
+        random.seed(1000 + i)
+        words = list(original)
+        for at in random.sample(range(300), random.choice([3, 3, 4])):
+            words[at] = f"edit{i}"
+        data.append((i, " ".join(words), 0, "", 0, "en", "s"))
+    got = near_duplicates(frame(spark, data), percent=85).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in got} == expected(data, 85)
+
+
 def test_empty_table(spark):
     assert near_duplicates(frame(spark, [])).collect() == []
