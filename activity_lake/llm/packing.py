@@ -13,6 +13,7 @@ lengths, in groups of bounded size, each packed by one task.
 from __future__ import annotations
 
 import base64
+import json
 import os
 import zlib
 from collections.abc import Iterator
@@ -37,16 +38,22 @@ def byte_bpe_ranks(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
+def added_tokens(ranks_path: str) -> dict[str, int]:
+    """Tokens beside the ranks, such as `<|endoftext|>`, from the tokenizer's JSON file in the same folder."""
+    with open(os.path.splitext(ranks_path)[0] + ".json", encoding="utf-8") as f:
+        return {token["content"]: token["id"] for token in json.load(f)["added_tokens"]}
+
+
 @lru_cache(maxsize=2)
 def encoder(ranks_path: str) -> tiktoken.Encoding:
     with open(ranks_path, "rb") as f:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, f)}
-    return tiktoken.Encoding("byte-bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("byte-bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=added_tokens(ranks_path))
 
 
 def document_ids(text: str | None, ranks_path: str, separator: int) -> np.ndarray:
-    """A document's token ids and the separator; text that looks like a special token is plain text."""
-    ids = encoder(ranks_path).encode_ordinary(text or "")
+    """A document's token ids and the separator; an added token in the text is its one id."""
+    ids = encoder(ranks_path).encode(text or "", allowed_special="all")
     ids.append(separator)
     return np.array(ids, "<u4")
 

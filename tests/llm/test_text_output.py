@@ -20,8 +20,8 @@ from llm.odd_documents import frame, prose, rows
 
 def test_packed_pieces_hold_the_tokenizers_ids(spark):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
-    data = [*rows(), (50, "a<|endoftext|>b  c\n\n d'll É１", 0, "", 0, "", "")]
+    data = [*rows(), (50, "a<|endoftext|>b  c\n\n d'll É１", 0, "", 0, "", ""),
+            (51, "a  <|endoftext|>  b<|endoftext|><|endoftext|>\n", 0, "", 0, "", "")]
     packed = pack_documents(frame(spark, data), byte_bpe_ranks()).collect()
     ids = {d: np.array([*tokenizer.encode(t or "", add_special_tokens=False).ids, 0], "<u4") for d, t, *_ in data}
     bins = defaultdict(list)
