@@ -115,12 +115,23 @@ def _distance(p: int) -> Column:
 
 
 def _grouped(rows: DataFrame, lang_col: str, source_col: str, least: int) -> DataFrame:
-    """Rows with their group: language and source, or for sources of few documents the language's others together."""
-    key = F.to_json(F.struct(F.col(lang_col).alias("lang"), F.col(source_col).alias("source")), {"ignoreNullFields": "false"})
-    others = F.to_json(F.struct(F.col(lang_col).alias("lang")), {"ignoreNullFields": "false"})
-    rows = rows.withColumn("group", key).withColumn("others", others)
-    large = stored(rows.groupBy("group").count().where(F.col("count") >= least).select("group", F.lit(True).alias("large")), "groups")
-    return rows.join(large, "group", "left").withColumn("group", F.when(F.col("large"), F.col("group")).otherwise(F.col("others"))).drop("others", "large")
+    """Rows with the `group` whose estimate they are measured against and the groups whose estimates they `feed`.
+
+    A source of fewer than `least` documents is measured against all of its
+    language, a language of fewer against all documents.
+    """
+    as_key = lambda **parts: F.to_json(F.struct(*[F.col(c).alias(k) for k, c in parts.items()]), {"ignoreNullFields": "false"})
+    rows = rows.withColumn("key", as_key(lang=lang_col, source=source_col)).withColumn("language", as_key(lang=lang_col))
+    sources = stored(rows.groupBy("key", "language").agg(F.count("*").alias("n")), "sources")
+    languages = stored(sources.groupBy("language").agg(F.sum("n").alias("n_language"), F.min("n").alias("n_smallest")), "languages")
+    everything, small = F.lit("{}"), F.col("n_language") < least
+    any_small = not languages.where(small).isEmpty()
+    own = F.when(F.col("n") >= least, F.col("key"))
+    groups = sources.join(languages, "language").select(
+        "key", F.coalesce(own, F.when(small, everything).otherwise(F.col("language"))).alias("group"),
+        F.array_compact(F.array(own, F.when(~small & (F.col("n_smallest") < least), F.col("language")),
+                                everything if any_small else F.lit(None))).alias("feeds"))
+    return rows.join(stored(groups, "groups"), "key").drop("key", "language")
 
 
 def robust_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
@@ -130,9 +141,9 @@ def robust_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     base_failed: under 50 words, or over half of the words in repeated
     three-word runs. Other documents are rejected when their distance passes
     the `confidence` quantile. The estimates come from documents that pass the
-    fixed limits. Sources with under `least` of them are measured together
-    per language; where those are still under `least`, the distance is NULL
-    and the document is kept. NULL and empty texts have no words and fail. NULL
+    fixed limits. Sources with under `least` of them are measured against all
+    documents of their language, and languages with under `least` against all
+    documents. NULL and empty texts have no words and fail. NULL
     languages and sources are groups of their own. Repeated rows count each.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(lang_col).cast("string").alias("lang"),
@@ -144,8 +155,9 @@ def robust_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     passed = stored(_grouped(rows.where("NOT base_failed").select("id", "lang", "source", *[f"x_{i}" for i in range(p)]),
                              "lang", "source", least), "grouped-statistics")
     # The first centre and scale: medians, and quartile ranges that fit a normal distribution.
-    quartiles = passed.groupBy("group").agg(F.count("*").alias("rows"), *[
-        F.percentile_approx(f"x_{i}", [0.25, 0.5, 0.75], 1000).alias(f"q_{i}") for i in range(p)]).where(F.col("rows") >= least)
+    fed = passed.select(F.explode("feeds").alias("group"), *[f"x_{i}" for i in range(p)])
+    quartiles = fed.groupBy("group").agg(*[
+        F.percentile_approx(f"x_{i}", [0.25, 0.5, 0.75], 1000).alias(f"q_{i}") for i in range(p)])
     start = quartiles.select(
         "group", *[F.col(f"q_{i}")[1].alias(f"m_{i}") for i in range(p)],
         *[(F.sqrt(((F.col(f"q_{i}")[2] - F.col(f"q_{i}")[0]) / 1.349) ** 2 + PARTS[names[i]] ** 2) if i == j else F.lit(0.0)).alias(f"l_{i}_{j}")
@@ -154,7 +166,7 @@ def robust_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     inner = chi2_quantile(CORE_SHARE, p)
     scale = CORE_SHARE / _chi2_cdf(inner, p + 2)
     for _ in range(steps):
-        shape = stored(_factored(_core_moments(passed.join(shape, "group"), p), names, scale), "group-shapes")
+        shape = stored(_factored(_core_moments(fed.join(shape, "group"), p), names, scale), "group-shapes")
     far = passed.join(shape, "group").select("id", "lang", "source", *[f"x_{i}" for i in range(p)], _distance(p).alias("distance"))
     limit = chi2_quantile(confidence, p)
     outliers = stored(far.where(F.col("distance") > limit).groupBy("id").agg(F.max("distance").alias("distance")), "outliers")

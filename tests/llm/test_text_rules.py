@@ -41,6 +41,15 @@ def test_outliers_of_a_large_source_are_rejected(spark):
     assert len(kept) >= 195
 
 
+def test_outliers_of_small_sources_and_languages_are_rejected(spark):
+    clean = [(i, prose(i, 150), 0, "", 0, "en", "s" if i < 200 else "small") for i in range(210)]
+    junk = [(1000 + i, " ".join(w + "***###" for w in prose(i + 500, 150).split()), 0, "", 0, *group)
+            for i, group in enumerate([("en", "small"), ("en", None), ("rare", "s"), (None, None)])]
+    kept = {r.doc_id for r in robust_quality(frame(spark, clean + junk)).where("kept").collect()}
+    assert not kept & {d for d, *_ in junk}
+    assert len(kept) >= 205
+
+
 def items_in(text, items):
     words = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (t or "").translate({i: i + 32 for i in range(65, 91)}))
     doc, hit, found = words(text), set(), set()
