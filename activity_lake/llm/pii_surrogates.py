@@ -16,9 +16,11 @@ names, which are permuted among those of their own gender.
 from __future__ import annotations
 
 import re
+import unicodedata
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 from hashlib import blake2b
+from ipaddress import AddressValueError, IPv6Address
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -41,16 +43,42 @@ HONORIFICS = ("Mr", "Mrs", "Ms", "Miss", "Dr", "Herr", "Frau", "Monsieur", "Mada
 _COARSE = re.compile(r"[0-9@]")
 _CODED = re.compile(
     r"(?P<email>(?<![\w.+%-])[\w.+%-]++@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,})"
-    r"|(?P<ip>(?<![\w.])(?:\d{1,3}\.){3}\d{1,3}(?!\w|\.\d))"
+    r"|(?P<ip>(?<![\w.])(?:\d{1,3}\.){3}\d{1,3}(?!\w|\.\d)"
+    r"|(?<![\w:.])(?=[A-Fa-f:]*[0-9])(?:(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}"
+    r"|(?:[0-9A-Fa-f]{1,4}(?::[0-9A-Fa-f]{1,4}){0,6})?::(?:[0-9A-Fa-f]{1,4}(?::[0-9A-Fa-f]{1,4}){0,6})?)(?![\w:]))"
     r"|(?P<phone>(?<!\w)(?:\+1[ .-]?)?\(\d{3}\)[ .-]?\d{3}[ .-]?\d{4}(?!\w)"
     r"|(?<!\w)(?:\+1[ .-]?)?\d{3}[ .-]\d{3}[ .-]\d{4}(?!\w)"
-    r"|(?<!\w)\+\d{1,3}(?:[ .-]?\(?\d{2,4}\)?){2,4}(?!\w))"
+    r"|(?<!\w)\+\d{1,3}(?:[ .-]?\(?\d{2,4}\)?){2,4}(?!\w)"
+    # National numbers as written in France, Germany and Spain.
+    r"|(?<![\w+])(?<!\d[ .-])(?:0[1-9](?:[ .-]?\d{2}){4}|\(?0[1-9]\d{1,3}\)?[ /-]{1,3}\d{3,8}(?:[ -]\d{2,5}){0,2}"
+    r"|[6-9]\d{2}(?:[ .-]\d{3}){2}|[6-9]\d{2}(?:[ .-]\d{2}){3})(?!\w|[ .-]\d))"
     r"|(?P<card>(?<!\w)(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})(?!\w))"
     r"|(?P<social>(?<!\w)\d{3}-\d{2}-\d{4}(?!\w))"
     r"|(?P<iban>(?<!\w)[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?!\w))"
     r"|(?P<secret>(?<!\w)(?=[a-z]*\d)(?:[0-9a-f]{32,}|[0-9A-F]{32,}|(?:sk|pk|ghp|AKIA)[-_A-Za-z0-9]{16,})(?!\w))")
 _NAME = r"[^\W\d_][^\W\d_]+(?:[-'’][^\W\d_]+)*"
 _NAMED = re.compile(rf"\b(?:{'|'.join(HONORIFICS)})\b\.? +(?P<first>{_NAME})(?: +(?P<last>{_NAME}))?")
+_GIVEN = re.compile(rf"\b(?P<first>{'|'.join(FEMALE + MALE)}) +(?P<last>{_NAME})")
+
+
+@lru_cache(maxsize=None)
+def _row_of_letters(row: int) -> dict[str, tuple[str, int]]:
+    """Places of the letters and digits outside ALPHABETS among 256 code points: by script and kind, lone ones together."""
+    kinds: dict[tuple[str, ...], str] = {}
+    for c in map(chr, range(row << 8, (row + 1) << 8)):
+        if (c.isalpha() or c.isdecimal()) and c not in _PLACE and c.lower() == c:
+            kind = unicodedata.category(c), unicodedata.name(c, "").split(" ")[0], str(len(c.upper()) == 1 and c.upper().lower() == c)
+            kinds[kind] = kinds.get(kind, "") + c
+    alphabets = [a for a in kinds.values() if len(a) > 1] + ["".join(a for a in kinds.values() if len(a) == 1)]
+    return {c: (a, i) for a in alphabets for i, c in enumerate(a)}
+
+
+def _place(c: str) -> tuple[str, int] | None:
+    """The alphabet of a letter or digit and its place there; None for other characters."""
+    c = c.lower()
+    if len(c) != 1:
+        return None
+    return _PLACE.get(c) or (None if c.isascii() else _row_of_letters(ord(c) >> 8).get(c))
 
 
 class Surrogates:
@@ -65,7 +93,7 @@ class Surrogates:
 
     def permuted(self, text: str, kind: str) -> str:
         """Another string of the same pattern; different strings stay different."""
-        places = [_PLACE.get(c.lower()) if len(c.lower()) == 1 else None for c in text]
+        places = [_place(c) for c in text]
         moved = [i for i, p in enumerate(places) if p]
         pattern = "".join(places[i][0][0] if places[i] else c for i, c in enumerate(text.lower())) if moved else ""
         halves = [moved[::2], moved[1::2]]
@@ -107,6 +135,13 @@ class Surrogates:
             local, domain = value.rsplit("@", 1)
             site, _, top = domain.rpartition(".")
             return f"{self.permuted(local, 'local')}@{self.permuted(site, 'site')}.{top}"
+        if kind == "ip" and ":" in value:
+            try:
+                number = int(IPv6Address(value))
+            except AddressValueError:
+                return self.permuted(value, kind)
+            # The first group tells the type of address and stays.
+            return str(IPv6Address(number >> 112 << 112 | self._shifted(number % (1 << 112), 1 << 112, "ipv6")))
         if kind == "ip":
             octets = [int(o) for o in value.split(".")]
             if max(octets) > 255:
@@ -115,7 +150,9 @@ class Surrogates:
         digits = "".join(c for c in value if c.isdecimal())
         if kind == "phone":
             # The national number is permuted alone, so that it reads the same with and without a country code.
-            return _refilled(value, digits[:-10] + self.permuted(digits[-10:], kind))
+            code = _country_code(value, digits)
+            number = digits[len(code):]
+            return _refilled(value, code + self.walked(number, kind, lambda d: _first_digit_class(d) == _first_digit_class(number)))
         if kind == "card":
             valid = _has_check_digit(digits)
             return _refilled(value, self.walked(digits, kind, lambda d: _has_check_digit(d) == valid))
@@ -147,7 +184,8 @@ class Surrogates:
         found: list[tuple[int, int, str]] = []
         if _COARSE.search(text):
             found = [(m.start(), m.end(), m.lastgroup) for m in _CODED.finditer(text)]
-        names = {part for m in _NAMED.finditer(text) for part in m.groups() if part and part[0].isupper()}
+        names = {part for m in (*_NAMED.finditer(text), *_GIVEN.finditer(text))
+                 if m.re is _NAMED or m["last"][0].isupper() for part in m.groups() if part and part[0].isupper()}
         if names:
             # A name once introduced with a title is the same person wherever it stands.
             again = re.compile(rf"(?<!\w)(?:{'|'.join(map(re.escape, sorted(names, key=len, reverse=True)))})(?!\w)")
@@ -164,6 +202,18 @@ class Surrogates:
         return ("".join([*out, text[done:]]), spans) if found else (text, [])
 
 
+def _country_code(value: str, digits: str) -> str:
+    """The digits before the national number: a country's code, or the 0 that stands for it."""
+    if value.startswith("+"):
+        return next((c for c in ("1", "33", "34", "49") if digits.startswith(c)), digits[:-10])
+    return "0" if digits[0] == "0" and [len(part) for part in re.findall(r"\d+", value)] != [3, 3, 4] else ""
+
+
+def _first_digit_class(digits: str) -> int:
+    """0, 1 to 5 or 6 to 9: tells apart what kinds of number a first digit allows."""
+    return (digits[:1] > "0") + (digits[:1] > "5")
+
+
 def _refilled(value: str, digits: str) -> str:
     """`value` with its digits replaced in order."""
     left = iter(digits)
