@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from activity_lake.llm.balanced_packing import pack_evenly
 from activity_lake.llm.chat_format import format_chats, parse_chats, turns_as_records
 from activity_lake.llm.decontamination import contamination
 from activity_lake.llm.language_model import document_likelihoods
@@ -62,6 +63,12 @@ def packed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     return pack_documents(read_raw(spark, source_dir, "documents"), byte_bpe_ranks())
 
 
+def evenly_packed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Place of every document piece in full sequences of even attention cost."""
+    packed = pack_evenly(read_raw(spark, source_dir, "documents"), byte_bpe_ranks())
+    return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
 def quality_of_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Quality score of every document, learnt from the labels outside fold 0."""
     labels = read_raw(spark, source_dir, "labels").where(fold("doc_id") != 0)
