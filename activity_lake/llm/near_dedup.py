@@ -7,14 +7,15 @@ that two documents agree in a bin equal to their similarity. Bands of eight
 bins make 64 bucket keys: two documents at similarity 0.85 miss each other in
 all of them with a chance of about 1e-9.
 
-Inside a bucket the edges from a centre to the members of other groups are
-compared. The first centre is the member that meets most others over all its
-buckets: copies edited independently differ less from it than from each other,
-so most buckets are one group after one star. A centre has then been compared
-with its whole bucket and leaves it. Later passes take new centres, those of
-small groups first and twice as many each time, until the members left in every
-bucket are one group: no two documents that share a bucket stay uncompared
-unless other links already join them.
+Candidates within a bucket form a star: one centre is compared with all others.
+The centre is the member that meets most others over all its buckets, for copies
+edited independently differ less from their common original than from each other.
+Most buckets are one group after that. In those that aren't, small ones compare
+their few remaining pairs. Larger ones hold families of similar texts: these are
+compared as whole sets, a tile of a family against another at a time, and each
+tile reports one edge per linked member. So the rows that are moved stay about
+proportional to the documents, and no two documents that share a bucket stay
+uncompared unless other links already join them.
 """
 
 from __future__ import annotations
@@ -23,8 +24,9 @@ import hashlib
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from activity_lake.llm.storage import stored
@@ -32,8 +34,10 @@ from activity_lake.llm.words import mix, odd_multipliers, shingle_hashes, word_b
 from activity_lake.operators.graph import connected_components
 
 BINS, ROWS_PER_BAND = 512, 8
-# Centres of a bucket in one pass; further ones follow in the next.
-MOST_STARS = 512
+# Members of a bucket up to which its remaining pairs are listed one by one.
+SMALL_BUCKET = 16
+# Shingles in one tile of a family, about; each set counts for some more, which bounds the sets too.
+TILE_SHINGLES, SHINGLES_PER_SET = 1 << 17, 128
 _BIN_SHIFT = np.uint64(64 - BINS.bit_length() + 1)
 _BAND_BY = odd_multipliers(23, BINS // ROWS_PER_BAND, ROWS_PER_BAND)
 _ORDER = np.random.default_rng(29)
@@ -106,17 +110,87 @@ def _confirmed(width: int, percent: int):
     return run
 
 
-def _next_centres(crowded: DataFrame, stars: int) -> DataFrame:
-    """Up to `stars` members of each bucket: of the smallest groups, then those that meet most others."""
-    order = Window.partitionBy("bucket").orderBy("group_size", F.col("mates").desc(), "id")
-    return crowded.withColumn("place", F.row_number().over(order)).where(F.col("place") <= stars).select(
-        "bucket", F.col("id").alias("centre"), F.col("label").alias("centre_label"))
+def _sets(width: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = pa.array((s.tobytes() for s in shingle_sets(batch["text"], width)), pa.binary())
+            yield pa.RecordBatch.from_arrays([batch["id"], batch["tile"], batch["family"], batch["tiles"], sets],
+                                             ["id", "tile", "family", "tiles", "shingles"])
+    return run
+
+
+def shared_counts(sets: list[np.ndarray], rare: int = 8, columns: int = 1 << 12) -> np.ndarray:
+    """How many members every two sets share. Rare members are paired one by one, common ones by matrix products."""
+    n = len(sets)
+    owner = np.repeat(np.arange(n), [len(s) for s in sets])
+    _, member, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    order = np.argsort(member, kind="stable")
+    member, owner = member[order], owner[order]
+    few = times[member] <= rare
+    at, who = member[few], owner[few]
+    shared = np.zeros(n * n, np.int64)
+    for step in range(1, rare):
+        same = np.flatnonzero(at[step:] == at[:-step])
+        shared += np.bincount(who[same] * n + who[same + step], minlength=n * n)
+    shared = shared.reshape(n, n)
+    shared = shared + shared.T
+    common, column = np.unique(member[~few], return_inverse=True)
+    owner = owner[~few]
+    for first in range(0, len(common), columns):
+        inside = (column >= first) & (column < first + columns)
+        holds = np.zeros((n, min(columns, len(common) - first)), np.float32)
+        holds[owner[inside], column[inside] - first] = 1
+        shared += np.rint(holds @ holds.T).astype(np.int64)
+    return shared
+
+
+def _linked_in_tiles(percent: int):
+    def run(tiles: pd.DataFrame) -> pd.DataFrame:
+        tiles = tiles.sort_values("id")
+        sets = [np.frombuffer(s, np.uint64) for s in tiles["shingles"]]
+        sizes, both = np.array([len(s) for s in sets]), shared_counts(sets)
+        linked = (both > 0) & (100 * both >= percent * (sizes[:, None] + sizes - both))
+        label, before = np.arange(len(sets)), None
+        np.fill_diagonal(linked, True)
+        while before is None or (label != before).any():
+            before = label
+            label = np.where(linked, label, len(sets)).min(axis=1)
+            label = label[label]
+        ids = tiles["id"].to_numpy()
+        return pd.DataFrame({"src": ids[label], "dst": ids})[label != np.arange(len(sets))]
+    return run
 
 
-def _star_pairs(crowded: DataFrame, centres: DataFrame) -> DataFrame:
-    """Edges from each bucket's centres to its members in other groups."""
-    return crowded.join(centres, "bucket").where("label != centre_label").select(
-        F.least("centre", "id").alias("src"), F.greatest("centre", "id").alias("dst")).distinct()
+def _links_in_families(members: DataFrame, texts: DataFrame, sizes: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links among the members (bucket, id) of large buckets; buckets that share a member are one family."""
+    first = members.groupBy("bucket").agg(F.min("id").alias("src"))
+    families = stored(connected_components(members.join(first, "bucket").select("src", F.col("id").alias("dst"))).join(
+        sizes.select(F.col("id").alias("vertex"), "n_shingles"), "vertex"), "families")
+    tiles = F.ceil(F.sum(F.col("n_shingles") + SHINGLES_PER_SET) / TILE_SHINGLES).cast("int").alias("tiles")
+    placed = families.join(families.groupBy("component").agg(tiles), "component").select(
+        F.col("vertex").alias("id"), F.col("component").alias("family"), "tiles",
+        F.pmod(F.xxhash64("vertex"), F.col("tiles")).cast("int").alias("tile"))
+    sets = texts.join(placed, "id").select("id", "text", "tile", "family", "tiles").mapInArrow(
+        _sets(width), "id long, tile int, family long, tiles int, shingles binary")
+    # Each tile meets every other one, and a family of one tile meets itself.
+    others = F.filter(F.sequence(F.lit(0), F.col("tiles") - 1), lambda t: (t != F.col("tile")) | (F.col("tiles") == 1))
+    met = sets.withColumn("other", F.explode(others)).select(
+        "id", "shingles", "family", F.least("tile", "other").alias("a"), F.greatest("tile", "other").alias("b"))
+    return met.groupBy("family", "a", "b").applyInPandas(_linked_in_tiles(percent), "src long, dst long")
+
+
+def _confirmed_links(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+    with_texts = pairs.join(texts.toDF("src", "src_text"), "src").join(texts.toDF("dst", "dst_text"), "dst")
+    return with_texts.mapInArrow(_confirmed(width, percent), "src long, dst long")
+
+
+def _undecided(members: DataFrame, links: DataFrame) -> DataFrame:
+    """The members of buckets that `links` leave in several groups, with their groups and bucket sizes."""
+    labels = connected_components(links).select(F.col("vertex").alias("id"), "component")
+    grouped = stored(members.join(labels, "id", "left").select(
+        "bucket", "id", F.coalesce("component", "id").alias("label")), "grouped-members")
+    several = grouped.groupBy("bucket").agg(F.min("label").alias("a"), F.max("label").alias("b"), F.count("*").alias("n"))
+    return stored(grouped.join(several.where("a != b").select("bucket", "n"), "bucket"), "undecided-members")
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -143,45 +217,26 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                     .where("a != b").select("bucket", "n"), "crowded-buckets")
     members = stored(rows.join(crowds, "bucket"), "bucket-members")
     mates = stored(members.groupBy("id").agg(F.sum("n").alias("mates")), "bucket-mates")
-    crowded = stored(members.select("bucket", "id").join(mates, "id").select(
-        "*", F.col("id").alias("label"), F.lit(1).cast("long").alias("group_size")), "ranked-members")
-
-    links = labels = compared = None
-    stars, sources = 1, texts
-    while not crowded.isEmpty():
-        centres = stored(_next_centres(crowded, stars), "bucket-centres")
-        pairs = _star_pairs(crowded, centres)
-        if compared is not None:
-            pairs = pairs.join(compared, ["src", "dst"], "left_anti")
-        pairs = stored(pairs, "star-pairs")
-        compared = pairs if compared is None else compared.unionByName(pairs)
-        new = pairs.join(sources.toDF("src", "src_text"), "src").join(sources.toDF("dst", "dst_text"), "dst")
-        new = stored(new.mapInArrow(_confirmed(width, percent), "src long, dst long"), "links")
-        groups = None
-        if not new.isEmpty():
-            links = new if links is None else links.unionByName(new)
-            labels = stored(connected_components(links), "components")
-            sizes = stored(labels.groupBy("component").agg(F.count("*").alias("size")), "group-sizes")
-            groups = labels.join(sizes, "component").select(F.col("vertex").alias("id"), "component", "size")
-        crowded = stored(_undecided(crowded, centres, groups), "undecided-members")
-        if stars == 1:
-            sources = stored(texts.join(crowded.select("id").distinct(), "id", "left_semi"), "undecided-texts")
-        stars = min(2 * stars, MOST_STARS)
-    if labels is None:
-        labels = signed.where("false").select(F.col("id").alias("vertex"), F.col("id").alias("component"))
+    texts = stored(texts.join(mates.select("id"), "id", "left_semi"), "candidate-texts")
+
+    members = members.select("bucket", "id")
+    centres = stored(members.join(mates, "id").groupBy("bucket").agg(F.min(F.struct(
+        (-F.col("mates")).alias("fewest"), "id")).alias("first")).select("bucket", F.col("first.id").alias("centre")), "centres")
+    ends = F.least("centre", "id").alias("src"), F.greatest("centre", "id").alias("dst")
+    star = stored(members.join(centres, "bucket").where("id != centre").select(*ends).distinct(), "star-pairs")
+    links = stored(_confirmed_links(star, texts, width, percent), "star-links")
+
+    undecided = _undecided(members, links)
+    small = undecided.where(F.col("n") <= SMALL_BUCKET)
+    pairs = small.select("bucket", F.col("id").alias("src"), F.col("label").alias("src_label")).join(
+        small.select("bucket", F.col("id").alias("dst"), F.col("label").alias("dst_label")), "bucket").where(
+        "src < dst AND src_label != dst_label").select("src", "dst").distinct().join(star, ["src", "dst"], "left_anti")
+    links = links.unionByName(stored(_confirmed_links(pairs, texts, width, percent), "pair-links"))
+    large = undecided.where(F.col("n") > SMALL_BUCKET).select("bucket", "id")
+    links = links.unionByName(stored(_links_in_families(large, texts, usable, width, percent), "family-links"))
+
+    labels = connected_components(links)
     found = signed.select("id", "n_shingles", "set_key").join(copies, "set_key", "left").withColumn("vertex", first)
     found = found.join(labels, "vertex", "left").withColumn("component_id", F.coalesce("component", "vertex"))
     return found.select(F.col("id").alias(id_col), "n_shingles", "component_id",
                         F.col("id").eqNullSafe(F.col("component_id")).alias("kept"))
-
-
-def _undecided(crowded: DataFrame, centres: DataFrame, groups: DataFrame | None) -> DataFrame:
-    """Members that were no centre yet, in their new `groups` if there are any, of the buckets where these are several."""
-    left = crowded.join(centres.select("bucket", F.col("centre").alias("id")), ["bucket", "id"], "left_anti")
-    if groups is not None:
-        left = left.join(groups, "id", "left").select(
-            "bucket", "id", "mates", F.coalesce("component", "id").alias("label"), F.coalesce("size", F.lit(1)).alias("group_size"))
-    left = stored(left, "untried-members")
-    several = stored(left.groupBy("bucket").agg(F.min("label").alias("a"), F.max("label").alias("b"))
-                     .where("a != b").select("bucket"), "undecided-buckets")
-    return left.join(several, "bucket").select(crowded.columns)

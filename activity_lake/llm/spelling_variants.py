@@ -84,8 +84,16 @@ def _gram_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(total[found])], ["bucket", "n"])
 
 
+def letter_parity(word: str) -> int:
+    """One bit per kind of letter, set if it occurs an odd number of times: an edit changes two bits at most."""
+    bits = 0
+    for ch in word:
+        bits ^= 1 << ord(ch) % 63
+    return bits
+
+
 def _keys(totals: np.ndarray):
-    """Index keys of each word: (word, is_pivot, side, the word up to or from the gram, length of a near word)."""
+    """Index keys of each word: (word, parity, is_pivot, side, the word up to or from the gram, length of a near word)."""
     weights: dict[str, tuple] = {}
 
     def order(gram: str) -> tuple:
@@ -100,15 +108,16 @@ def _keys(totals: np.ndarray):
                 grams = [(order(w[i:i + GRAM]), i) for i in range(len(w) - 1)]
                 last = sorted(grams)[PREFIX - 1][0]
                 rare = [g for g in grams if g[0] <= last]
+                odd = letter_parity(w)
                 for _, i in rare:
-                    out += ((w, False, True, w[:i + GRAM], len(w)), (w, False, False, w[i:], len(w)))
+                    out += ((w, odd, False, True, w[:i + GRAM], len(w)), (w, odd, False, False, w[i:], len(w)))
                 for i in pivots([(g[0], i) for g, i in rare]):
                     for n in (len(w) - 1, len(w), len(w) + 1):
-                        out += ((w, True, True, w[:i + GRAM], n), (w, True, False, w[i:], n))
-            types = (pa.string(), pa.bool_(), pa.bool_(), pa.string(), pa.int32())
+                        out += ((w, odd, True, True, w[:i + GRAM], n), (w, odd, True, False, w[i:], n))
+            types = (pa.string(), pa.int64(), pa.bool_(), pa.bool_(), pa.string(), pa.int32())
             columns = zip(*out) if out else ((),) * len(types)
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)],
-                                             ["word", "is_pivot", "is_head", "part", "length"])
+                                             ["word", "parity", "is_pivot", "is_head", "part", "length"])
     return run
 
 
@@ -122,10 +131,11 @@ def near_words(words: DataFrame) -> DataFrame:
     for bucket, n in counted.collect():
         totals[bucket] = n
     keys = stored(words.select("word").mapInArrow(
-        _keys(totals), "word string, is_pivot boolean, is_head boolean, part string, length int"), "gram-keys")
-    held = keys.where("NOT is_pivot").select("is_head", "part", "length", F.col("word").alias("near"))
+        _keys(totals), "word string, parity long, is_pivot boolean, is_head boolean, part string, length int"), "gram-keys")
+    held = keys.where("NOT is_pivot").select("is_head", "part", "length", F.col("word").alias("near"), F.col("parity").alias("near_parity"))
+    alike = F.bit_count(F.col("parity").bitwiseXOR(F.col("near_parity"))) <= 2
     pairs = keys.where("is_pivot").join(held, ["is_head", "part", "length"]).where(
-        (F.col("word") != F.col("near")) & (F.levenshtein("word", "near", 1) == 1)).select("word", "near")
+        alike & (F.levenshtein("word", "near", 1) == 1)).select("word", "near")
     return pairs.unionByName(pairs.select(F.col("near").alias("word"), F.col("word").alias("near"))).distinct()
 
 

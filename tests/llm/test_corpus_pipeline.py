@@ -1,8 +1,11 @@
 """Every stage of the corpus pipeline on made-up documents, odd rows included."""
 
+import os
+
 import pytest
 
 import corpus_pipeline
+from activity_lake.llm.storage import written_tables
 from llm.odd_documents import frame, prose, rows
 
 PASSAGE = prose(900, 30)
@@ -46,9 +49,27 @@ def test_stages_take_odd_and_empty_tables(spark, tables, name, stage):
     assert stage(spark, frame(spark, []), tables).count() == 0
 
 
-def test_rows_without_an_id_are_no_copies_of_each_other(spark, tables):
-    data = [(None, prose(i), 0, "", 0, "en", "s") for i in range(3)]
-    assert corpus_pipeline.keep_one_of_near_duplicates(spark, frame(spark, data), tables).count() == 3
+@pytest.mark.parametrize("doc_id", [None, 5])
+def test_rows_are_judged_by_their_text_whatever_their_id(spark, tables, doc_id):
+    def kept(stage, *texts):
+        rows = frame(spark, [(doc_id, t, 0, "", 0, "en", "s") for t in texts])
+        return sorted(r.text for r in stage(spark, rows, tables).collect())
+
+    texts = sorted(prose(i) for i in range(3))
+    assert kept(corpus_pipeline.keep_one_of_near_duplicates, *texts, texts[0]) == texts
+    assert kept(corpus_pipeline.drop_benchmark_passages, *texts, f"{prose(9)} {PASSAGE}") == texts
+    junk = documents()[0][1]
+    labelled = frame(spark, documents()).unionByName(frame(spark, [(doc_id, junk + " $$$", 0, "", 0, "en", "new")]))
+    assert corpus_pipeline.keep_good_quality(spark, labelled, tables).where("source = 'new'").count() == 0
+
+
+def test_no_text_of_an_earlier_stage_is_left(spark, tables):
+    with written_tables() as paths:
+        corpus_pipeline.run(spark, tables).count()
+    left = [p for p in paths if os.path.isdir(p.removeprefix("file:"))]
+    assert len(left) < len(paths)
+    with_text = [df for df in map(spark.read.parquet, left) if "text" in df.columns]
+    assert len(with_text) == 1 and with_text[0].where(f"text LIKE '%{MAIL}%'").count() == 0
 
 
 def test_personal_data_is_replaced(spark, tables):

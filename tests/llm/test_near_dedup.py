@@ -1,7 +1,10 @@
 import random
 import re
 
-from activity_lake.llm.near_dedup import near_duplicates
+import numpy as np
+
+from activity_lake.llm import near_dedup
+from activity_lake.llm.near_dedup import near_duplicates, shared_counts
 from llm.odd_documents import frame, prose, rows
 
 
@@ -51,3 +54,25 @@ def test_copies_of_an_absent_original_equal_all_pairs(spark):
 
 def test_empty_table(spark):
     assert near_duplicates(frame(spark, [])).collect() == []
+
+
+def test_shared_counts_equal_plain_intersections():
+    rng = np.random.default_rng(3)
+    sets = [np.unique(rng.integers(0, most, n)).astype(np.uint64) for most in (40, 4000) for n in (1, 30, 90) for _ in range(12)]
+    expected = [[len(set(a.tolist()) & set(b.tolist())) for b in sets] for a in sets]
+    got = shared_counts(sets, rare=4, columns=16)
+    assert all(got[i][j] == expected[i][j] for i in range(len(sets)) for j in range(len(sets)) if i != j)
+
+
+def test_families_of_several_tiles_equal_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "TILE_SHINGLES", 2000)
+    monkeypatch.setattr(near_dedup, "SMALL_BUCKET", 3)
+    data = []
+    for i in range(90):
+        random.seed(2000 + i)
+        words = prose(9 + i % 2, 100).split()
+        for at in random.sample(range(100), random.choice([0, 1, 2, 3])):
+            words[at] = f"edit{random.randrange(40)}"
+        data.append((i, " ".join(words), 0, "", 0, "en", "s"))
+    got = near_duplicates(frame(spark, data), percent=85).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in got} == expected(data, 85)
