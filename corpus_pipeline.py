@@ -16,35 +16,45 @@ from activity_lake.llm.near_dedup import near_duplicates
 from activity_lake.llm.packing import byte_bpe_ranks, pack_documents
 from activity_lake.llm.pii_surrogates import SPANS, with_surrogates
 from activity_lake.llm.quality_classifier import quality_scores
-from activity_lake.llm.storage import stored
+from activity_lake.llm.storage import remove_tables, stored, written_tables
 from activity_lake.sources.lake import read_raw
 
 
-def _without(docs: DataFrame, rejected: DataFrame, name: str) -> DataFrame:
-    """`docs` without the rows of rejected ids; rows without an id stay."""
-    return docs.join(stored(rejected.select("doc_id").distinct(), name), "doc_id", "left_anti").select(docs.columns)
+# Decisions are made row by row: ids may repeat or be missing.
+ROW = "_row"
+
+
+def _numbered(docs: DataFrame) -> DataFrame:
+    return stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered")
+
+
+def _without(numbered: DataFrame, rejected: DataFrame, name: str) -> DataFrame:
+    """The documents but for the rejected rows, without their row numbers."""
+    return numbered.join(stored(rejected.select(ROW), name), ROW, "left_anti").drop(ROW)
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Documents that the quality classifier does not reject."""
-    labels = read_raw(spark, source_dir, "labels").where(fold("doc_id") != 0)
-    return _without(docs, quality_scores(docs, labels).where("score < 0.3"), "low-quality")
+    rows = _numbered(docs)
+    labels = read_raw(spark, source_dir, "labels").where(fold("doc_id") != 0).select("doc_id", "quality")
+    examples = rows.select(ROW, "doc_id").join(labels, "doc_id").select(ROW, "quality")
+    return _without(rows, quality_scores(rows, examples, id_col=ROW).where("score < 0.3"), "low-quality")
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """The document with the smallest id of each group at a similarity of 0.8 or more.
-
-    Rows that repeat an id count as one document; rows without an id all stay.
-    """
-    numbered = docs.withColumn("_no_id", F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id()))
-    one_each = numbered.dropDuplicates(["doc_id", "_no_id"]).select(docs.columns)
-    return _without(one_each, near_duplicates(docs, percent=80).where("NOT kept"), "near-duplicates")
+    """The document with the smallest id of each group at a similarity of 0.8 or more."""
+    rows = _numbered(docs)
+    groups = near_duplicates(rows, id_col=ROW, percent=80).where("component_id IS NOT NULL").select(ROW, "component_id")
+    groups = stored(groups.join(rows.select(ROW, "doc_id"), ROW), "near-duplicate-groups")
+    first = groups.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", ROW)).alias("first"))
+    return _without(rows, groups.join(first.select(F.col(f"first.{ROW}")), ROW, "left_anti"), "near-duplicates")
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Documents that share no ten-word window with a benchmark item."""
-    found = contamination(docs, read_raw(spark, source_dir, "benchmark"))
-    return _without(docs, found.where("n_hit > 0"), "contaminated")
+    rows = _numbered(docs)
+    found = contamination(rows, read_raw(spark, source_dir, "benchmark"), id_col=ROW)
+    return _without(rows, found.where("n_hit > 0"), "contaminated")
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -67,8 +77,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, source_dir: str) -> DataFrame:
-    """All stages over the `documents` table of `source_dir`."""
-    docs = read_raw(spark, source_dir, "documents")
+    """All stages over the `documents` table of `source_dir`.
+
+    What a stage has written is deleted once the next one's documents are: texts
+    with personal data don't outlast the run.
+    """
+    docs, outdated = read_raw(spark, source_dir, "documents"), []
     for name, stage in STAGES[:-1]:
-        docs = stored(stage(spark, docs, source_dir), name.replace(" ", "-"))
+        with written_tables() as paths:
+            docs = stored(stage(spark, docs, source_dir), name.replace(" ", "-"))
+        remove_tables(spark, [*outdated, *paths[:-1]])
+        outdated = paths[-1:]
     return STAGES[-1][1](spark, docs, source_dir)
