@@ -27,8 +27,8 @@ from activity_lake.schemas import (
     activity_tie_fields,
 )
 
-# Folders over which the stored bronze activities are spread by athlete.
-ATHLETE_BUCKETS = 64
+# Folders over which the stored bronze activities are spread by athlete, at least, and rows for which one more is made.
+ATHLETE_BUCKETS, ROWS_PER_BUCKET, MOST_BUCKETS = 16, 1_000_000, 8192
 
 
 def flatten_activity(df: DataFrame) -> DataFrame:
@@ -92,6 +92,11 @@ def conform_activities(landed: DataFrame, flag_bad_dates: bool = False, reads: s
     return out.select(*BRONZE_ACTIVITY_COLUMNS, *extra)
 
 
+def buckets_for(rows: int) -> int:
+    """How many folders suit a table of so many landed activities."""
+    return min(max(ATHLETE_BUCKETS, -(-rows // ROWS_PER_BUCKET)), MOST_BUCKETS)
+
+
 def athlete_bucket(athlete_id: Column, buckets: int = ATHLETE_BUCKETS) -> Column:
     """The folder of the bronze activities table that holds an athlete."""
     return F.pmod(F.xxhash64(athlete_id.cast("long")), F.lit(buckets)).cast("int")

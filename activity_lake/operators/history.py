@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -51,3 +53,17 @@ def merge_history(history: DataFrame, fetches: DataFrame) -> DataFrame:
     """
     kept = history.join(fetches.select("id").distinct(), "id", "left_anti")
     return kept.select(*STORED_COLUMNS).unionByName(profile_versions(fetches).select(*STORED_COLUMNS))
+
+
+def profile_at(activities: DataFrame, versions: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each activity (activity_id, athlete_id, start_date) with `columns` and `valid_from` of
+    the athlete's profile version on record at its start, NULL where there was none.
+
+    Activities without an athlete are spread over all tasks, for they match nothing.
+    """
+    spread = F.coalesce(F.col("athlete_id").cast("string"), F.concat(F.lit("\u0000"), F.col("activity_id").cast("string")))
+    known = versions.select(F.col("id").cast("string").alias("_athlete"), *columns, "valid_from", "valid_to")
+    on_record = (F.col("valid_from") <= F.col("start_date")) & (
+        F.col("valid_to").isNull() | (F.col("start_date") < F.col("valid_to")))
+    return activities.withColumn("_key", spread).join(known, (F.col("_key") == F.col("_athlete")) & on_record, "left").select(
+        *activities.columns, *columns, "valid_from")

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from activity_lake.operators.dedup import latest_per_key
@@ -32,11 +32,11 @@ def latest_changes(updates: DataFrame) -> DataFrame:
 
 
 def merge_changes(store: DataFrame, changes: DataFrame, how: str, stamp) -> DataFrame:
-    """Apply one change row per athlete to the store; `stamp` (a Column over the
-    changes) becomes `updated_at` of changed rows."""
+    """Apply one change row per athlete to the store; `stamp` (a Column over both)
+    becomes `updated_at` of changed rows."""
     c = changes.select(
         F.col("athlete_id").alias("_c_id"), *[F.col(k).alias(f"_c_{k}") for k in CREDENTIALS],
-        F.lit(True).alias("_matched"), stamp.alias("_c_updated_at"),
+        F.lit(True).alias("_matched"), "issued_at",
     )
     j = store.join(c, store["athlete_id"] == c["_c_id"], how)
     hit = F.coalesce(F.col("_matched"), F.lit(False))
@@ -44,14 +44,16 @@ def merge_changes(store: DataFrame, changes: DataFrame, how: str, stamp) -> Data
     return j.select(
         F.coalesce(F.col("athlete_id"), F.col("_c_id")).alias("athlete_id"),
         *[F.when(hit, F.col(f"_c_{k}")).otherwise(F.col(k)).alias(k) for k in CREDENTIALS],
-        F.when(hit, F.col("_c_updated_at")).otherwise(F.col("updated_at")).alias("updated_at"),
+        F.when(hit, stamp).otherwise(F.col("updated_at")).alias("updated_at"),
     )
 
 
 def upsert_tokens(store: DataFrame, updates: DataFrame, as_of: dt.datetime) -> DataFrame:
-    """Insert new athletes and overwrite the credentials of known ones."""
-    return merge_changes(store, latest_changes(updates), "full_outer",
-                  F.lit(as_of).cast("timestamp"))
+    """Insert new athletes, stamped `as_of`, and overwrite the credentials of known
+    ones, which keep their `updated_at`: a repeated merge changes nothing."""
+    new = F.col("athlete_id").isNull()
+    stamp = F.when(new, F.lit(as_of).cast("timestamp")).otherwise(F.col("updated_at"))
+    return merge_changes(store, latest_changes(updates), "full_outer", stamp)
 
 
 def update_tokens(store: DataFrame, updates: DataFrame, as_of: dt.datetime) -> DataFrame:
@@ -75,3 +77,23 @@ def tokens_due_for_refresh(store: DataFrame, as_of: dt.datetime,
     return store.where(F.col("expires_at") <= t + F.lit(margin_s)).select(
         "athlete_id", "expires_at", (F.col("expires_at") - t).alias("seconds_left")
     )
+
+
+def batch_changes(store: DataFrame, updates: DataFrame) -> DataFrame:
+    """Each athlete's change per UTC day, with the credentials held before it.
+
+    `store` holds `merged_day`, the day of an athlete's last merged change: changes
+    up to that day are already in it, or older than what is, and are left out.
+    Columns: batch_day, athlete_id, the credentials, `known` and `changed`.
+    """
+    day = F.to_date("issued_at").alias("batch_day")
+    latest = latest_per_key(updates.select("*", day), ["athlete_id", "batch_day"], [
+        F.col(c).desc_nulls_last() for c in ("issued_at", *CREDENTIALS)])
+    held = F.struct(*CREDENTIALS)
+    before = store.select("athlete_id", held.alias("stored"), "merged_day")
+    rows = latest.select("athlete_id", "batch_day", held.alias("now")).join(before, "athlete_id", "left").where(
+        "merged_day IS NULL OR batch_day > merged_day")
+    last = F.lag("now").over(Window.partitionBy("athlete_id").orderBy("batch_day"))
+    rows = rows.withColumn("before", F.coalesce(last, "stored"))
+    return rows.select("batch_day", "athlete_id", "now.*", F.col("before").isNotNull().alias("known"),
+                       (~F.col("now").eqNullSafe(F.col("before"))).alias("changed"))

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
 from activity_lake.operators import history, tokens
 from activity_lake.session import lake_dir, use_utc
-from activity_lake.sources.lake import read_raw
+from activity_lake.sources.lake import lake_state, read_layer_table, read_raw, switch_tables, write_version
 
 # Default time of token jobs when the caller gives none: just after the
 # newest landed data, so reruns over the same input agree.
@@ -31,6 +31,42 @@ def upsert_tokens(spark: SparkSession, source_dir: str, as_of: dt.datetime = DEF
     return spark.read.parquet(path)
 
 
+def merge_token_batches(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merge each day's refresh results into the newest stored version of the token store.
+
+    The merged store and the record of merged days (what each added and changed) are
+    switched to together; the next run starts from them and takes only days that the
+    record lacks. One row per merged day: what it inserted and updated, and how many
+    athletes the store held after it.
+    """
+    store, updates = _store_and_updates(spark, source_dir)
+    root = f"{lake_dir(spark, source_dir)}/config"
+    record = None
+    if "config.merged_store" in lake_state(spark, root)["tables"]:
+        store, record = (read_layer_table(spark, root, f"config.{name}") for name in ("merged_store", "merged_days"))
+        updates = updates.withColumn("batch_day", F.to_date("issued_at")).join(
+            record.select("batch_day"), "batch_day", "left_anti").drop("batch_day")
+    else:
+        store = store.withColumn("merged_day", F.lit(None).cast("date"))
+    changes = tokens.batch_changes(store, updates)
+    days = updates.select(F.to_date("issued_at").alias("batch_day")).distinct().join(
+        changes.groupBy("batch_day").agg(F.count_if(~F.col("known")).alias("inserted"),
+                                         F.count_if(F.col("known") & F.col("changed")).alias("updated")), "batch_day", "left")
+    so_far = F.sum("inserted").over(Window.orderBy("batch_day"))  # one row per day
+    days = days.na.fill(0).select("batch_day", "inserted", "updated", (so_far + store.count()).alias("athletes"))
+    last = changes.groupBy("athlete_id").agg(F.max(F.struct("batch_day", *tokens.CREDENTIALS)).alias("c")).select(
+        "athlete_id", "c.*")
+    merged = store.join(last.select("athlete_id", F.struct(*last.columns[1:]).alias("c")), "athlete_id", "full_outer")
+    hit = F.col("c").isNotNull()
+    merged = merged.select(
+        "athlete_id", *[F.when(hit, F.col(f"c.{k}")).otherwise(F.col(k)).alias(k) for k in tokens.CREDENTIALS],
+        "updated_at", F.coalesce("c.batch_day", "merged_day").alias("merged_day"))
+    switch_tables(spark, root, {
+        "config.merged_store": write_version(merged, root, "config.merged_store"),
+        "config.merged_days": write_version(days if record is None else record.unionByName(days), root, "config.merged_days")})
+    return read_layer_table(spark, root, "config.merged_days")
+
+
 def update_tokens(spark: SparkSession, source_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     store, updates = _store_and_updates(spark, source_dir)
     return tokens.update_tokens(store, updates, as_of)

@@ -331,11 +331,35 @@ SELECT coalesce(s.athlete_id, c.athlete_id) AS athlete_id,
        CASE WHEN c.athlete_id IS NOT NULL THEN c.access_token ELSE s.access_token END AS access_token,
        CASE WHEN c.athlete_id IS NOT NULL THEN c.refresh_token ELSE s.refresh_token END AS refresh_token,
        CASE WHEN c.athlete_id IS NOT NULL THEN c.expires_at ELSE s.expires_at END AS expires_at,
-       CASE WHEN c.athlete_id IS NOT NULL THEN TIMESTAMPTZ '2026-04-01 00:00:00+00' ELSE s.updated_at END
-         AS updated_at
+       CASE WHEN s.athlete_id IS NULL THEN TIMESTAMPTZ '2026-04-01 00:00:00+00' ELSE s.updated_at END AS updated_at
 FROM token_store s FULL OUTER JOIN changes c ON s.athlete_id = c.athlete_id
 """
 
+# Day by day: an athlete's change of a day is compared with that of their last one, or with the store.
+MERGE_TOKEN_BATCHES = """
+WITH per_day AS (
+  SELECT *, CAST(timezone('UTC', issued_at) AS DATE) AS batch_day FROM token_updates
+), latest AS (
+  SELECT * FROM per_day QUALIFY row_number() OVER (PARTITION BY athlete_id, batch_day ORDER BY issued_at DESC,
+    access_token DESC NULLS LAST, refresh_token DESC NULLS LAST, expires_at DESC NULLS LAST) = 1
+), steps AS (
+  SELECT l.batch_day, lag(l.batch_day) OVER w IS NOT NULL OR s.athlete_id IS NOT NULL AS known,
+    CASE WHEN lag(l.batch_day) OVER w IS NOT NULL THEN lag(l.access_token) OVER w ELSE s.access_token END AS a,
+    CASE WHEN lag(l.batch_day) OVER w IS NOT NULL THEN lag(l.refresh_token) OVER w ELSE s.refresh_token END AS r,
+    CASE WHEN lag(l.batch_day) OVER w IS NOT NULL THEN lag(l.expires_at) OVER w ELSE s.expires_at END AS e,
+    l.access_token, l.refresh_token, l.expires_at
+  FROM latest l LEFT JOIN token_store s USING (athlete_id) WINDOW w AS (PARTITION BY l.athlete_id ORDER BY l.batch_day)
+), days AS (
+  SELECT batch_day, count(*) FILTER (NOT known) AS inserted,
+    count(*) FILTER (known AND (a IS DISTINCT FROM access_token OR r IS DISTINCT FROM refresh_token
+                                OR e IS DISTINCT FROM expires_at)) AS updated
+  FROM steps GROUP BY batch_day
+)
+SELECT batch_day, inserted, updated,
+       CAST((SELECT count(*) FROM token_store) + sum(inserted) OVER (ORDER BY batch_day) AS BIGINT) AS athletes
+FROM days
+"""
+
 LOOKUP_TOKENS = """
 SELECT k.athlete_id, s.athlete_id IS NOT NULL AS found, s.access_token, s.refresh_token, s.expires_at
 FROM (SELECT DISTINCT athlete_id FROM activity_pages) k LEFT JOIN token_store s USING (athlete_id)
@@ -606,6 +630,7 @@ ORACLE_SQL = {
     "sport_type_variants": SPORT_TYPE_VARIANTS,
     "update_tokens": UPDATE_TOKENS,
     "upsert_tokens": UPSERT_TOKENS,
+    "merge_token_batches": MERGE_TOKEN_BATCHES,
     "lookup_tokens": LOOKUP_TOKENS,
     "conform_bronze_athletes": CONFORM_BRONZE_ATHLETES,
     "athlete_personal_records": ATHLETE_PERSONAL_RECORDS,

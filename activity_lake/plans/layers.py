@@ -10,14 +10,18 @@ from pyspark.sql import functions as F
 
 from activity_lake.operators import bronze, gold, silver
 from activity_lake.operators.checks import assert_no_violations, key_violations, profile_tables
-from activity_lake.schemas import BRONZE_ACTIVITY_COLUMNS, LANDED_GEAR
+from activity_lake.schemas import BRONZE_ACTIVITY_COLUMNS, LANDED_GEAR, TABLE_BY_NAME
 from activity_lake.session import lake_dir, use_utc
 from activity_lake.sources.lake import (
     RAW_TABLES,
+    lake_state,
+    open_version,
     read_layer_table,
     read_raw,
     read_raw_or_empty,
-    write_layer_table,
+    replace_table,
+    switch_tables,
+    write_version,
 )
 
 # Load time stamped on bronze gear when the caller gives none: a fixed value
@@ -64,8 +68,10 @@ def conform_bronze_activities(spark: SparkSession, source_dir: str) -> DataFrame
     The stored table also flags the rows whose start date text did not parse.
     """
     use_utc(spark)
-    table = bronze.activities_table(read_raw(spark, source_dir, "activity_records"))
-    return replace_table(spark, lake_dir(spark, source_dir), "bronze.activities", table).select(*BRONZE_ACTIVITY_COLUMNS)
+    acts = read_raw(spark, source_dir, "activity_records")
+    buckets = bronze.buckets_for(acts.count())
+    return replace_table(spark, lake_dir(spark, source_dir), "bronze.activities", bronze.activities_table(acts, buckets),
+                         athlete_buckets=buckets).select(*BRONZE_ACTIVITY_COLUMNS)
 
 
 def conform_bronze_athletes(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -99,10 +105,8 @@ GOLD_BUILDERS = {
 def _gold_job(spark: SparkSession, source_dir: str, qualified: str) -> DataFrame:
     # Gold needs no dimension attribute: aggregate the enriched activities,
     # replace the gold table and return what it now holds.
-    root = lake_dir(spark, source_dir)
     out = GOLD_BUILDERS[qualified](enriched_activities(spark, source_dir, "metrics"))
-    write_layer_table(out, root, qualified)
-    return read_layer_table(spark, root, qualified)
+    return replace_table(spark, lake_dir(spark, source_dir), qualified, out)
 
 
 def daily_summary(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -150,42 +154,58 @@ def check_constraints(spark: SparkSession, source_dir: str) -> DataFrame:
     return built_table_checks(spark, source_dir)
 
 
-def bronze_tables(acts: DataFrame, athletes: DataFrame, gear: DataFrame) -> dict[str, DataFrame]:
+def bronze_tables(acts: DataFrame, athletes: DataFrame, gear: DataFrame,
+                  buckets: int = bronze.ATHLETE_BUCKETS) -> dict[str, DataFrame]:
     """The bronze tables as stored, by name, over landed records."""
     return {
         "bronze.athlete": bronze.conform_athletes(athletes),
-        "bronze.activities": bronze.activities_table(acts),
+        "bronze.activities": bronze.activities_table(acts, buckets),
         "bronze.gears": bronze.conform_gear(gear, DEFAULT_LOAD_TIME),
     }
 
 
-def replace_table(spark: SparkSession, root: str, name: str, df: DataFrame) -> DataFrame:
-    """Write a lake table and return it as read back."""
-    write_layer_table(df, root, name)
-    return read_layer_table(spark, root, name)
+def landed_through(*records: DataFrame) -> str | None:
+    """The latest landing time of all records."""
+    latest = reduce(DataFrame.unionByName, [df.agg(F.max("landed_at").alias("t")) for df in records])
+    return latest.agg(F.date_format(F.max("t"), "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")).first()[0]
 
 
 def build_layers(spark: SparkSession, root: str, acts: DataFrame, athletes: DataFrame, gear: DataFrame) -> None:
     """Replace the bronze, silver and gold tables under `root` by those of the landed records.
 
-    The keys are checked first, on the few columns that decide them, so a
-    violation leaves every table as it was. Silver joins the written
+    All eight are written beside the old ones, which readers keep until every
+    table stands and the written keys are found in order. Silver joins the written
     dimensions, and gold is aggregated from the written silver: each layer is
     computed once, and a hot athlete's join is split over several tasks.
     """
-    built = bronze_tables(acts, athletes, gear)
-    keys = silver.enriched_activities(acts, reads="metrics")
-    assert_no_violations(
-        key_violations(built["bronze.athlete"], "bronze.athlete", ["id"])
-        .unionByName(key_violations(built["bronze.gears"], "bronze.gears", ["id"]))
-        .unionByName(key_violations(keys, "silver.activities_enriched", ["activity_id"])))
-    written = {name: replace_table(spark, root, name, df) for name, df in built.items()}
+    buckets = bronze.buckets_for(acts.count())
+    new = {name: write_version(df, root, name) for name, df in bronze_tables(acts, athletes, gear, buckets).items()}
     enriched = silver.with_dimensions(
-        silver.enriched_activities(acts), silver.athlete_attributes(written["bronze.athlete"]),
-        silver.gear_attributes(written["bronze.gears"]))
-    enriched = replace_table(spark, root, "silver.activities_enriched", enriched)
-    for name, build in GOLD_BUILDERS.items():
-        write_layer_table(build(enriched), root, name)
+        silver.enriched_activities(acts),
+        silver.athlete_attributes(open_version(spark, root, "bronze.athlete", new["bronze.athlete"])),
+        silver.gear_attributes(open_version(spark, root, "bronze.gears", new["bronze.gears"])))
+    new["silver.activities_enriched"] = write_version(enriched, root, "silver.activities_enriched")
+    check_written_keys(spark, root, new)
+    new |= gold_versions(root, open_version(spark, root, "silver.activities_enriched", new["silver.activities_enriched"]))
+    switch_tables(spark, root, new, athlete_buckets=buckets, landed_through=landed_through(acts, athletes, gear))
+
+
+def check_written_keys(spark: SparkSession, root: str, versions: dict[str, dict]) -> None:
+    """Fail if a written version repeats or lacks a key."""
+    assert_no_violations(reduce(DataFrame.unionByName, [
+        key_violations(open_version(spark, root, name, entry), name, TABLE_BY_NAME[name].key)
+        for name, entry in versions.items()]))
+
+
+def gold_versions(root: str, enriched: DataFrame) -> dict[str, dict]:
+    """New versions of the gold tables, from written silver rows."""
+    return {name: write_version(build(enriched), root, name) for name, build in GOLD_BUILDERS.items()}
+
+
+def is_current(spark: SparkSession, source_dir: str) -> bool:
+    """Whether the lake was built from all that has landed in `source_dir`."""
+    notes = lake_state(spark, lake_dir(spark, source_dir))["notes"]
+    return "landed_through" in notes and notes["landed_through"] == landed_through(*landed(spark, source_dir))
 
 
 def refresh_layers(spark: SparkSession, source_dir: str) -> DataFrame:

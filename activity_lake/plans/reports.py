@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from activity_lake.operators import analytics as A
-from activity_lake.operators import changes, energy, gold, quality, sessions, silver
+from activity_lake.operators import changes, energy, gold, history, quality, sessions, silver
 from activity_lake.operators.bronze import latest_gear
 from activity_lake.operators.silver import athlete_dimension, gear_dimension
 from activity_lake.plans.layers import enriched_activities, landed
@@ -190,3 +190,11 @@ def sport_type_classifier(spark: SparkSession, source_dir: str) -> DataFrame:
 
     features = models.classifier_features(enriched_activities(spark, source_dir, "metrics"))
     return models.label_missing_sport_types(written(features, f"{lake_dir(spark, source_dir)}/sport_features"))
+
+
+def profile_at_activity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each activity with the weight, place and membership its athlete had on record at the start."""
+    acts = enriched_activities(spark, source_dir, "metrics").select("activity_id", "athlete_id", "start_date")
+    fetches = read_raw(spark, source_dir, "athlete_profiles").select("id", *history.PROFILE_VALUE_COLUMNS, "landed_at")
+    versions = written(history.profile_versions(fetches.distinct()), f"{lake_dir(spark, source_dir)}/profile_versions")
+    return history.profile_at(acts, versions, ["weight", "city", "country", "premium"])

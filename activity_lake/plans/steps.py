@@ -74,7 +74,7 @@ def sink_parquet_partitioned(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def sink_jdbc_overwrite(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Replace a database table's rows (truncating, keeping its definition) and read it back."""
+    """Replace a database table's rows in one transaction, keeping its definition, and read it back."""
     jdbc.write_jdbc(layers.daily_summary(spark, source_dir), LOCAL_SERVING_URL, "gold.daily_summary")
     return jdbc.read_jdbc(spark, LOCAL_SERVING_URL, "gold.daily_summary")
 
@@ -87,15 +87,12 @@ def sink_bronze_json(spark: SparkSession, source_dir: str) -> DataFrame:
 def scan_jdbc_keyed(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stored credentials of the athletes whose pages are fetched, read from the database.
 
-    The store is published to the database, then joined with the keys inside
-    Spark, so no key list passes through the driver.
+    The store is published to the database, which then joins it with the keys.
     """
-    store = read_raw(spark, source_dir, "token_store")
-    jdbc.write_jdbc(store, LOCAL_SERVING_URL, "config.token_store")
-    keys = read_raw(spark, source_dir, "activity_pages").select("athlete_id").distinct()
-    db = jdbc.read_jdbc(spark, LOCAL_SERVING_URL, "config.token_store", split_by="athlete_id")
-    return db.join(keys, "athlete_id", "left_semi").select("athlete_id", "access_token", "refresh_token",
-                                                           "expires_at")
+    jdbc.write_jdbc(read_raw(spark, source_dir, "token_store"), LOCAL_SERVING_URL, "config.token_store")
+    return jdbc.lookup_by_key(
+        read_raw(spark, source_dir, "activity_pages"), LOCAL_SERVING_URL, "config.token_store", "athlete_id",
+        ["athlete_id", "access_token", "refresh_token", "expires_at"], f"{lake_dir(spark, source_dir)}/found_tokens")
 
 
 def flatten_structs(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -173,6 +173,8 @@ class TableSpec:
     key: tuple[str, ...]
     partition_by: tuple[str, ...] = ()
     sort_by: tuple[str, ...] = ()
+    # Columns with Bloom filters: a lookup by one of them skips row groups without its value.
+    find_by: tuple[str, ...] = ()
 
     @property
     def qualified(self) -> str:
@@ -183,7 +185,7 @@ class TableSpec:
 # catalog and publisher alike.
 TABLES = [
     TableSpec("bronze", "athlete", ("id",)),
-    TableSpec("bronze", "activities", ("id",), ("athlete_bucket",), ("athlete_id",)),
+    TableSpec("bronze", "activities", ("id",), ("athlete_bucket",), ("athlete_id", "gear_id"), ("gear_id",)),
     TableSpec("bronze", "gears", ("id",)),
     TableSpec("silver", "activities_enriched", ("activity_id",), ("year", "month"), ("day",)),
     TableSpec("gold", "daily_summary", ("day",)),

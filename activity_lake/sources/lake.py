@@ -1,11 +1,17 @@
-"""Reading raw tables and reading/writing lake tables (`{root}/{layer}/{table}`).
-
-Writes replace a whole table. Partitioned tables are laid out so that scans
-prune directories (partition columns) and row groups (sorted columns).
+"""Reading raw tables, and writing lake tables in versions that readers switch to together.
+
+A table's rows lie under `{root}/{layer}/{table}/v=<version>`, in folders by partition
+column, sorted so that scans prune folders and row groups. A new version is written
+beside the old one. Which folders make up each table stands in a numbered file
+under `{root}/_versions`; the highest number holds. Writing that file is the last step
+of a job, so readers see all of its tables or none, and a version may share the
+folders it doesn't change with the one before.
 """
 
 from __future__ import annotations
 
+import json
+import uuid
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
@@ -47,17 +53,8 @@ def table_path(root: str, qualified: str) -> str:
     return f"{root.rstrip('/')}/{layer}/{name}"
 
 
-def is_written(spark: SparkSession, path: str) -> bool:
-    """Whether a Parquet table stands at `path`."""
-    try:
-        spark.read.parquet(path)
-    except AnalysisException:
-        return False
-    return True
-
-
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
-                sort_by: Sequence[str] = (), mode: str = "overwrite") -> None:
+                sort_by: Sequence[str] = (), mode: str = "overwrite", options: dict | None = None) -> None:
     """Replace the table at `path` with `df`, as Parquet.
 
     With partition columns, rows are rebalanced on them: a hash shuffle that
@@ -70,19 +67,124 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
         out = out.hint("rebalance", *partition_by)
     if partition_by or sort_by:
         out = out.sortWithinPartitions(*partition_by, *sort_by)
-    w = out.write.mode(mode)
+    w = out.write.mode(mode).options(**(options or {}))
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
 
 
-def write_layer_table(df: DataFrame, root: str, qualified: str) -> str:
-    """Write a registered lake table with its declared layout; returns its path."""
-    spec = TABLE_BY_NAME[qualified]
-    path = table_path(root, qualified)
-    write_table(df, path, spec.partition_by, spec.sort_by)
-    return path
+def _files(spark: SparkSession, path: str) -> tuple:
+    """Hadoop's file system for `path`, and the path as it wants it."""
+    at = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return at.getFileSystem(spark._jsc.hadoopConfiguration()), at
+
+
+def lake_state(spark: SparkSession, root: str) -> dict:
+    """What readers see: `number`, `tables` (schema and folders of each) and `notes`."""
+    fs, folder = _files(spark, f"{root}/_versions")
+    names = [f.getPath() for f in fs.listStatus(folder)] if fs.exists(folder) else []
+    newest = max((n for n in names if n.getName().endswith(".json")), key=lambda n: n.getName(), default=None)
+    if newest is None:
+        return {"number": 0, "tables": {}, "notes": {}}
+    return json.loads(spark.read.text(newest.toString(), wholetext=True).first()[0])
+
+
+def write_version(df: DataFrame, root: str, qualified: str) -> dict:
+    """Write rows of a table beside its current ones; returns what `switch_tables` takes."""
+    spec = TABLE_BY_NAME.get(qualified)
+    partition_by, sort_by = (spec.partition_by, spec.sort_by) if spec else ((), ())
+    version = f"v={uuid.uuid4().hex}"
+    bloom = {f"parquet.bloom.filter.enabled#{c}": "true" for c in (spec.find_by if spec else ())}
+    write_table(df, f"{table_path(root, qualified)}/{version}", partition_by, sort_by, options=bloom)
+    folders = [version]
+    if partition_by:
+        fs, found = _files(df.sparkSession, "/".join([table_path(root, qualified), version, *(f"{c}=*" for c in partition_by)]))
+        folders = ["/".join(f.getPath().toString().split("/")[-len(partition_by) - 1:]) for f in fs.globStatus(found)]
+    return {"schema": df.schema.json(), "folders": sorted(folders)}
+
+
+def open_version(spark: SparkSession, root: str, qualified: str, entry: dict) -> DataFrame:
+    """The rows of a written version."""
+    schema = T.StructType.fromJson(json.loads(entry["schema"]))
+    path, folders = table_path(root, qualified), entry["folders"]
+    if not folders:
+        return spark.createDataFrame([], schema)
+    reader = spark.read.schema(schema)
+    if "/" in folders[0]:
+        reader = reader.option("basePath", path)
+    return reader.parquet(*(f"{path}/{f}" for f in folders)).select(*schema.names)
+
+
+def switch_tables(spark: SparkSession, root: str, tables: dict[str, dict], **notes) -> None:
+    """Let readers and the catalogue see new versions of `tables`, all at once.
+
+    Fails if another job has switched tables meanwhile.
+    """
+    state = lake_state(spark, root)
+    new = {"number": state["number"] + 1, "tables": {**state["tables"], **tables}, "notes": {**state["notes"], **notes}}
+    fs, draft = _files(spark, f"{root}/_versions/draft-{uuid.uuid4().hex}")
+    out = fs.create(draft)
+    out.write(json.dumps(new).encode())
+    out.close()
+    if not fs.rename(draft, _files(spark, f"{root}/_versions/{new['number']:010d}.json")[1]):
+        raise RuntimeError(f"another job has switched the tables under {root}; run this one again")
+    for name, catalogued in new["notes"].get("catalogue", {}).items():
+        if name in tables:
+            register_version(spark, root, name, catalogued, tables[name])
+
+
+def in_catalogue(spark: SparkSession, root: str, catalogued: str) -> bool:
+    """Whether a catalogue table of this name stands for a table under `root`."""
+    return spark.catalog.tableExists(catalogued) and any(
+        r.value == root for r in spark.sql(f"SHOW TBLPROPERTIES {catalogued}").where("key = 'lake'").collect())
+
+
+def register_version(spark: SparkSession, root: str, qualified: str, catalogued: str, entry: dict) -> None:
+    """Point a catalogue table at the folders of a version."""
+    if not in_catalogue(spark, root, catalogued):
+        return
+    path, spec = table_path(root, qualified), TABLE_BY_NAME[qualified]
+    if not spec.partition_by:
+        spark.sql(f"ALTER TABLE {catalogued} SET LOCATION '{path}/{entry['folders'][0]}'")
+        return
+
+    def values(partition: str) -> str:
+        pairs = (part.split("=") for part in partition.split("/")[-len(spec.partition_by):])
+        return "PARTITION (" + ", ".join(f"{k}={'null' if v.startswith('__HIVE') else v}" for k, v in pairs) + ")"
+
+    wanted = {values(f): f for f in entry["folders"]}
+    held = [values(r.partition) for r in spark.sql(f"SHOW PARTITIONS {catalogued}").collect()]
+    if held:
+        spark.sql(f"ALTER TABLE {catalogued} DROP IF EXISTS {', '.join(held)}")
+    if wanted:
+        added = " ".join(f"{v} LOCATION '{path}/{f}'" for v, f in wanted.items())
+        spark.sql(f"ALTER TABLE {catalogued} ADD {added}")
+    spark.catalog.refreshTable(catalogued)
+
+
+def replace_table(spark: SparkSession, root: str, qualified: str, df: DataFrame, **notes) -> DataFrame:
+    """Replace one lake table and return it as read back."""
+    switch_tables(spark, root, {qualified: write_version(df, root, qualified)}, **notes)
+    return read_layer_table(spark, root, qualified)
 
 
 def read_layer_table(spark: SparkSession, root: str, qualified: str) -> DataFrame:
-    return spark.read.parquet(table_path(root, qualified))
+    """A lake table as last switched to."""
+    return open_version(spark, root, qualified, lake_state(spark, root)["tables"][qualified])
+
+
+def replace_partitions(spark: SparkSession, root: str, qualified: str, changed: DataFrame, before: DataFrame) -> dict:
+    """A new version of a partitioned table in which `changed` rows replace those of the same key.
+
+    `before` holds key and partition columns of the replaced rows. Only partitions
+    that lose or gain a row are written; the others keep their folders and files.
+    """
+    spec, entry = TABLE_BY_NAME[qualified], lake_state(spark, root)["tables"][qualified]
+    columns = list(spec.partition_by)
+    touched = {"/".join(f"{c}={'__HIVE_DEFAULT_PARTITION__' if r[c] is None else r[c]}" for c in columns)
+               for r in changed.select(*columns).unionByName(before.select(*columns)).distinct().collect()}
+    old = {f: f.split("/", 1)[1] in touched for f in entry["folders"]}
+    kept = open_version(spark, root, qualified, {**entry, "folders": [f for f, hit in old.items() if hit]})
+    rows = kept.join(changed.select(*spec.key), list(spec.key), "left_anti").select(*changed.columns).unionByName(changed)
+    written_folders = write_version(rows, root, qualified)["folders"] if touched else []
+    return {**entry, "folders": sorted([*(f for f, hit in old.items() if not hit), *written_folders])}

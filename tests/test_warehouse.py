@@ -2,13 +2,16 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from activity_lake.operators import bronze
-from activity_lake.plans import warehouse
+from activity_lake.plans import layers, warehouse
+from activity_lake.schemas import LANDED_ACTIVITY, TABLES
+from activity_lake.session import lake_dir
 from activity_lake.sources import files, jdbc
-from tests.fixtures import activity
-from activity_lake.schemas import LANDED_ACTIVITY
+from activity_lake.sources.lake import lake_state, read_layer_table
+from tests.fixtures import activity, edge_activities, edge_athletes
 
 
 def test_csv_round_trip_keeps_every_value(spark, scratch):
@@ -39,18 +42,69 @@ def test_catalog_create_and_drop_keep_files(spark, sf001):
     assert os.path.isdir(f"{lake_dir(spark, sf001)}/gold/daily_summary".replace("file:", ""))
 
 
-def test_jdbc_truncate_keeps_table(spark):
+def test_loaded_table_keeps_its_definition_and_rows_on_failure(spark, scratch):
     url = "jdbc:derby:memory:lake_test;create=true"
     df = spark.range(5).select(F.col("id").alias("k"), F.lit("x").alias("v"))
     jdbc.write_jdbc(df, url, "t_keep")
+    with jdbc._connection(spark, url, None) as connection:
+        jdbc._run(connection, 'ALTER TABLE t_keep ALTER COLUMN "k" NOT NULL', 'ALTER TABLE t_keep ADD PRIMARY KEY ("k")')
     jdbc.write_jdbc(df.where("k < 2"), url, "t_keep")
     assert jdbc.read_jdbc(spark, url, "t_keep").count() == 2
-    got = jdbc.lookup_by_key(spark, url, "t_keep", "k", [1], ["k"]).collect()
-    assert [r.k for r in got] == [1]
+    for bad in (df.union(df), df.withColumn("v", F.raise_error(F.lit("stopped")).cast("string"))):
+        with pytest.raises(Exception):
+            jdbc.write_jdbc(bad, url, "t_keep")
+        assert sorted(r.k for r in jdbc.read_jdbc(spark, url, "t_keep").collect()) == [0, 1]
+    with jdbc._connection(spark, url, None) as connection:
+        tables = connection.getMetaData().getTables(None, None, "T_KEEP_%", None)
+        assert not tables.next()
 
 
-def test_lookup_reads_one_bucket(spark, sf001):
-    df = warehouse.lookup_athlete_activities(spark, sf001)
-    assert df.where("athlete_id <> 9999991").count() == 0 and df.count() > 0
-    plan = df._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters" in plan or "athlete_bucket" in plan
+def test_only_rows_of_the_keys_leave_the_database(spark, scratch):
+    url = "jdbc:derby:memory:lake_test;create=true"
+    jdbc.write_jdbc(spark.range(100).select(F.col("id").alias("k"), (F.col("id") * 2).alias("v")), url, "t_keyed")
+    keys = spark.createDataFrame([(3,), (50,), (50,), (None,), (900,)], "k long")
+    got = jdbc.lookup_by_key(keys, url, "t_keyed", "k", ["k", "v"], f"{scratch}/found", partitions=3)
+    assert sorted(map(tuple, got.collect())) == [(3, 6), (50, 100)]
+    assert jdbc.lookup_by_key(keys.where("k > 500"), url, "t_keyed", "k", ["k", "v"], f"{scratch}/none").count() == 0
+
+
+def scanned_rows(df):
+    """Rows that the scans of an executed query hand on: those of the row groups read."""
+    df.collect()
+    def walk(plan):
+        found = [plan] if plan.nodeName().startswith("Scan parquet") else []
+        children = [plan.executedPlan()] if plan.nodeName() == "AdaptiveSparkPlan" else [
+            plan.children().apply(i) for i in range(plan.children().size())]
+        return found + [p for c in children for p in walk(c)]
+    return sum(p.metrics().apply("numOutputRows").value() for p in walk(df._jdf.queryExecution().executedPlan()))
+
+
+def test_lookups_only_read_the_parts_that_can_match(spark, scratch):
+    # Each athlete has one pair of shoes; small row groups stand for a large table.
+    rows = [activity(i, i % 400, "Run", "2024-05-01T06:00:00Z", 1000.0, 60, 2.5, 1.0, f"g{i % 400}", []) for i in range(8000)]
+    spark.createDataFrame(rows, LANDED_ACTIVITY).write.parquet(f"{scratch}/activity_records.parquet")
+    edge_athletes(spark).write.parquet(f"{scratch}/athlete_profiles.parquet")
+    got = warehouse.lookup_gear_activities(spark, scratch, "g7")
+    assert sorted(r.id for r in got.collect()) == list(range(7, 8000, 400))
+    before = lake_state(spark, lake_dir(spark, scratch))["number"]
+    assert scanned_rows(warehouse.lookup_gear_activities(spark, scratch, "g7")) < 2000
+    assert scanned_rows(warehouse.lookup_athlete_activities(spark, scratch, 7)) < 2000
+    assert warehouse.lookup_gear_activities(spark, scratch, "G7").count() == 0
+    assert lake_state(spark, lake_dir(spark, scratch))["number"] == before
+
+
+def test_tables_created_first_show_every_later_refresh(spark, scratch):
+    names = {"silver.activities_enriched": "curated.workouts"}
+    edge_activities(spark).write.parquet(f"{scratch}/activity_records.parquet")
+    edge_athletes(spark).write.parquet(f"{scratch}/athlete_profiles.parquet")
+    state = warehouse.create_layer_tables(spark, scratch, names)
+    assert ("curated", "workouts") in set(map(tuple, state.collect())) and spark.table("curated.workouts").count() == 0
+    layers.refresh_layers(spark, scratch)
+    root = lake_dir(spark, scratch)
+    for spec in TABLES:
+        shown = spark.table(names.get(spec.qualified, spec.qualified))
+        stored = read_layer_table(spark, root, spec.qualified)
+        assert shown.count() == stored.count() > 0 or spec.qualified == "bronze.gears"
+        assert set(shown.columns) == set(stored.columns)
+    warehouse.drop_layers(spark, scratch, ["bronze", "gold", "curated"])
+    assert read_layer_table(spark, root, "silver.activities_enriched").count() == 5
