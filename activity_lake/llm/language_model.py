@@ -1,6 +1,6 @@
 """Language-model scores of whole documents.
 
-Words are counted over all training documents. The most frequent ones are the
+Words are counted over all training documents. The 1,023 most frequent ones are the
 vocabulary of a recurrent model (`recurrent_model`); all others fall into tail
 classes by their last letters, within which their smoothed counts decide. The
 model learns from every training document in a few rounds: tasks train copies
@@ -162,7 +162,7 @@ def document_likelihoods(docs: DataFrame, trained_on: str, id_col: str = "doc_id
                     .withColumn("level", F.floor(F.log("n") * 20).cast("int")), "word-counts")
     train_documents = texts.where("trained").count()
     least = _least_level(counts)
-    frequent = counts.where(F.col("level") >= least).toPandas().sort_values(["n", "word"], ascending=[False, True])
+    frequent = counts.where(F.col("level") >= least).toPandas().sort_values(["c", "word"], ascending=[False, True])
     model_words = frequent.iloc[:MODEL_WORDS - 1]
     tail = F.col("word").bitwiseAND(TAILS - 1).alias("tail_class")
     masses = counts.where("c > 0").groupBy(tail).agg(F.count("*").alias("distinct"), F.sum("c").alias("c")).toPandas().set_index("tail_class")
