@@ -1,19 +1,22 @@
-"""Toxicity by the nearest labelled examples under exact TF-IDF cosine.
-
-Texts are vectors over the terms that labelled toxic documents use far more
-often than clean ones. Examples with equal vectors are one index entry with
-their label counts. The index keeps, per term and block of entries, the
-largest weight in the block, so a query visits blocks in order of the best
-cosine they could hold and stops as soon as no other block can change its
-neighbours: the result is exact.
-
-Neighbours vote with the square of their cosine, smoothed towards the toxic
-share of all examples, which keeps the score a calibrated probability. A text
-without any of the terms gets the toxic share of the examples without them.
-The neighbours' ids are the evidence for a score.
-
-Terms and index are fitted on at most `max_examples` labelled documents, those
-whose ids hash lowest; every document is scored.
+"""Toxicity by the nearest labelled examples under exact TF-IDF cosine of whole texts.
+
+All words of the labelled examples stand in an inverted index. A word weighs
+by its rarity among all documents and by its relevance: how much more often
+toxic examples use it than clean ones. No word is left out, so every document
+with a word of any example has neighbours.
+
+The postings of a word are cut into blocks of examples, each with its largest
+weight. These maxima bound the cosine of a whole block, so a search reads the
+most promising blocks first and then only those that can still change the
+neighbours: the result is exact. Examples of like vocabulary are numbered next
+to each other, which makes the bounds tight.
+
+Neighbours vote with the square of their cosine, relative to the best one, and
+one more vote goes to the toxic share of all examples, which keeps the score a
+calibrated probability. The neighbours' ids are the evidence for a score.
+
+The index is fitted on at most `max_examples` labelled texts, those whose ids
+hash lowest; word rarity is counted over all documents, and every one is scored.
 """
 
 from __future__ import annotations
@@ -23,6 +26,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,120 +34,142 @@ from activity_lake.llm.storage import stored
 from activity_lake.llm.words import word_blocks
 
 SEPARATORS = bytes(b for b in range(128) if not chr(b).isalnum())
-BLOCK, MAX_TERMS = 64, 4096
-Vector = tuple[tuple[int, ...], tuple[int, ...]]
+BLOCK, FIRST_BLOCKS = 64, 8
 
 
-def term_counts(texts: pa.Array, terms: np.ndarray) -> Iterator[Vector]:
-    """Numbers of the sorted `terms` that each text holds, and how often it does."""
+def word_counts(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The distinct word hashes of each text, ascending, and how often it holds them."""
     for block in word_blocks(texts, SEPARATORS):
-        at = np.minimum(np.searchsorted(terms, block.hashes), max(len(terms) - 1, 0))
-        hits = np.flatnonzero(terms[at] == block.hashes) if len(terms) else np.zeros(0, np.int64)
-        cuts = np.searchsorted(hits, block.splits)
-        for a, b in zip(cuts[:-1], cuts[1:]):
-            found, counts = np.unique(at[hits[a:b]], return_counts=True) if b > a else ((), ())
-            yield tuple(map(int, found)), tuple(map(int, counts))
+        for a, b in zip(block.splits[:-1], block.splits[1:]):
+            yield np.unique(block.hashes[a:b], return_counts=True)
+
+
+def _ranges(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The numbers of all ranges, one range after the other."""
+    lengths = ends - starts
+    return np.arange(lengths.sum()) + np.repeat(starts - np.cumsum(lengths) + lengths, lengths)
 
 
 @dataclass
 class ExampleIndex:
-    """Distinct example vectors by block, with the largest weight of each term in each block."""
+    """Posting lists by term. A run is the part of a list within one block of
+    examples: those of term t are `runs[t]` to `runs[t + 1]`, and the postings
+    of run r are `postings[r]` to `postings[r + 1]`."""
 
     terms: np.ndarray
-    idf: np.ndarray
-    weights: np.ndarray
+    scale: np.ndarray
+    runs: np.ndarray
+    block: np.ndarray
     best: np.ndarray
+    postings: np.ndarray
+    example: np.ndarray
+    weight: np.ndarray
     toxic: np.ndarray
-    count: np.ndarray
-    ids: list[int]
+    ids: np.ndarray
     prior: float
-    without_terms: float
-
-    def _unit(self, vector: Vector) -> np.ndarray:
-        w = (1 + np.log(np.array(vector[1], np.float64))) * self.idf[list(vector[0])]
-        return w / np.sqrt((w * w).sum())
-
-    def nearest(self, vector: Vector, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Entries and cosines, best first, until they stand for k examples; ties by entry number."""
-        query, of = self._unit(vector), list(vector[0])
-        bounds = query @ self.best[of]
-        found, cosines = np.zeros(0, np.int64), np.zeros(0)
-        for block in np.argsort(-bounds, kind="stable"):
-            if len(found) and self.count[found].sum() >= k and bounds[block] < cosines[-1] - 1e-9:
-                break
-            entries = np.arange(block * BLOCK, min((block + 1) * BLOCK, len(self.count)))
-            scores = query @ self.weights[of][:, entries]
-            found, cosines = np.concatenate([found, entries[scores > 0]]), np.concatenate([cosines, scores[scores > 0]])
-            order = np.lexsort((found, -np.round(cosines, 9)))
-            enough = int(np.searchsorted(np.cumsum(self.count[found[order]]), k)) + 1
-            found, cosines = found[order[:enough]], cosines[order[:enough]]
-        return found, cosines
-
-    def score(self, vector: Vector, k: int) -> tuple[float, list[int]]:
-        if not vector[0] or not len(self.count):
-            return self.without_terms, []
-        found, cosines = self.nearest(vector, k)
-        votes = cosines ** 2
-        score = (votes @ self.toxic[found] + self.prior) / (votes @ self.count[found] + 1)
-        return float(score), [self.ids[i] for i in found]
-
-
-def build_index(terms: np.ndarray, document_share: np.ndarray, examples: list[tuple[int, int, Vector]]) -> ExampleIndex:
-    """From (id, label, vector) of each example; `document_share` is that of the documents with each term."""
-    entries: dict[Vector, list[int]] = {}
-    for doc, label, vector in sorted(examples):
-        entry = entries.setdefault(vector, [0, 0, doc])
-        entry[0] += label
-        entry[1] += 1
-    prior = (sum(label for _, label, _ in examples) + 0.5) / (len(examples) + 1)
-    bare = entries.pop(((), ()), [0, 0, 0])
-    order = sorted(entries)
-    idf = -np.log(np.maximum(document_share, 1e-9)) + 1
-    index = ExampleIndex(terms, idf, np.zeros((len(terms), len(order))), np.zeros((len(terms), -(-len(order) // BLOCK))),
-                         np.array([entries[v][0] for v in order], float), np.array([entries[v][1] for v in order], float),
-                         [entries[v][2] for v in order], prior, (bare[0] + prior) / (bare[1] + 1))
-    for i, vector in enumerate(order):
-        index.weights[list(vector[0]), i] = index._unit(vector)
-    for b in range(index.best.shape[1]):
-        index.best[:, b] = index.weights[:, b * BLOCK:(b + 1) * BLOCK].max(axis=1)
-    return index
-
-
-def _term_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each word of a batch, the numbers of documents and of toxic documents with it."""
+    wordless: float
+
+    def query(self, words: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The terms of a text and their weights, as a vector of length 1."""
+        at = np.minimum(np.searchsorted(self.terms, words), max(len(self.terms) - 1, 0))
+        known = self.terms[at] == words if len(self.terms) else np.zeros(len(words), bool)
+        weights = (1 + np.log(counts[known])) * self.scale[at[known]]
+        return at[known], weights / max(np.sqrt(weights @ weights), 1e-12)
+
+    def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """The k examples of largest cosine above 0 and their cosines, best first; ties by number."""
+        runs = _ranges(self.runs[terms], self.runs[terms + 1])
+        weights = np.repeat(weights, self.runs[terms + 1] - self.runs[terms])
+        blocks = self.block[runs]
+        bounds = np.bincount(blocks, weights * self.best[runs], -(-len(self.ids) // BLOCK))
+        first = np.zeros(len(bounds), bool)
+        first[np.argsort(-bounds, kind="stable")[:FIRST_BLOCKS]] = True
+        cosines = self._cosines(runs, weights, first[blocks])
+        least = np.partition(cosines, -k)[-k] if len(cosines) > k else 0.0
+        cosines += self._cosines(runs, weights, (~first & (bounds >= least - 1e-6))[blocks])
+        found = np.flatnonzero(cosines >= max(np.partition(cosines, -k)[-k] if len(cosines) > k else 0.0, 1e-12))
+        found = found[np.lexsort((found, -cosines[found]))][:k]
+        return found, cosines[found]
+
+    def _cosines(self, runs: np.ndarray, weights: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+        """The sum over the chosen runs for every example."""
+        starts, ends = self.postings[runs[chosen]], self.postings[runs[chosen] + 1]
+        at = _ranges(starts, ends)
+        return np.bincount(self.example[at], np.repeat(weights[chosen], ends - starts) * self.weight[at], len(self.ids))
+
+    def score(self, words: np.ndarray, counts: np.ndarray, k: int) -> tuple[float, np.ndarray]:
+        if not len(words):
+            return self.wordless, self.ids[:0]
+        found, cosines = self.nearest(*self.query(words, counts), k)
+        if not len(found):
+            return self.prior, self.ids[:0]
+        votes = (cosines / cosines[0]) ** 2
+        return float((votes @ self.toxic[found] + self.prior) / (votes.sum() + 1)), self.ids[found]
+
+
+def relevance(toxic: np.ndarray, clean: np.ndarray, n_toxic: float, n_clean: float) -> np.ndarray:
+    """1 for words that toxic examples do not use, and more the more they prefer a word. Squared,
+    so that a few telling words count in a long text."""
+    return np.log2(2 + (toxic / max(n_toxic, 1)) / ((clean + 1) / max(n_clean, 1))) ** 2
+
+
+def build_index(ids: np.ndarray, toxic: np.ndarray, lengths: np.ndarray, words: np.ndarray, counts: np.ndarray,
+                terms: np.ndarray, rarity: np.ndarray) -> ExampleIndex:
+    """From each example's id, toxic share and number of distinct words, all examples'
+    words and counts one after the other, and the rarity of the sorted distinct `terms`."""
+    prior = (toxic.sum() + 0.5) / (len(ids) + 1)
+    bare = toxic[lengths == 0]
+    ids, toxic, lengths = ids[lengths > 0], toxic[lengths > 0], lengths[lengths > 0]
+    example, term = np.repeat(np.arange(len(ids)), lengths), np.searchsorted(terms, words)
+    n = np.bincount(term, minlength=len(terms))
+    bad = np.bincount(term, toxic[example], len(terms))
+    scale = rarity * relevance(bad, n - bad, toxic.sum(), len(ids) - toxic.sum())
+    weight = (1 + np.log(counts)) * scale[term]
+    weight /= np.sqrt(np.bincount(example, weight ** 2, len(ids)))[example]
+
+    # Number examples by their commonest word, which tells the language, then by their heaviest.
+    last = np.cumsum(lengths) - 1
+    common, heavy = (term[np.lexsort((by, example))][last] for by in (n[term], weight))
+    order = np.lexsort((heavy, common))
+    example = np.argsort(order)[example]
+
+    by_term = np.lexsort((example, term))
+    example, term, weight = example[by_term], term[by_term], weight[by_term].astype(np.float32)
+    block = example // BLOCK
+    starts = np.flatnonzero(np.diff(term, prepend=-1) | np.diff(block, prepend=-1))
+    best = np.maximum.reduceat(weight, starts) if len(starts) else weight
+    return ExampleIndex(terms, scale, np.searchsorted(term[starts], np.arange(len(terms) + 1)), block[starts].astype(np.int32), best,
+                        np.append(starts, len(term)).astype(np.int32), example.astype(np.int32), weight, toxic[order], ids[order],
+                        float(prior), float((bare.sum() + prior) / (len(bare) + 1)))
+
+
+def _example_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        label = batch["label"].to_numpy(zero_copy_only=False)
-        words, toxic = [np.zeros(0, np.uint64)], [np.zeros(0)]
-        for block in word_blocks(batch["text"], SEPARATORS):
-            for i, (a, b) in enumerate(zip(block.splits[:-1], block.splits[1:]), block.first_row):
-                words.append(np.unique(block.hashes[a:b]))
-                toxic.append(np.full(len(words[-1]), float(label[i])))
-        term, place, count = np.unique(np.concatenate(words), return_inverse=True, return_counts=True)
-        hits = np.bincount(place, np.concatenate(toxic), len(term)).astype(np.int64)
-        yield pa.RecordBatch.from_arrays([pa.array(term.view(np.int64)), pa.array(count), pa.array(hits)], ["term", "n", "n_toxic"])
-
-
-def _example_vectors(terms: np.ndarray):
+        found = list(word_counts(batch["text"]))
+        yield pa.RecordBatch.from_arrays(
+            [batch["id"], batch["toxic"], pa.array([w.view(np.int64) for w, _ in found], pa.list_(pa.int64())),
+             pa.array([c for _, c in found], pa.list_(pa.int64()))], ["id", "toxic", "words", "counts"])
+
+
+def _documents_with(terms: np.ndarray):
+    """How many documents of a partition hold each of the sorted terms."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        n = np.zeros(len(terms) + 1, np.int64)
         for batch in batches:
-            vectors = list(term_counts(batch["text"], terms))
-            yield pa.RecordBatch.from_arrays(
-                [batch["id"], batch["label"], *(pa.array([v[k] for v in vectors], pa.list_(pa.int32())) for k in (0, 1))],
-                ["id", "label", "terms", "counts"])
+            for block in word_blocks(batch["text"], SEPARATORS):
+                at = np.searchsorted(terms, block.hashes)
+                at[terms[np.minimum(at, len(terms) - 1)] != block.hashes] = len(terms)
+                document = np.repeat(np.arange(len(block.splits) - 1), np.diff(block.splits))
+                n += np.bincount(np.unique(document * (len(terms) + 1) + at) % (len(terms) + 1), minlength=len(n))
+        held = np.flatnonzero(n[:-1])
+        yield pa.RecordBatch.from_arrays([pa.array(held), pa.array(n[held])], ["term", "n"])
     return run
 
 
 def _scored(index: ExampleIndex, k: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[Vector, tuple[float, list[int]]] = {}
         for batch in batches:
-            if len(known) > 100_000:
-                known.clear()
-            rows = []
-            for vector in term_counts(batch["text"], index.terms):
-                if vector not in known:
-                    known[vector] = index.score(vector, k)
-                rows.append(known[vector])
+            rows = [index.score(words, counts, k) for words, counts in word_counts(batch["text"])]
             yield pa.RecordBatch.from_arrays(
                 [batch["id"], pa.array([r[0] for r in rows], pa.float64()), pa.array([r[1] for r in rows], pa.list_(pa.int64()))],
                 ["id", "score", "evidence"])
@@ -151,29 +177,29 @@ def _scored(index: ExampleIndex, k: int):
 
 
 def toxicity_scores(docs: DataFrame, examples: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                    label_col: str = "toxic", k: int = 15, max_examples: int = 40_000) -> DataFrame:
-    """One row per document: id, score (probability of label 1) and the evidence, ids of near examples.
-
-    `examples` holds ids with labels 0 or 1; NULL labels are skipped. NULL and
-    empty texts hold no terms. Repeated rows are scored each for itself. Other
-    columns are ignored. Without toxic examples no term stands out, and every
-    score is the smoothed toxic share.
+                    label_col: str = "toxic", k: int = 15, max_examples: int = 10_000) -> DataFrame:
+    """One row per document: id, score (probability of label 1) and the evidence, ids of the nearest examples.
+
+    `examples` holds ids with labels 0 or 1; NULL labels are skipped. Examples
+    of one text are one neighbour, with the mean of their labels and the
+    smallest id. NULL and empty texts have no words and get the toxic share of
+    such examples; texts that share no word with any example get that of all.
+    Repeated rows are scored each for itself. Other columns are ignored.
     """
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
+    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
     labels = examples.select(F.col(id_col).cast("long").alias("id"), F.col(label_col).cast("int").alias("label"))
     # At most max_examples rows of two numbers reach every task.
     sample = labels.where("id IS NOT NULL AND label IS NOT NULL").orderBy(F.xxhash64("id"), "id", "label").limit(max_examples)
-    known = stored(texts.join(F.broadcast(sample), "id"), "labelled-texts")
-    n, toxic = known.select(F.count("*"), F.coalesce(F.sum("label"), F.lit(0))).first()
-    used = known.mapInArrow(_term_documents, "term long, n long, n_toxic long").groupBy("term").agg(
-        F.sum("n").alias("n"), F.sum("n_toxic").alias("n_toxic")).where("n_toxic >= 3")
-    # How far the count among toxic documents lies above that expected from the overall share.
-    share = max(toxic, 1) / max(n, 1)
-    surprise = (F.col("n_toxic") - F.col("n") * share) / F.sqrt(F.col("n") * share * (1 - share) + 0.25)
-    chosen = used.where(F.col("n_toxic") > 4 * share * F.col("n")).where(surprise > 5).orderBy(surprise.desc(), "term").limit(MAX_TERMS).toPandas()
-    terms = chosen["term"].to_numpy(np.int64).view(np.uint64)
-    order = np.argsort(terms)
-    vectors = known.mapInArrow(_example_vectors(terms[order]), "id long, label int, terms array<int>, counts array<int>").toPandas()
-    rows = [(int(r.id), int(r.label), (tuple(map(int, r.terms)), tuple(map(int, r.counts)))) for r in vectors.itertuples()]
-    index = build_index(terms[order], chosen["n"].to_numpy(float)[order] / max(n, 1), rows)
+    known = texts.join(F.broadcast(sample), "id").groupBy("text").agg(F.min("id").alias("id"), F.avg("label").alias("toxic"))
+    known = stored(known.orderBy(F.xxhash64("id"), "id", "text").limit(max_examples), "labelled-texts")
+    fitted = known.mapInArrow(_example_words, "id long, toxic double, words array<bigint>, counts array<bigint>").toArrow()
+    fitted = fitted.sort_by("id")
+    words, counts = (fitted[name].combine_chunks().flatten().to_numpy() for name in ("words", "counts"))
+    words, lengths = words.view(np.uint64), pc.list_value_length(fitted["words"]).to_numpy()
+    terms = np.unique(words)
+    rarity = np.ones(len(terms))
+    if len(terms):
+        held = texts.mapInArrow(_documents_with(terms), "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).toArrow()
+        rarity[held["term"].to_numpy()] = np.log((1 + texts.count()) / held["n"].to_numpy())
+    index = build_index(fitted["id"].to_numpy(), fitted["toxic"].to_numpy(), lengths, words, counts, terms, rarity)
     return texts.mapInArrow(_scored(index, k), "id long, score double, evidence array<bigint>").withColumnRenamed("id", id_col)

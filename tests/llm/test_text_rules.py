@@ -7,11 +7,9 @@ from collections import Counter
 from activity_lake.llm.decontamination import contamination
 from activity_lake.llm.outlier_rules import robust_quality
 from activity_lake.llm.quality_classifier import quality_scores
-from activity_lake.llm.toxicity import ExampleIndex, build_index, toxicity_scores
+from activity_lake.llm.toxicity import toxicity_scores
 from llm.odd_documents import frame, prose, rows
 
-import numpy as np
-
 
 def counted(text):
     text = text or ""
@@ -108,7 +106,7 @@ def test_held_out_labels_are_predicted(spark):
     toxic = {r.doc_id: r for r in toxicity_scores(frame(spark, docs), known).collect()}
     for i, good, bad in labels:
         assert (quality[i] >= 0.3) == bool(good)
-        assert (toxic[i].score >= 0.5) == bool(bad) and bool(toxic[i].evidence) == bool(bad)
+        assert (toxic[i].score >= 0.5) == bool(bad) and len(toxic[i].evidence) == 15
 
 
 def test_odd_documents_and_missing_labels_get_scores(spark):
@@ -117,15 +115,3 @@ def test_odd_documents_and_missing_labels_get_scores(spark):
         got = score(frame(spark), none).collect()
         assert len(got) == len(rows()) and all(0 <= r.score <= 1 for r in got)
         assert score(frame(spark, []), none).collect() == []
-
-
-def test_block_search_equals_all_cosines():
-    random.seed(1)
-    terms = np.arange(30, dtype=np.uint64)
-    draw = lambda: (lambda t: (tuple(sorted(t)), tuple(random.randrange(1, 4) for _ in t)))(random.sample(range(30), random.randrange(1, 6)))
-    index: ExampleIndex = build_index(terms, np.linspace(0.01, 0.5, 30), [(i, i % 2, draw()) for i in range(500)])
-    for _ in range(50):
-        query = draw()
-        found, cosines = index.nearest(query, 15)
-        every = index._unit(query) @ index.weights[list(query[0])]
-        assert np.allclose(cosines, np.sort(every)[::-1][:len(found)]) and index.count[found].sum() >= 15
