@@ -5,11 +5,11 @@ by its rarity among all documents and by its relevance: how much more often
 toxic examples use it than clean ones. No word is left out, so every document
 with a word of any example has neighbours.
 
-The postings of a word are cut into blocks of examples, each with its largest
-weight. These maxima bound the cosine of a whole block, so a search reads the
-most promising blocks first and then only those that can still change the
-neighbours: the result is exact. Examples of like vocabulary are numbered next
-to each other, which makes the bounds tight.
+The lists of the commonest words are long. They are cut into blocks of examples,
+each with its largest weight. A search reads the short lists, adds these maxima
+to bound every cosine, and looks into the long lists only for examples that can
+still be among the neighbours: the result is exact. Examples of like vocabulary
+are numbered next to each other, which makes the bounds tight.
 
 Neighbours vote with the square of their cosine, relative to the best one, and
 one more vote goes to the toxic share of all examples, which keeps the score a
@@ -34,7 +34,7 @@ from activity_lake.llm.storage import stored
 from activity_lake.llm.words import word_blocks
 
 SEPARATORS = bytes(b for b in range(128) if not chr(b).isalnum())
-BLOCK, FIRST_BLOCKS = 64, 8
+BLOCK, COMMON_WORDS, FIRST = 32, 512, 128
 
 
 def word_counts(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -52,18 +52,20 @@ def _ranges(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
 
 @dataclass
 class ExampleIndex:
-    """Posting lists by term. A run is the part of a list within one block of
-    examples: those of term t are `runs[t]` to `runs[t + 1]`, and the postings
-    of run r are `postings[r]` to `postings[r + 1]`."""
+    """The short list of term t is `example` and `weight` from `postings[t]` to
+    `postings[t + 1]`. A common term has a `column` instead (else -1), with a
+    weight for every example in `common` and for every block in `best`;
+    `length` is that of each example's weights in `common`."""
 
     terms: np.ndarray
     scale: np.ndarray
-    runs: np.ndarray
-    block: np.ndarray
-    best: np.ndarray
     postings: np.ndarray
     example: np.ndarray
     weight: np.ndarray
+    column: np.ndarray
+    common: np.ndarray
+    best: np.ndarray
+    length: np.ndarray
     toxic: np.ndarray
     ids: np.ndarray
     prior: float
@@ -78,24 +80,24 @@ class ExampleIndex:
 
     def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """The k examples of largest cosine above 0 and their cosines, best first; ties by number."""
-        runs = _ranges(self.runs[terms], self.runs[terms + 1])
-        weights = np.repeat(weights, self.runs[terms + 1] - self.runs[terms])
-        blocks = self.block[runs]
-        bounds = np.bincount(blocks, weights * self.best[runs], -(-len(self.ids) // BLOCK))
-        first = np.zeros(len(bounds), bool)
-        first[np.argsort(-bounds, kind="stable")[:FIRST_BLOCKS]] = True
-        cosines = self._cosines(runs, weights, first[blocks])
-        least = np.partition(cosines, -k)[-k] if len(cosines) > k else 0.0
-        cosines += self._cosines(runs, weights, (~first & (bounds >= least - 1e-6))[blocks])
-        found = np.flatnonzero(cosines >= max(np.partition(cosines, -k)[-k] if len(cosines) > k else 0.0, 1e-12))
-        found = found[np.lexsort((found, -cosines[found]))][:k]
-        return found, cosines[found]
-
-    def _cosines(self, runs: np.ndarray, weights: np.ndarray, chosen: np.ndarray) -> np.ndarray:
-        """The sum over the chosen runs for every example."""
-        starts, ends = self.postings[runs[chosen]], self.postings[runs[chosen] + 1]
+        columns, short = self.column[terms], self.column[terms] < 0
+        starts, ends = self.postings[terms[short]], self.postings[terms[short] + 1]
         at = _ranges(starts, ends)
-        return np.bincount(self.example[at], np.repeat(weights[chosen], ends - starts) * self.weight[at], len(self.ids))
+        sums = np.bincount(self.example[at], np.repeat(weights[short], ends - starts) * self.weight[at], len(self.ids))
+        columns, weights = columns[~short], weights[~short].astype(np.float32)
+        # What the common terms can add: no more than their block's maxima, nor than the product of both lengths.
+        most = np.repeat(np.einsum("cb,c->b", self.best[columns], weights), BLOCK)[:len(sums)]
+        bounds = sums + np.minimum(most, self.length * np.sqrt((weights ** 2).sum()))
+        exact = lambda rows: sums[rows] + np.einsum("cr,c->r", self.common[np.ix_(columns, rows)], weights)
+        first = np.argpartition(-bounds, FIRST)[:FIRST] if len(bounds) > FIRST else np.arange(len(bounds))
+        cosines = exact(first)
+        least = np.partition(cosines, -k)[-k] if len(cosines) > k else 0.0
+        bounds[first] = -1
+        others = np.flatnonzero(bounds >= least - 1e-6)
+        found, cosines = np.concatenate([first, others]), np.concatenate([cosines, exact(others)])
+        order = np.lexsort((found, -cosines))[:k]
+        order = order[cosines[order] > 1e-12]
+        return found[order], cosines[order]
 
     def score(self, words: np.ndarray, counts: np.ndarray, k: int) -> tuple[float, np.ndarray]:
         if not len(words):
@@ -133,14 +135,18 @@ def build_index(ids: np.ndarray, toxic: np.ndarray, lengths: np.ndarray, words:
     order = np.lexsort((heavy, common))
     example = np.argsort(order)[example]
 
+    column = np.full(len(terms), -1)
+    top = np.argsort(-n, kind="stable")[:COMMON_WORDS]
+    column[top] = np.arange(len(top))
+    long = column[term] >= 0
+    matrix = np.zeros((len(top), -(-len(ids) // BLOCK) * BLOCK), np.float32)
+    matrix[column[term[long]], example[long]] = weight[long]
+    best = matrix.reshape(len(top), -(-len(ids) // BLOCK), BLOCK).max(axis=2)
+    example, term, weight = example[~long], term[~long], weight[~long]
     by_term = np.lexsort((example, term))
-    example, term, weight = example[by_term], term[by_term], weight[by_term].astype(np.float32)
-    block = example // BLOCK
-    starts = np.flatnonzero(np.diff(term, prepend=-1) | np.diff(block, prepend=-1))
-    best = np.maximum.reduceat(weight, starts) if len(starts) else weight
-    return ExampleIndex(terms, scale, np.searchsorted(term[starts], np.arange(len(terms) + 1)), block[starts].astype(np.int32), best,
-                        np.append(starts, len(term)).astype(np.int32), example.astype(np.int32), weight, toxic[order], ids[order],
-                        float(prior), float((bare.sum() + prior) / (len(bare) + 1)))
+    return ExampleIndex(terms, scale, np.searchsorted(term[by_term], np.arange(len(terms) + 1)), example[by_term],
+                        weight[by_term].astype(np.float32), column, matrix[:, :len(ids)], best,
+                        np.sqrt((matrix[:, :len(ids)] ** 2).sum(axis=0)), toxic[order], ids[order], float(prior), float((bare.sum() + prior) / (len(bare) + 1)))
 
 
 def _example_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -51,24 +51,25 @@ def test_evidence_is_the_nearest_of_all_examples(spark):
         assert r.doc_id < 110 or (r.score >= 0.5) == (r.doc_id % 6 == 0)
 
 
-def test_blocks_left_out_hold_no_neighbour():
+def test_examples_left_out_are_no_neighbours():
     rng = np.random.default_rng(5)
-    terms, n = np.arange(400, dtype=np.uint64), 30 * BLOCK
-    vectors = [np.sort(rng.choice(400, rng.integers(1, 12), replace=False)) for _ in range(n)]
+    terms, n = np.arange(900, dtype=np.uint64), 30 * BLOCK + 7
+    vectors = [np.sort(rng.choice(900, rng.integers(1, 60), replace=False)) for _ in range(n)]
     lengths = np.array([len(v) for v in vectors])
     counts = rng.integers(1, 5, lengths.sum())
     index = build_index(np.arange(n), rng.integers(0, 2, n).astype(float), lengths, np.concatenate(vectors).astype(np.uint64),
-                        counts, terms, rng.uniform(0.1, 5, 400))
+                        counts, terms, rng.uniform(0.1, 5, 900))
+    plain = np.zeros((n, 900))
+    plain[np.repeat(np.arange(n), lengths), np.concatenate(vectors)] = 1 + np.log(counts)
+    plain *= index.scale
+    plain /= np.linalg.norm(plain, axis=1, keepdims=True)
     for _ in range(100):
-        words = np.sort(rng.choice(420, rng.integers(1, 15), replace=False)).astype(np.uint64)
+        words = np.sort(rng.choice(920, rng.integers(1, 40), replace=False)).astype(np.uint64)
         known, weights = index.query(words, rng.integers(1, 5, len(words)))
-        plain = np.zeros(n)
-        for t, w in zip(known, weights):
-            at = slice(index.postings[index.runs[t]], index.postings[index.runs[t + 1]])
-            plain[index.example[at]] += w * index.weight[at]
+        every = plain[:, known] @ weights
         found, cosines = index.nearest(known, weights, 15)
-        best = np.sort(plain)[::-1][:15]
-        assert np.allclose(cosines, best[best > 0]) and np.allclose(plain[found], cosines)
+        best = np.sort(every)[::-1][:15]
+        assert np.allclose(cosines, best[best > 0], atol=1e-6) and np.allclose(every[index.ids[found]], cosines, atol=1e-6)
 
 
 def test_odd_examples(spark):
