@@ -102,9 +102,15 @@ class Surrogates:
             for i in halves[h]:
                 alphabet, at = places[i]
                 values[h], sizes[h] = values[h] * len(alphabet) + at, sizes[h] * len(alphabet)
+        # The next string in a keyed order of all strings of the pattern: never `text` itself.
         for r in range(ROUNDS):
             h = r % 2
             values[h] = (values[h] + self._number(kind, r, pattern, values[1 - h])) % sizes[h]
+        carry, values[0] = divmod(values[0] + 1, sizes[0])
+        values[1] = (values[1] + carry) % sizes[1]
+        for r in reversed(range(ROUNDS)):
+            h = r % 2
+            values[h] = (values[h] - self._number(kind, r, pattern, values[1 - h])) % sizes[h]
         out = list(text)
         for h in (0, 1):
             for i in reversed(halves[h]):

@@ -32,9 +32,18 @@ def test_letters_of_any_script_are_permuted(letters):
     s = Surrogates("key")
     values = {a + b + c for a in letters for b in letters for c in letters}
     new = {v: s.permuted(v, "t") for v in values}
-    assert len(set(new.values())) == len(values) and sum(v == n for v, n in new.items()) < 0.05 * len(values)
+    assert len(set(new.values())) == len(values) and not any(v == n for v, n in new.items())
 
 
 @pytest.mark.parametrize("text", ["at 12:30:45 sharp", "std::vector", "in 2001 2002 2003", "1 612 345 678 people", "a :: b 1"])
 def test_other_text_stays(text):
     assert Surrogates("key").replace(text) == (text, [])
+
+
+def test_short_values_never_stay():
+    s = Surrogates("key")
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    for kind, ending in (("name", ""), ("email", "@a.org")):
+        values = [a + b + ending for a in letters for b in letters]
+        new = [s.of(kind, v) for v in values]
+        assert len(set(new)) == len(values) and not any(v.split("@")[0] == n.split("@")[0] for v, n in zip(values, new))
