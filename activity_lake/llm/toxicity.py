@@ -122,7 +122,8 @@ def build_index(ids: np.ndarray, toxic: np.ndarray, lengths: np.ndarray, words:
     prior = (toxic.sum() + 0.5) / (len(ids) + 1)
     bare = toxic[lengths == 0]
     ids, toxic, lengths = ids[lengths > 0], toxic[lengths > 0], lengths[lengths > 0]
-    example, term = np.repeat(np.arange(len(ids)), lengths), np.searchsorted(terms, words)
+    example = np.repeat(np.arange(len(ids), dtype=np.int32), lengths)
+    term = np.searchsorted(terms, words).astype(np.int32)
     n = np.bincount(term, minlength=len(terms))
     bad = np.bincount(term, toxic[example], len(terms))
     scale = rarity * relevance(bad, n - bad, toxic.sum(), len(ids) - toxic.sum())
@@ -133,7 +134,7 @@ def build_index(ids: np.ndarray, toxic: np.ndarray, lengths: np.ndarray, words:
     last = np.cumsum(lengths) - 1
     common, heavy = (term[np.lexsort((by, example))][last] for by in (n[term], weight))
     order = np.lexsort((heavy, common))
-    example = np.argsort(order)[example]
+    example = np.argsort(order).astype(np.int32)[example]
 
     column = np.full(len(terms), -1)
     top = np.argsort(-n, kind="stable")[:COMMON_WORDS]
@@ -144,7 +145,7 @@ def build_index(ids: np.ndarray, toxic: np.ndarray, lengths: np.ndarray, words:
     best = matrix.reshape(len(top), -(-len(ids) // BLOCK), BLOCK).max(axis=2)
     example, term, weight = example[~long], term[~long], weight[~long]
     by_term = np.lexsort((example, term))
-    return ExampleIndex(terms, scale, np.searchsorted(term[by_term], np.arange(len(terms) + 1)), example[by_term],
+    return ExampleIndex(terms, scale, np.searchsorted(term[by_term], np.arange(len(terms) + 1)), example[by_term].astype(np.intp),
                         weight[by_term].astype(np.float32), column, matrix[:, :len(ids)], best,
                         np.sqrt((matrix[:, :len(ids)] ** 2).sum(axis=0)), toxic[order], ids[order], float(prior), float((bare.sum() + prior) / (len(bare) + 1)))
 
@@ -154,7 +155,7 @@ def _example_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         found = list(word_counts(batch["text"]))
         yield pa.RecordBatch.from_arrays(
             [batch["id"], batch["toxic"], pa.array([w.view(np.int64) for w, _ in found], pa.list_(pa.int64())),
-             pa.array([c for _, c in found], pa.list_(pa.int64()))], ["id", "toxic", "words", "counts"])
+             pa.array([c for _, c in found], pa.list_(pa.int32()))], ["id", "toxic", "words", "counts"])
 
 
 def _documents_with(terms: np.ndarray):
@@ -198,7 +199,7 @@ def toxicity_scores(docs: DataFrame, examples: DataFrame, id_col: str = "doc_id"
     sample = labels.where("id IS NOT NULL AND label IS NOT NULL").orderBy(F.xxhash64("id"), "id", "label").limit(max_examples)
     known = texts.join(F.broadcast(sample), "id").groupBy("text").agg(F.min("id").alias("id"), F.avg("label").alias("toxic"))
     known = stored(known.orderBy(F.xxhash64("id"), "id", "text").limit(max_examples), "labelled-texts")
-    fitted = known.mapInArrow(_example_words, "id long, toxic double, words array<bigint>, counts array<bigint>").toArrow()
+    fitted = known.mapInArrow(_example_words, "id long, toxic double, words array<bigint>, counts array<int>").toArrow()
     fitted = fitted.sort_by("id")
     words, counts = (fitted[name].combine_chunks().flatten().to_numpy() for name in ("words", "counts"))
     words, lengths = words.view(np.uint64), pc.list_value_length(fitted["words"]).to_numpy()
