@@ -7,9 +7,10 @@ with a word of any example has neighbours.
 
 The lists of the commonest words are long. They are cut into blocks of examples,
 each with its largest weight. A search reads the short lists, adds these maxima
-to bound every cosine, and looks into the long lists only for examples that can
-still be among the neighbours: the result is exact. Examples of like vocabulary
-are numbered next to each other, which makes the bounds tight.
+to bound the cosines of every block, and reads a block of the long lists only if
+a neighbour can still be in it: the result is exact. Examples of like vocabulary
+are numbered next to each other, which makes the bounds tight. Some documents are
+searched together, so that one product serves all those that reach a block.
 
 Neighbours vote with the square of their cosine, relative to the best one, and
 one more vote goes to the toxic share of all examples, which keeps the score a
@@ -23,6 +24,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +36,7 @@ from activity_lake.llm.storage import stored
 from activity_lake.llm.words import word_blocks
 
 SEPARATORS = bytes(b for b in range(128) if not chr(b).isalnum())
-BLOCK, COMMON_WORDS, FIRST = 32, 512, 128
+BLOCK, COMMON_WORDS, TOGETHER = 32, 512, 128
 
 
 def word_counts(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -44,24 +46,17 @@ def word_counts(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
             yield np.unique(block.hashes[a:b], return_counts=True)
 
 
-def _ranges(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """The numbers of all ranges, one range after the other."""
-    lengths = ends - starts
-    return np.arange(lengths.sum()) + np.repeat(starts - np.cumsum(lengths) + lengths, lengths)
-
-
 @dataclass
 class ExampleIndex:
-    """The short list of term t is `example` and `weight` from `postings[t]` to
-    `postings[t + 1]`. A common term has a `column` instead (else -1), with a
-    weight for every example in `common` and for every block in `best`;
-    `length` is that of each example's weights in `common`."""
+    """The short list of term t is `entries` from `postings[t]` to `postings[t + 1]`,
+    each an example's number and a weight of 32 bits each. A common term has a `column` instead (else -1): `common` holds
+    its weights by block, term and example of the block, `best` its largest weight in
+    each block, and `length` the largest length of such weights of a block's examples."""
 
     terms: np.ndarray
     scale: np.ndarray
     postings: np.ndarray
-    example: np.ndarray
-    weight: np.ndarray
+    entries: np.ndarray
     column: np.ndarray
     common: np.ndarray
     best: np.ndarray
@@ -78,35 +73,48 @@ class ExampleIndex:
         weights = (1 + np.log(counts[known])) * self.scale[at[known]]
         return at[known], weights / max(np.sqrt(weights @ weights), 1e-12)
 
-    def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The k examples of largest cosine above 0 and their cosines, best first; ties by number."""
-        columns, short = self.column[terms], self.column[terms] < 0
-        starts, ends = self.postings[terms[short]], self.postings[terms[short] + 1]
-        at = _ranges(starts, ends)
-        sums = np.bincount(self.example[at], np.repeat(weights[short], ends - starts) * self.weight[at], len(self.ids))
-        columns, weights = columns[~short], weights[~short].astype(np.float32)
-        # What the common terms can add: no more than their block's maxima, nor than the product of both lengths.
-        most = np.repeat(np.einsum("cb,c->b", self.best[columns], weights), BLOCK)[:len(sums)]
-        bounds = sums + np.minimum(most, self.length * np.sqrt((weights ** 2).sum()))
-        exact = lambda rows: sums[rows] + np.einsum("cr,c->r", self.common[np.ix_(columns, rows)], weights)
-        first = np.argpartition(-bounds, FIRST)[:FIRST] if len(bounds) > FIRST else np.arange(len(bounds))
-        cosines = exact(first)
-        least = np.partition(cosines, -k)[-k] if len(cosines) > k else 0.0
-        bounds[first] = -1
-        others = np.flatnonzero(bounds >= least - 1e-6)
-        found, cosines = np.concatenate([first, others]), np.concatenate([cosines, exact(others)])
-        order = np.lexsort((found, -cosines))[:k]
-        order = order[cosines[order] > 1e-12]
-        return found[order], cosines[order]
-
-    def score(self, words: np.ndarray, counts: np.ndarray, k: int) -> tuple[float, np.ndarray]:
-        if not len(words):
-            return self.wordless, self.ids[:0]
-        found, cosines = self.nearest(*self.query(words, counts), k)
-        if not len(found):
-            return self.prior, self.ids[:0]
-        votes = (cosines / cosines[0]) ** 2
-        return float((votes @ self.toxic[found] + self.prior) / (votes.sum() + 1)), self.ids[found]
+    def _short_sums(self, terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """What the short lists of some terms add to the cosine of each example."""
+        starts, ends = self.postings[terms], self.postings[terms + 1]
+        lists = [slice(a, b) for a, b in zip(starts.tolist(), ends.tolist())]
+        read = np.concatenate([self.entries[:0], *[self.entries[at] for at in lists]])
+        examples, parts = read.view(np.int32)[::2], read.view(np.float32)[1::2]
+        return np.bincount(examples, np.repeat(weights, ends - starts) * parts, len(self.common) * BLOCK)
+
+    def nearest(self, queries: list[tuple[np.ndarray, np.ndarray]], k: int) -> list[tuple[np.ndarray, np.ndarray]]:
+        """For each query the k examples of largest cosine above 0 and their cosines, best first."""
+        if not len(self.ids):
+            return [(np.zeros(0, int), np.zeros(0))] * len(queries)
+        sums = np.zeros((len(queries), len(self.common), BLOCK), np.float32)
+        common = np.zeros((len(queries), len(self.best)), np.float32)
+        for i, (terms, weights) in enumerate(queries):
+            column = self.column[terms]
+            common[i, column[column >= 0]] = weights[column >= 0]
+            sums[i] = self._short_sums(terms[column < 0], weights[column < 0]).reshape(-1, BLOCK)
+        # Common terms add no more than their block's maxima, nor than the product of both lengths.
+        most = np.minimum(common @ self.best, np.linalg.norm(common, axis=1)[:, None] * self.length)
+        bounds, flat = sums.max(axis=2) + most, sums.reshape(len(queries), -1)
+        k = min(k, len(self.ids))
+        # No neighbour is worse than the k-th best by short lists alone.
+        least = np.partition(flat, -k, axis=1)[:, -k]
+        reached = bounds >= least[:, None] - 1e-5
+        for block in range(len(self.common)):
+            rows = np.flatnonzero(reached[:, block])
+            sums[rows, block] += common[rows] @ self.common[block]
+        found = np.argpartition(flat, -k, axis=1)[:, -k:]
+        cosines = np.take_along_axis(flat, found, axis=1)
+        order = np.lexsort((found, -cosines))
+        best = [(f[o], c[o]) for f, c, o in zip(found, cosines, order)]
+        return [(f[c > 1e-6], c[c > 1e-6].astype(float)) for f, c in best]
+
+    def scores(self, texts: list[tuple[np.ndarray, np.ndarray]], k: int) -> Iterator[tuple[float, np.ndarray]]:
+        """The score of each text, given as distinct words and counts, and its neighbours' ids."""
+        for (words, _), (found, cosines) in zip(texts, self.nearest([self.query(*t) for t in texts], k)):
+            if len(found):
+                votes = (cosines / cosines[0]) ** 2
+                yield float((votes @ self.toxic[found] + self.prior) / (votes.sum() + 1)), self.ids[found]
+            else:
+                yield self.prior if len(words) else self.wordless, self.ids[:0]
 
 
 def relevance(toxic: np.ndarray, clean: np.ndarray, n_toxic: float, n_clean: float) -> np.ndarray:
@@ -140,14 +148,15 @@ def build_index(ids: np.ndarray, toxic: np.ndarray, lengths: np.ndarray, words:
     top = np.argsort(-n, kind="stable")[:COMMON_WORDS]
     column[top] = np.arange(len(top))
     long = column[term] >= 0
-    matrix = np.zeros((len(top), -(-len(ids) // BLOCK) * BLOCK), np.float32)
-    matrix[column[term[long]], example[long]] = weight[long]
-    best = matrix.reshape(len(top), -(-len(ids) // BLOCK), BLOCK).max(axis=2)
+    matrix = np.zeros((-(-len(ids) // BLOCK), len(top), BLOCK), np.float32)
+    matrix[example[long] // BLOCK, column[term[long]], example[long] % BLOCK] = weight[long]
     example, term, weight = example[~long], term[~long], weight[~long]
     by_term = np.lexsort((example, term))
-    return ExampleIndex(terms, scale, np.searchsorted(term[by_term], np.arange(len(terms) + 1)), example[by_term].astype(np.intp),
-                        weight[by_term].astype(np.float32), column, matrix[:, :len(ids)], best,
-                        np.sqrt((matrix[:, :len(ids)] ** 2).sum(axis=0)), toxic[order], ids[order], float(prior), float((bare.sum() + prior) / (len(bare) + 1)))
+    entries = np.stack([example[by_term], weight[by_term].astype(np.float32).view(np.int32)], axis=1)
+    return ExampleIndex(terms, scale, np.searchsorted(term[by_term], np.arange(len(terms) + 1)), entries.view(np.int64).ravel(),
+                        column, matrix, np.ascontiguousarray(matrix.max(axis=2).T),
+                        np.sqrt(np.einsum("bce,bce->be", matrix, matrix).max(axis=1)), toxic[order], ids[order], float(prior),
+                        float((bare.sum() + prior) / (len(bare) + 1)))
 
 
 def _example_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -176,7 +185,8 @@ def _documents_with(terms: np.ndarray):
 def _scored(index: ExampleIndex, k: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [index.score(words, counts, k) for words, counts in word_counts(batch["text"])]
+            texts = word_counts(batch["text"])
+            rows = [row for group in iter(lambda: list(islice(texts, TOGETHER)), []) for row in index.scores(group, k)]
             yield pa.RecordBatch.from_arrays(
                 [batch["id"], pa.array([r[0] for r in rows], pa.float64()), pa.array([r[1] for r in rows], pa.list_(pa.int64()))],
                 ["id", "score", "evidence"])

@@ -67,7 +67,7 @@ def test_examples_left_out_are_no_neighbours():
         words = np.sort(rng.choice(920, rng.integers(1, 40), replace=False)).astype(np.uint64)
         known, weights = index.query(words, rng.integers(1, 5, len(words)))
         every = plain[:, known] @ weights
-        found, cosines = index.nearest(known, weights, 15)
+        (found, cosines), _ = index.nearest([(known, weights), (known[:1], weights[:1])], 15)
         best = np.sort(every)[::-1][:15]
         assert np.allclose(cosines, best[best > 0], atol=1e-6) and np.allclose(every[index.ids[found]], cosines, atol=1e-6)
 
