@@ -144,15 +144,16 @@ def robust_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     fixed limits. Sources with under `least` of them are measured against all
     documents of their language, and languages with under `least` against all
     documents. NULL and empty texts have no words and fail. NULL
-    languages and sources are groups of their own. Repeated rows count each.
+    languages and sources are groups of their own. Repeated rows count each, and
+    rows whose ids are NULL or repeat are judged each by its own text.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(lang_col).cast("string").alias("lang"),
                        F.col(source_col).cast("string").alias("source"), F.col(text_col).alias("text"))
     rows = text_statistics(rows)
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    rows = stored(rows.select("*", failed.alias("base_failed"), *[c.alias(f"x_{i}") for i, c in enumerate(_vector())]), "text-statistics")
+    rows = stored(rows.select("*", F.monotonically_increasing_id().alias("row"), failed.alias("base_failed"), *[c.alias(f"x_{i}") for i, c in enumerate(_vector())]), "text-statistics")
     names, p = list(PARTS), len(PARTS)
-    passed = stored(_grouped(rows.where("NOT base_failed").select("id", "lang", "source", *[f"x_{i}" for i in range(p)]),
+    passed = stored(_grouped(rows.where("NOT base_failed").select("row", "lang", "source", *[f"x_{i}" for i in range(p)]),
                              "lang", "source", least), "grouped-statistics")
     # The first centre and scale: medians, and quartile ranges that fit a normal distribution.
     fed = passed.select(F.explode("feeds").alias("group"), *[f"x_{i}" for i in range(p)])
@@ -167,10 +168,10 @@ def robust_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     scale = CORE_SHARE / _chi2_cdf(inner, p + 2)
     for _ in range(steps):
         shape = stored(_factored(_core_moments(fed.join(shape, "group"), p), names, scale), "group-shapes")
-    far = passed.join(shape, "group").select("id", "lang", "source", *[f"x_{i}" for i in range(p)], _distance(p).alias("distance"))
+    far = passed.join(shape, "group").select("row", _distance(p).alias("distance"))
     limit = chi2_quantile(confidence, p)
-    outliers = stored(far.where(F.col("distance") > limit).groupBy("id").agg(F.max("distance").alias("distance")), "outliers")
-    return rows.join(outliers, "id", "left").select(
+    outliers = stored(far.where(F.col("distance") > limit), "outliers")
+    return rows.join(outliers, "row", "left").select(
         F.col("id").alias(id_col), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
         F.col("distance").alias("outlier_distance"), (~F.col("base_failed") & F.col("distance").isNull()).alias("kept"))
 

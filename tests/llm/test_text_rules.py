@@ -48,6 +48,15 @@ def test_outliers_of_small_sources_and_languages_are_rejected(spark):
     assert len(kept) >= 205
 
 
+def test_rows_without_an_own_id_are_judged_by_their_text(spark):
+    clean = [(i, prose(i, 150), 0, "", 0, "en", "s") for i in range(200)]
+    junk = " ".join(w + "***###" for w in prose(500, 150).split())
+    odd = [(None, junk, 0, "", 0, "en", "s"), (None, prose(501, 150), 0, "", 0, "en", "s"), (3, junk, 0, "", 0, "en", "s")]
+    got = [r for r in robust_quality(frame(spark, clean + odd)).collect() if r.doc_id in (None, 3)]
+    assert sorted((r.doc_id is None, r.n_symbols, r.kept) for r in got) == [
+        (False, 0, True), (False, 900, False), (True, 0, True), (True, 900, False)]
+
+
 def items_in(text, items):
     words = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (t or "").translate({i: i + 32 for i in range(65, 91)}))
     doc, hit, found = words(text), set(), set()
