@@ -1,8 +1,8 @@
 """Chat records of any layout as training text with a loss mask.
 
-A record's layout is known by its fingerprint: a hash of its nested field
-paths, whatever the values. It selects a declarative mapping to canonical turns
-of role and text. Turns are written with control strings around role and text;
+A record's layout is known by its fingerprint: a hash of those nested field
+paths that any layout uses, whatever the values and whatever other fields stand
+beside them. It selects a declarative mapping to canonical turns of role and text. Turns are written with control strings around role and text;
 texts are escaped so that no control string, of this template or another, can
 arise inside them, and unescaping gives back every character.
 """
@@ -12,6 +12,9 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
+from itertools import combinations
+from operator import or_
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -19,24 +22,35 @@ from pyspark.sql import functions as F
 
 START, MIDDLE, END = "<|start|>", "<|text|>", "<|end|>"
 _TURN = re.compile(re.escape(START) + "(.*?)" + re.escape(MIDDLE) + "(.*?)" + re.escape(END), re.DOTALL)
-_SCALARS = r": (?:STRING|VOID|BOOLEAN|TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|BINARY|DATE|TIMESTAMP(?:_NTZ)?|UUID|DECIMAL\(\d+, ?\d+\))"
 
 
 @dataclass(frozen=True)
 class Layout:
     """Where a layout keeps its turns: fields of the elements of a list, or
-    one field per turn with its role; and the canonical names of its roles."""
+    one field per turn with its role, of which some may be missing; and the
+    canonical names of its roles."""
 
     name: str
     turns: tuple[str, str, str] | None = None
     fields: tuple[tuple[str, str], ...] = ()
     roles: tuple[tuple[str, str], ...] = ()
+    optional: tuple[str, ...] = ()
 
-    def paths(self) -> str:
-        """The nested field paths as `field_paths` writes them."""
+    def paths(self) -> list[str]:
+        """The nested field paths that a record of this layout may have."""
         if self.turns:
-            return f"OBJECT<{self.turns[0]}: ARRAY<OBJECT<{', '.join(sorted(self.turns[1:]))}>>>"
-        return f"OBJECT<{', '.join(sorted(f for f, _ in self.fields))}>"
+            items, role, text = self.turns
+            return [f"{items}[]", f"{items}[].{role}", f"{items}[].{text}"]
+        return [f for f, _ in self.fields]
+
+    def fingerprints(self) -> list[Column]:
+        """Those of all records of this layout: an empty list has no fields, and optional ones may be missing."""
+        if self.turns:
+            held = [self.paths()[:1], self.paths()]
+        else:
+            held = [[p for p in self.paths() if p not in missing]
+                    for n in range(len(self.optional) + 1) for missing in combinations(self.optional, n)]
+        return [fingerprint(F.array(*map(F.lit, sorted(paths)))) for paths in held]
 
     def canonical(self, record: Column) -> Column:
         turn = lambda role, text: F.struct(F.coalesce(role, F.lit("")).alias("role"), F.coalesce(text, F.lit("")).alias("text"))
@@ -58,28 +72,51 @@ LAYOUTS = (
     Layout("messages", turns=("messages", "role", "content")),
     Layout("conversations", turns=("conversations", "from", "value"), roles=(("human", "user"), ("gpt", "assistant"))),
     Layout("turns", turns=("turns", "role", "text")),
-    Layout("instruction", fields=(("instruction", "user"), ("output", "assistant"))),
-    Layout("instruction with input", fields=(("instruction", "user"), ("input", "user"), ("output", "assistant"))),
-    Layout("prompt", fields=(("prompt", "user"), ("completion", "assistant"))),
-    Layout("prompt with system", fields=(("system", "system"), ("prompt", "user"), ("response", "assistant"))),
+    Layout("instruction", fields=(("system", "system"), ("instruction", "user"), ("input", "user"), ("output", "assistant")),
+           optional=("system", "input")),
+    Layout("prompt", fields=(("system", "system"), ("prompt", "user"), ("completion", "assistant")), optional=("system",)),
+    Layout("prompt with response", fields=(("system", "system"), ("prompt", "user"), ("response", "assistant")), optional=("system",)),
 )
 
 
-def field_paths(record: Column) -> Column:
-    """The nested field paths of a JSON record, without the values' types."""
-    return F.regexp_replace(F.schema_of_variant(F.try_parse_json(record)), _SCALARS, "")
+def fingerprint(paths: Column) -> Column:
+    """The hash of a sorted array of field paths."""
+    return F.xxhash64(F.array_join(paths, "\n"))
+
+
+def field_paths(record: Column, layouts: tuple[Layout, ...]) -> Column:
+    """The sorted nested field paths of a JSON record that the layouts use; NULL where it is no JSON object.
+
+    Where a known list of turns is present, fields beside it do not count. A field
+    that holds a list or an object is marked, for it is no text.
+    """
+    nested = lambda value: F.coalesce(F.regexp_extract(F.schema_of_variant(value), "^(ARRAY|OBJECT)", 1), F.lit(""))
+    names = lambda fields, prefix: F.transform(F.map_entries(fields), lambda e: F.concat(F.lit(prefix), e["key"], nested(e["value"])))
+    known = lambda paths, of: F.array_sort(F.array_intersect(paths, F.array(*map(F.lit, of))))
+    value = F.try_parse_json(record)
+    top = F.try_variant_get(value, "$", "map<string,variant>")
+    lists = F.array().cast("array<string>")
+    for items in sorted({layout.turns[0] for layout in layouts if layout.turns}):
+        turns = F.try_variant_get(value, f"$.{items}", "array<map<string,variant>>")
+        inside = F.flatten(F.transform(turns, lambda t: names(F.coalesce(t, F.create_map().cast("map<string,variant>")), f"{items}[].")))
+        lists = F.concat(lists, F.coalesce(F.concat(F.array(F.lit(f"{items}[]")), inside), F.array().cast("array<string>")))
+    lists = known(lists, sorted({p for layout in layouts if layout.turns for p in layout.paths()}))
+    fields = known(names(top, ""), sorted({p for layout in layouts if not layout.turns for p in layout.paths()}))
+    return F.when(top.isNotNull(), F.when(F.size(lists) > 0, lists).otherwise(fields))
 
 
 def canonical_turns(records: DataFrame, record_col: str, layouts: tuple[Layout, ...] = LAYOUTS) -> DataFrame:
     """`records` with `fingerprint`, `layout` and `turns`, an array of (role, text).
 
-    NULL roles and texts are empty. A record that is NULL, no valid JSON or of
-    an unknown layout has NULL turns and a NULL layout.
+    NULL roles and texts are empty, and an empty list gives no turns. Fields that
+    no layout uses are ignored. A record that is NULL, no valid JSON or of an
+    unknown layout has NULL turns and a NULL layout; so has one whose texts are
+    lists or objects.
     """
-    with_print = records.withColumn("fingerprint", F.xxhash64(field_paths(F.col(record_col))))
+    with_print = records.withColumn("fingerprint", fingerprint(field_paths(F.col(record_col), layouts)))
     name, turns = F.lit(None).cast("string"), F.lit(None).cast("array<struct<role:string,text:string>>")
     for layout in layouts:
-        same = F.col("fingerprint") == F.xxhash64(F.lit(layout.paths()))
+        same = reduce(or_, [F.col("fingerprint") == known for known in layout.fingerprints()])
         name, turns = F.when(same, layout.name).otherwise(name), F.when(same, layout.canonical(F.col(record_col))).otherwise(turns)
     return with_print.withColumn("layout", name).withColumn("turns", turns)
 
@@ -88,7 +125,8 @@ def turns_as_records(rows: DataFrame, id_col: str, turn_col: str, role_col: str,
     """One JSON record per conversation from a table of one row per turn.
 
     Turns stand in the order of `turn_col`, those of equal number by role and
-    text; repeated rows stay. NULLs come first and NULL texts are empty.
+    text; repeated rows stay. NULLs come first and NULL texts are empty. Rows without
+    an id make up one conversation without an id. An empty table gives none.
     """
     turn = F.struct(F.col(turn_col).alias("at"), F.coalesce(F.col(role_col), F.lit("")).alias("role"),
                     F.coalesce(F.col(text_col), F.lit("")).alias("text"))

@@ -83,6 +83,21 @@ def test_layouts_lead_to_the_same_turns(spark):
     assert [tuple(t) for t in chat.turns] == [("", "q"), ("", "q"), ("assistant", "")] and chat.learnt == [""]
 
 
+def test_other_fields_and_empty_lists(spark):
+    # Made-up chat records.
+    records = ['{"id":5,"messages":[{"role":"user","content":"q","name":"n"},{"role":"assistant","content":null,"tools":[{"a":1}]}]}',
+               '{"messages":[],"prompt":"p"}', '{"turns":[]}', '{"prompt":"q","response":"a","score":0.5}',
+               '{"system":"s","instruction":"q","input":"","output":"a"}',
+               '{"messages":[{"role":"user","content":[{"text":"q"}]}]}', '{"messages":"q"}', '{"prompt":"q"}', '[1]', "", "{}"]
+    df = spark.createDataFrame(list(enumerate(records)), "id long, record string")
+    got = [r.turns and [tuple(t) for t in r.turns] or r.turns for r in canonical_turns(df, "record").orderBy("id").collect()]
+    assert got == [[("user", "q"), ("assistant", "")], [], [], [("user", "q"), ("assistant", "a")],
+                   [("system", "s"), ("user", "q"), ("user", ""), ("assistant", "a")], *[None] * 6]
+    rows = spark.createDataFrame([(None, 0, "user", "q"), (None, 1, "assistant", "a")], "c long, turn long, role string, text string")
+    chats = lambda df: parse_chats(format_chats(turns_as_records(df, "c", "turn", "role", "text"), "c"), "c").collect()
+    assert [(r.c, len(r.turns)) for r in chats(rows)] == [(None, 2)] and chats(rows.limit(0)) == []
+
+
 def test_few_rows_move_with_a_new_shard(spark):
     names = [f"s{i}" for i in range(20)]
     old, new = filled_slots(names, 5003), filled_slots([*names, "s20"], 5003)
