@@ -1,45 +1,51 @@
 """Connected components and the spatial-temporal linking that feeds them.
 
 Components are found by iterative minimum-label propagation over an edge
-DataFrame: each round is one join and one aggregation, and lineage is cut
-with `checkpoint()` into the shared checkpoint folder, so a lost executor
-never replays more than a few rounds. The loop on the driver only counts
-changed labels; no data passes through it.
+DataFrame. Each round's labels are written to the shared folder and read back, so
+a lost executor never replays more than one round, and plans and size estimates
+don't grow with the rounds. The loop on the driver only asks whether a label
+changed; no data passes through it.
 """
 
 from __future__ import annotations
 
+import itertools
+import uuid
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from activity_lake.session import ensure_checkpoint_dir
+from activity_lake.session import shared_dir
+from activity_lake.sources.lake import remove_written, written
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """(vertex, component) for every vertex of `edges` (src, dst); the
     component id is the smallest vertex of the component. Vertices may be of
     any orderable type."""
-    ensure_checkpoint_dir(edges.sparkSession)
+    spark = edges.sparkSession
+    folder = f"{shared_dir(spark)}/components/{uuid.uuid4().hex}"
     both = edges.select("src", "dst").union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.where("src != dst").distinct().checkpoint()
-    labels = both.groupBy("src").agg(F.least(F.col("src"), F.min("dst")).alias("label")).select(
-        F.col("src").alias("vertex"), "label")
-    labels = labels.checkpoint()
-    while True:
-        # Every vertex takes the smallest label among itself and its neighbours,
-        # then jumps to the label of its label (halves the rounds on paths).
-        offered = both.join(labels, both["dst"] == labels["vertex"]).groupBy(F.col("src").alias("v")).agg(
+    both = written(both.where("src != dst").distinct(), f"{folder}/edges")
+    labels = written(both.groupBy(F.col("src").alias("vertex")).agg(F.least(F.col("src"), F.min("dst")).alias("label")),
+                     f"{folder}/labels_0")
+    for step in itertools.count(1):
+        # A vertex offers the smallest label among its neighbours to itself and to
+        # the vertex that its label names, then takes the label of its label. So
+        # whole groups of vertices move together, and few rounds are needed.
+        offered = both.join(labels.withColumnRenamed("vertex", "dst"), "dst").groupBy(F.col("src").alias("vertex")).agg(
             F.min("label").alias("offer"))
-        nxt = labels.join(offered, labels["vertex"] == offered["v"], "left").select(
-            "vertex", F.least("label", "offer").alias("label"))
-        hop = nxt.select(F.col("vertex").alias("_v"), F.col("label").alias("_l"))
-        nxt = nxt.join(hop, nxt["label"] == hop["_v"], "left").select(
-            "vertex", F.least("label", "_l").alias("label"))
-        nxt = nxt.checkpoint()
-        changed = nxt.join(labels.select(F.col("vertex").alias("_v"), F.col("label").alias("_old")),
-                           F.col("vertex") == F.col("_v")).where(F.col("label") != F.col("_old")).limit(1).count()
+        nxt = labels.join(offered, "vertex").select(
+            F.explode(F.array("vertex", "label")).alias("vertex"), F.least("label", "offer").alias("label"),
+        ).groupBy("vertex").agg(F.min("label").alias("label"))
+        further = nxt.select(F.col("vertex").alias("label"), F.col("label").alias("further"))
+        nxt = written(nxt.join(further, "label").select("vertex", F.least("label", "further").alias("label")),
+                      f"{folder}/labels_{step}")
+        settled = nxt.join(labels.withColumnRenamed("label", "old"), "vertex").where("label != old").isEmpty()
+        remove_written(spark, f"{folder}/labels_{step - 1}")
         labels = nxt
-        if changed == 0:
+        if settled:
+            remove_written(spark, f"{folder}/edges")
             return labels.select("vertex", F.col("label").alias("component"))
 
 

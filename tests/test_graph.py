@@ -83,3 +83,13 @@ def test_few_athletes_along_faces_match_brute_force(spark, seed):
     df = spark.createDataFrame(pts, "activity_id long, athlete_id long, t long, lat double, lng double")
     got = {r.vertex: r.component for r in graph.connected_components(graph.group_links(df)).collect()}
     assert got == _brute_groups(pts)
+
+
+def test_long_chain_keeps_plans_and_estimates_small(spark):
+    order = list(range(600))
+    random.Random(3).shuffle(order)
+    edges = spark.createDataFrame(list(itertools.pairwise(order)), "src long, dst long")
+    comps = graph.connected_components(edges)
+    assert {(r.vertex, r.component) for r in comps.collect()} == {(i, 0) for i in order}
+    # An estimate that multiplies in every round soon fills the memory of the driver.
+    assert comps._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 10**11
