@@ -39,14 +39,14 @@ def _write_batch(df: DataFrame, out: str, batch_id: int) -> None:
 # --- per-athlete daily totals, re-landed copies counted once --------------------
 
 def athlete_daily_totals_stream(spark: SparkSession, source: str, out: str, checkpoint: str,
-                                available_now: bool = True):
+                                available_now: bool = True, files_per_batch: int = 1):
     """Keep each micro-batch's surviving copy per activity id, with the metric fields only."""
     fields = dict.fromkeys(["id", "source_file", "landed_at", *[f.name for f in activity_tie_fields("metrics")]])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         _write_batch(silver.surviving_activities(batch, "metrics"), out, batch_id)
 
-    return _run(read_stream(spark, source, LANDED_ACTIVITY).select(*fields), checkpoint, handle, available_now)
+    return _run(read_stream(spark, source, LANDED_ACTIVITY, files_per_batch).select(*fields), checkpoint, handle, available_now)
 
 
 def athlete_daily_totals(spark: SparkSession, out: str) -> DataFrame:
@@ -64,12 +64,12 @@ def athlete_daily_totals(spark: SparkSession, out: str) -> DataFrame:
 # --- token refresh results merged into the store -------------------------------
 
 def token_updates_stream(spark: SparkSession, source: str, out: str, checkpoint: str,
-                         available_now: bool = True):
+                         available_now: bool = True, files_per_batch: int = 1):
     """Keep each micro-batch's best refresh result per athlete."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         _write_batch(tokens.latest_changes(batch), out, batch_id)
 
-    return _run(read_stream(spark, source, TOKEN_UPDATE), checkpoint, handle, available_now)
+    return _run(read_stream(spark, source, TOKEN_UPDATE, files_per_batch), checkpoint, handle, available_now)
 
 
 def merged_token_store(spark: SparkSession, store: DataFrame, out: str) -> DataFrame:
@@ -85,7 +85,7 @@ def merged_token_store(spark: SparkSession, store: DataFrame, out: str) -> DataF
 # --- landing monitor -------------------------------------------------------------
 
 def landing_monitor_stream(spark: SparkSession, source: str, out: str, checkpoint: str,
-                           available_now: bool = True):
+                           available_now: bool = True, files_per_batch: int = 1):
     """Per micro-batch and landing hour: rows and unusable rows of each activity id."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         unusable = (F.coalesce(~(F.col("distance") > 0), F.lit(True))
@@ -95,7 +95,7 @@ def landing_monitor_stream(spark: SparkSession, source: str, out: str, checkpoin
         )
         _write_batch(part, out, batch_id)
 
-    return _run(read_stream(spark, source, LANDED_ACTIVITY), checkpoint, handle, available_now)
+    return _run(read_stream(spark, source, LANDED_ACTIVITY, files_per_batch), checkpoint, handle, available_now)
 
 
 def landing_monitor(spark: SparkSession, out: str) -> DataFrame:
@@ -109,10 +109,13 @@ def landing_monitor(spark: SparkSession, out: str) -> DataFrame:
 # --- page landing ------------------------------------------------------------------
 
 LOG_BUCKETS = 64
+# Judged requests as stored. Declared, since a batch of empty files stores none to infer it from.
+REQUEST_LOG = ("athlete_id bigint, page bigint, requested_at timestamp, status int, kind string, "
+               "batch_id int, athlete_bucket int")
 
 
 def page_landing_stream(spark: SparkSession, source: str, out: str, checkpoint: str,
-                        available_now: bool = True, buckets: int = LOG_BUCKETS):
+                        available_now: bool = True, buckets: int = LOG_BUCKETS, files_per_batch: int = 1):
     """Record request answers as they arrive and land the runs they complete.
 
     A run lands once it ends without failure, replacing its athlete's pages; a
@@ -130,7 +133,7 @@ def page_landing_stream(spark: SparkSession, source: str, out: str, checkpoint:
         (P.judged_requests(batch).withColumn("athlete_bucket", bucket).repartition("athlete_bucket")
          .write.mode("overwrite").partitionBy("athlete_bucket").parquet(f"{log_dir}/batch_id={batch_id}"))
         touched = batch.select("athlete_id").distinct().withColumn("athlete_bucket", bucket)
-        log = (spark.read.parquet(log_dir).join(touched, ["athlete_bucket", "athlete_id"], "left_semi")
+        log = (spark.read.schema(REQUEST_LOG).parquet(log_dir).join(touched, ["athlete_bucket", "athlete_id"], "left_semi")
                .drop("athlete_bucket"))
         requests = P.number_runs(log)
         earlier = P.latest_complete_runs(P.number_runs(log.where(F.col("batch_id") < batch_id)))
@@ -141,7 +144,7 @@ def page_landing_stream(spark: SparkSession, source: str, out: str, checkpoint:
             bodies = spark.read.parquet(bodies_dir).where(F.col("batch_id") >= first)
             fetch.land_pages(P.run_pages(requests, bodies, runs).drop("run"), landing)
 
-    return _run(read_stream(spark, source, PAGE), checkpoint, handle, available_now)
+    return _run(read_stream(spark, source, PAGE, files_per_batch), checkpoint, handle, available_now)
 
 
 def landed_pages(spark: SparkSession, out: str) -> DataFrame:

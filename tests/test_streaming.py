@@ -108,3 +108,16 @@ def test_page_landing_restart_lands_the_latest_complete_runs(spark, scratch):
         bodies = {(a, p, m): b for a, p, m, _, b in ANSWERS}
         assert {(r.athlete_id, r.page, r.requested_at, r.payload) for r in got} == {
             (a, p, t + dt.timedelta(minutes=m), bodies[a, p, m]) for a, p, m in landed}
+
+
+def test_pages_land_after_files_without_rows(spark, scratch):
+    t = dt.datetime(2025, 12, 1)
+    # Made-up answers: one page and the empty one that ends the run.
+    pages = spark.createDataFrame([(1, 1, 200, t, 200, '[{"id":1}]'), (1, 2, 200, t + dt.timedelta(seconds=1), 200, "[]")], PAGE)
+    src = f"{scratch}/in"
+    pages.limit(0).coalesce(1).write.parquet(src)
+    jobs.page_landing_stream(spark, src, f"{scratch}/out", f"{scratch}/ck")
+    pages.coalesce(1).write.mode("append").parquet(src)
+    jobs.page_landing_stream(spark, src, f"{scratch}/out", f"{scratch}/ck")
+    assert [(r.athlete_id, r.page, r.payload) for r in jobs.landed_pages(spark, f"{scratch}/out").collect()] == [
+        (1, 1, '[{"id":1}]')]
