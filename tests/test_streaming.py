@@ -121,3 +121,9 @@ def test_pages_land_after_files_without_rows(spark, scratch):
     jobs.page_landing_stream(spark, src, f"{scratch}/out", f"{scratch}/ck")
     assert [(r.athlete_id, r.page, r.payload) for r in jobs.landed_pages(spark, f"{scratch}/out").collect()] == [
         (1, 1, '[{"id":1}]')]
+
+
+def test_batches_take_several_files(spark, scratch):
+    _activities(spark).repartition(6).write.parquet(f"{scratch}/in")
+    jobs.athlete_daily_totals_stream(spark, f"{scratch}/in", f"{scratch}/out", f"{scratch}/ck", files_per_batch=3)
+    assert spark.read.parquet(f"{scratch}/out").select("batch_id").distinct().count() == 2
