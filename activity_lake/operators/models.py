@@ -13,6 +13,9 @@ from activity_lake.operators.quality import normalized_sport_type
 
 FEATURES = ["avg_speed_kmh", "distance_km", "moving_time_min", "total_elevation_gain", "elevation_per_km"]
 
+# Activities that a training task holds at most, on average.
+ROWS_PER_TASK = 250_000
+
 
 def classifier_features(silver: DataFrame) -> DataFrame:
     """Numeric features with missing values as 0 (no climbing recorded)."""
@@ -22,6 +25,15 @@ def classifier_features(silver: DataFrame) -> DataFrame:
     )
 
 
+def spread_rows(rows: DataFrame, most: int = ROWS_PER_TASK) -> DataFrame:
+    """`rows` over more tasks if some would hold more than `most` of them on average.
+
+    Training keeps its rows in memory, where they take many times their size in files.
+    """
+    tasks = -(-rows.count() // most)
+    return rows.repartition(tasks) if tasks > rows.rdd.getNumPartitions() else rows
+
+
 def train_sport_type_classifier(labelled: DataFrame, trees: int = 40, depth: int = 8,
                                 seed: int = 7) -> PipelineModel:
     """Random forest over the features; trees train in parallel on the executors.
@@ -60,5 +72,5 @@ def label_missing_sport_types(features: DataFrame, seed: int = 7) -> DataFrame:
     `features` is read several times: give a written table.
     """
     labelled = with_common_spelling(features.where(F.col("sport_type").isNotNull()))
-    model = train_sport_type_classifier(labelled, seed=seed)
+    model = train_sport_type_classifier(spread_rows(labelled), seed=seed)
     return predict_sport_type(model, features.where(F.col("sport_type").isNull()))

@@ -15,3 +15,9 @@ def test_classifier_held_out_accuracy(spark, sf001):
     accuracy = scored.where(F.col("predicted_sport_type") == F.col("sport_type")).count() / n
     majority = test.groupBy("sport_type").count().agg(F.max("count")).first()[0] / test.count()
     assert accuracy > majority + 0.2
+
+
+def test_training_rows_spread_over_enough_tasks(spark):
+    rows = spark.range(1000, numPartitions=1)
+    assert models.spread_rows(rows, 100).rdd.getNumPartitions() == 10
+    assert models.spread_rows(rows, 1000).rdd.getNumPartitions() == 1
