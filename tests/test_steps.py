@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from activity_lake.operators import graph
 from activity_lake.plans import fetching, layers, reports, steps
+from activity_lake.sources import fetch
 from tests.compare import same_rows
 
 
@@ -177,3 +178,23 @@ def test_json_scans_return_every_landed_element(spark, sf0001):
     assert sorted((r.athlete_id, r.page, r.id) for r in declared.select("athlete_id", "page", "id").collect()) == want
     inferred = fetching.scan_json_inferred(spark, sf0001)
     assert sorted((r.athlete_id, r.page, r.id) for r in inferred.select("athlete_id", "page", "id").collect()) == want
+
+
+def test_activities_are_not_dealt_out_by_athlete_or_gear(spark, sf001):
+    spark.conf.set("spark.sql.debug.maxToStringFields", 500)
+    try:
+        plan = layers.silver_table(spark, sf001)._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    finally:
+        spark.conf.unset("spark.sql.debug.maxToStringFields")
+    keyed = [line for line in plan if "_join_key" in line]
+    assert keyed and not any("summary_polyline" in line for line in keyed)
+
+
+def test_dimension_joins_read_written_dimensions(spark, sf001):
+    assert any("/dimensions/athlete/" in f for f in steps.join_athlete(spark, sf001).inputFiles())
+    assert any("/dimensions/gear/" in f for f in steps.join_gear(spark, sf001).inputFiles())
+
+
+def test_json_scan_lists_landed_pages_once(spark, sf001, monkeypatch):
+    monkeypatch.setattr(fetch, "read_landed_pages", None)
+    assert steps.scan_json_schema(spark, sf001).count() > 0
