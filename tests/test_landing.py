@@ -42,6 +42,22 @@ def test_buckets_keep_the_keys_of_earlier_landings(spark, scratch):
     assert [r.key for r in spark.read.parquet(f"{scratch}/a_failed").collect()] == ["99"]
 
 
+def test_each_key_is_requested_once(spark, scratch):
+    class Service:
+        def get(self, endpoint, params, context):
+            with open(f"{scratch}/requests", "a") as log:
+                log.write(f"{params['id']}\n")
+            return 200, "{}"
+
+    keys = spark.createDataFrame([(k,) for k in range(20)], "id long")
+    for landing in (1, 2):
+        answers = fetch.fetch_by_key(keys, "id", fetch.ACTIVITY_ENDPOINT, Service())
+        fetch.land_answers(answers, f"{scratch}/a", "id", buckets=4)
+        with open(f"{scratch}/requests") as log:
+            assert sorted(map(int, log)) == sorted([*range(20)] * landing)
+    assert fetch.read_landed_answers(spark, f"{scratch}/a", "id", buckets=4).count() == 20
+
+
 def test_runs_end_only_at_an_empty_page(spark):
     class Service:
         def get(self, endpoint, params, context):
