@@ -69,7 +69,10 @@ def sink_parquet_overwrite(spark: SparkSession, source_dir: str) -> DataFrame:
 def sink_parquet_partitioned(spark: SparkSession, source_dir: str) -> DataFrame:
     """Replace a year/month-partitioned Parquet table and read it back."""
     path = f"{lake_dir(spark, source_dir)}/export/activities_by_month"
-    write_table(layers.silver_table(spark, source_dir), path, ["year", "month"], ["day"])
+    acts, athletes, gear = layers.landed(spark, source_dir)
+    table = silver.silver_by_month(acts, silver.athlete_dimension(athletes), silver.gear_dimension(gear),
+                                   bronze.slots_for(acts.count()))
+    write_table(table, path, ["year", "month"], ["day"], dealt=True)
     return spark.read.parquet(path)
 
 
