@@ -141,25 +141,23 @@ def drop_colliding_columns(spark: SparkSession, source_dir: str) -> DataFrame:
     return layers.silver_table(spark, source_dir)
 
 
-def join_athlete(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Enriched activities left-joined with the athlete dimension.
+def _join_written(spark: SparkSession, source_dir: str, dim: DataFrame, key: str) -> DataFrame:
+    """Enriched activities left-joined with a dimension, which is written first: then an
+    athlete or gear with very many activities is joined by several tasks."""
+    acts = _acts(spark, source_dir)
+    stored = written(dim, f"{lake_dir(spark, source_dir)}/dimensions/{key.removesuffix('_id')}")
+    return silver.join_described(silver.enriched_activities(acts), stored, key, silver.enriched_activities(acts, reads="metrics"))
 
-    The dimension is written first: then an athlete with very many activities is
-    joined by several tasks.
-    """
-    acts = silver.enriched_activities(_acts(spark, source_dir))
-    athletes = written(silver.athlete_dimension(read_raw(spark, source_dir, "athlete_profiles")),
-                       f"{lake_dir(spark, source_dir)}/dimensions/athlete")
-    joined = silver.left_join_dimension(acts, athletes, "athlete_id")
+
+def join_athlete(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Enriched activities left-joined with the athlete dimension."""
+    joined = _join_written(spark, source_dir, silver.athlete_dimension(read_raw(spark, source_dir, "athlete_profiles")), "athlete_id")
     return joined.select("athlete_id", *[c for c in joined.columns if c != "athlete_id"])
 
 
 def join_gear(spark: SparkSession, source_dir: str) -> DataFrame:
     """Enriched activities left-joined with the gear dimension (NULL ids spread)."""
-    acts = silver.enriched_activities(_acts(spark, source_dir))
-    gear = written(silver.gear_dimension(read_raw(spark, source_dir, "gear_records")),
-                   f"{lake_dir(spark, source_dir)}/dimensions/gear")
-    return silver.left_join_dimension(acts, gear, "gear_id")
+    return _join_written(spark, source_dir, silver.gear_dimension(read_raw(spark, source_dir, "gear_records")), "gear_id")
 
 
 def dedup_activities(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -198,3 +198,14 @@ def test_dimension_joins_read_written_dimensions(spark, sf001):
 def test_json_scan_lists_landed_pages_once(spark, sf001, monkeypatch):
     monkeypatch.setattr(fetch, "read_landed_pages", None)
     assert steps.scan_json_schema(spark, sf001).count() > 0
+
+
+@pytest.mark.parametrize("job", [steps.join_athlete, steps.join_gear])
+def test_dimension_joins_deal_out_keys_only(spark, sf001, job):
+    spark.conf.set("spark.sql.debug.maxToStringFields", 500)
+    try:
+        plan = job(spark, sf001)._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    finally:
+        spark.conf.unset("spark.sql.debug.maxToStringFields")
+    keyed = [line for line in plan if "_join_key" in line]
+    assert keyed and not any("summary_polyline" in line for line in keyed)
