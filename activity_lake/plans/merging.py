@@ -13,6 +13,8 @@ from activity_lake.plans.layers import DEFAULT_LOAD_TIME, build_layers, gold_ver
 from activity_lake.schemas import SILVER_ATHLETE_COLUMNS, SILVER_COLUMNS, SILVER_GEAR_COLUMNS
 from activity_lake.session import lake_dir
 from activity_lake.sources.lake import (
+    find_rows,
+    keys_to_find,
     lake_state,
     open_version,
     read_layer_table,
@@ -34,12 +36,20 @@ def _merged_dimension(stored: DataFrame, latest: DataFrame) -> DataFrame:
     return stored.join(latest.select("id"), "id", "left_anti").select(*latest.columns).unionByName(latest)
 
 
-def _changed_rows(enriched: DataFrame, stored: DataFrame) -> DataFrame:
-    """The `enriched` rows that differ from the stored ones, with what was stored."""
-    values = F.struct(*SILVER_COLUMNS)
-    before = stored.select("activity_id", values.alias("old")).join(enriched.select("activity_id"), "activity_id", "left_semi")
-    both = enriched.select("activity_id", values.alias("new")).join(before, "activity_id", "left")
-    return both.where(~F.col("new").eqNullSafe(F.col("old")))
+def _compared(stored: DataFrame, fresh: DataFrame, attributes: DataFrame) -> DataFrame:
+    """Silver rows as they are now, with `change` and what was stored (`change` is NULL if they are the same).
+
+    `attributes` names the activities. Their own columns come from `fresh`, else from the
+    `stored` rows, which therefore move once.
+    """
+    before = stored.select("activity_id", F.struct(*SILVER_COLUMNS).alias("old"))
+    landed = fresh.select("activity_id", F.struct(*ACTIVITY_COLUMNS).alias("landed"))
+    both = attributes.join(before, "activity_id", "left").join(landed, "activity_id", "left")
+    values = [F.when(F.col("landed").isNotNull(), F.col("landed")[c]).otherwise(F.col("old")[c]).alias(c)
+              if c in ACTIVITY_COLUMNS else F.col(c) for c in SILVER_COLUMNS]
+    both = both.select(F.struct(*values).alias("new"), "old")
+    change = F.when(F.col("old").isNull(), "inserted").when(~F.col("new").eqNullSafe(F.col("old")), "updated")
+    return both.select("new.*", change.alias("change"), *[F.col("old")[c].alias(f"old_{c}") for c in ("year", "month", "distance_km")])
 
 
 def merge_landings(spark: SparkSession, root: str, acts: DataFrame, athletes: DataFrame, gear: DataFrame) -> DataFrame:
@@ -72,27 +82,28 @@ def merge_landings(spark: SparkSession, root: str, acts: DataFrame, athletes: Da
 
     landed_acts = written(bronze.activities_table(acts, notes["athlete_buckets"]), f"{step}/activities")
     assert_no_violations(key_violations(landed_acts, "bronze.activities", ["id"]))
-    before = stored["bronze.activities"].select("id", "athlete_bucket").join(landed_acts.select("id"), "id", "left_semi")
-    new["bronze.activities"] = replace_partitions(spark, root, "bronze.activities", landed_acts, before)
+    places = stored["bronze.activities"].select("id", "athlete_bucket")
+    keys, in_place = keys_to_find(places, ["id"], [landed_acts.select("id")])
+    places = find_rows(places, keys).unionByName(landed_acts.select("id", "athlete_bucket"))
+    new["bronze.activities"] = replace_partitions(spark, root, "bronze.activities", landed_acts, places, keys, in_place)
 
     old = stored["silver.activities_enriched"]
     fresh = written(silver.enriched_activities(acts).select(*ACTIVITY_COLUMNS), f"{step}/enriched")
     (profiles, all_athletes), (items, all_gear) = dimensions["bronze.athlete"], dimensions["bronze.gears"]
-    described = old.select("activity_id", "athlete_id", "gear_id")
-    theirs = described.join(profiles.select(F.col("id").alias("athlete_id")), "athlete_id", "left_semi").select("activity_id")
-    with_it = described.join(items.select(F.col("id").alias("gear_id")), "gear_id", "left_semi").select("activity_id")
-    others = theirs.union(with_it).distinct().join(fresh.select("activity_id"), "activity_id", "left_anti")
-    again = old.select(*ACTIVITY_COLUMNS).join(others, "activity_id", "left_semi").select(*ACTIVITY_COLUMNS)
-    enriched = silver.with_dimensions(fresh.unionByName(again), silver.athlete_attributes(all_athletes),
-                                      silver.gear_attributes(all_gear))
-    changed = written(_changed_rows(enriched, old), f"{step}/changed")
+    named = ["activity_id", "athlete_id", "gear_id"]
+    keys, in_place = keys_to_find(old, ["activity_id"], [
+        fresh.select("activity_id"), profiles.select(F.col("id").alias("athlete_id")), items.select(F.col("id").alias("gear_id"))])
+    others = find_rows(old.select(*named), keys).join(fresh.select("activity_id"), "activity_id", "left_anti")
+    attributes = silver.dimension_attributes(fresh.select(*named).unionByName(others), silver.athlete_attributes(all_athletes),
+                                             silver.gear_attributes(all_gear))
+    compared = written(_compared(find_rows(old, keys), fresh, attributes), f"{step}/compared")
+    changed = compared.where("change IS NOT NULL")
+    places = changed.select("year", "month").union(changed.where("change = 'updated'").select("old_year", "old_month"))
     new["silver.activities_enriched"] = replace_partitions(
-        spark, root, "silver.activities_enriched", changed.select("new.*"), changed.where("old IS NOT NULL").select("old.*"))
+        spark, root, "silver.activities_enriched", compared, places, keys, in_place)
     new |= gold_versions(root, open_version(spark, root, "silver.activities_enriched", new["silver.activities_enriched"]))
     switch_tables(spark, root, new, landed_through=through)
-    was = [F.col(f"old.{c}").alias(f"old_{c}") for c in ("year", "month", "distance_km")]
-    return changed.select("activity_id", F.when(F.col("old").isNull(), "inserted").otherwise("updated").alias("change"),
-                          "new.year", "new.month", "new.distance_km", *was)
+    return changed.select("activity_id", "change", "year", "month", "distance_km", "old_year", "old_month", "old_distance_km")
 
 
 def merge_new_landings(spark: SparkSession, source_dir: str, as_of: dt.datetime = DEFAULT_MERGED_BEFORE) -> DataFrame:

@@ -69,3 +69,29 @@ def test_two_jobs_cannot_switch_over_each_other(spark, scratch, monkeypatch):
     monkeypatch.setattr(lake, "lake_state", lambda *_: stale)
     with pytest.raises(RuntimeError, match="another job"):
         lake.switch_tables(spark, scratch, {"gold.daily_summary": entry})
+
+
+@pytest.mark.parametrize("shared", [0, 10])
+def test_stored_rows_are_replaced_where_they_lie(spark, scratch, monkeypatch, shared):
+    monkeypatch.setattr(lake, "MOST_SHARED_KEYS", shared)
+    name = "bronze.activities"
+    stored = spark.range(8).selectExpr("id", "id % 4 AS athlete_id", "if(id = 7, NULL, concat('g', id)) AS gear_id",
+                                       "'old' AS name", "int(id % 4) AS athlete_bucket")
+    lake.switch_tables(spark, scratch, {name: lake.write_version(stored, scratch, name)})
+    stored = read_layer_table(spark, scratch, name)
+    named = [spark.createDataFrame([(2,)], "id long"), spark.createDataFrame([("g1",)], "gear_id string")]
+    keys, in_place = lake.keys_to_find(stored, ["id"], named)
+    found = lake.find_rows(stored, keys)
+    assert sorted(r.id for r in found.collect()) == [1, 2]
+    assert in_place == (shared > 0)
+    if in_place:
+        assert "hashpartitioning" not in found._jdf.queryExecution().executedPlan().toString()
+
+    # Activity 2 moves from bucket 2 to 1; activity 1 stays in bucket 1.
+    rows = found.selectExpr("id", "1L AS athlete_id", "gear_id", "'new' AS name", "1 AS athlete_bucket")
+    before = lake_state(spark, scratch)["tables"][name]["folders"]
+    entry = lake.replace_partitions(spark, scratch, name, rows, found.union(rows), keys, in_place)
+    got = {r.id: (r.name, r.athlete_bucket) for r in lake.open_version(spark, scratch, name, entry).collect()}
+    assert got == {i: ("new", 1) if i in (1, 2) else ("old", i % 4) for i in range(8)}
+    kept = {f.split("/")[1] for f in set(before) & set(entry["folders"])}
+    assert kept == {"athlete_bucket=0", "athlete_bucket=3"}
